@@ -26,7 +26,11 @@ from billtide.functions.text import sanitize_id, starts_with
 
 DEFAULT_PREFIX = "G"
 ITEM_COLUMNS = ["page_no", "position", "id", "billingPeriodStartDate"]
-_ARRIVAL = F.struct(F.col("page_no"), F.col("position"))
+
+
+def _arrival():
+    """Arrival order of a listing item: page number, then position in the page."""
+    return F.struct(F.col("page_no"), F.col("position"))
 
 
 def invoice_periods(items: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def invoice_periods(items: DataFrame) -> DataFrame:
     (date of its first 10 characters, null when invalid). A hash aggregate
     with partial aggregation: each id's group is reduced map-side first.
     """
-    last = items.groupBy("id").agg(F.max_by("billingPeriodStartDate", _ARRIVAL).alias("billingPeriodStartDate"))
+    last = items.groupBy("id").agg(F.max_by("billingPeriodStartDate", _arrival()).alias("billingPeriodStartDate"))
     text = F.col("billingPeriodStartDate")
     return last.select(
         "id",
@@ -150,7 +154,7 @@ def invoice_relisted_ids(items: DataFrame) -> DataFrame:
     grouped = items.filter(F.col("id").isNotNull()).groupBy("id").agg(
         F.count(F.lit(1)).alias("listings"),
         F.countDistinct("billingPeriodStartDate").alias("distinct_periods"),
-        F.max_by("billingPeriodStartDate", _ARRIVAL).alias("kept_period"),
+        F.max_by("billingPeriodStartDate", _arrival()).alias("kept_period"),
     )
     return grouped.filter(F.col("listings") > 1)
 

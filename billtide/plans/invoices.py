@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.operators import invoices as inv
-from billtide.plans.common import items_of, periods_of
+from billtide.plans.common import ITEMS_CTE, LINES_CTE, items_of, periods_of
 from billtide.sources.lines import page_line_counts
 from billtide.sources.tables import read_billing_table
 
@@ -111,3 +111,76 @@ def invoice_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = items_of(spark, tables_dir, ["id"])
     pages = page_line_counts(read_billing_table(spark, tables_dir, "line_pages"))
     return inv.invoice_load_counts(items, pages)
+
+
+# DuckDB statements of what the jobs above return with default parameters.
+G_ITEMS_SQL = f"""WITH {ITEMS_CTE}
+SELECT page_no, position, id, period_text AS billingPeriodStartDate
+FROM flat_items WHERE starts_with(id, 'G')"""
+
+G_ITEMS_OF_MONTH_SQL = G_ITEMS_SQL + " AND starts_with(period_text, '2024-07')"
+
+G_ITEMS_OF_TWO_MONTHS_SQL = G_ITEMS_SQL + " AND left(period_text, 7) IN ('2024-07', '2024-08')"
+
+G_ITEMS_SINCE_SQL = (
+    G_ITEMS_SQL + " AND CAST(try_strptime(left(period_text, 10), '%Y-%m-%d') AS DATE) >= DATE '2024-04-01'"
+)
+
+G_ITEMS_IF_LATEST_IS_PREVIOUS_MONTH_SQL = (
+    G_ITEMS_SQL
+    + " AND starts_with(period_text, '2024-12')"
+    + " AND (SELECT max(left(period_text, 7)) FROM flat_items WHERE starts_with(id, 'G')) = '2024-12'"
+)
+
+FIRST_G_ITEM_OF_MONTH_SQL = G_ITEMS_OF_MONTH_SQL + " ORDER BY page_no, position LIMIT 1"
+
+INVOICE_PERIODS_SQL = f"""WITH {ITEMS_CTE}
+SELECT id, billing_period_start, period_month FROM periods"""
+
+LATEST_G_PERIOD_SQL = f"""WITH {ITEMS_CTE}
+SELECT max(billing_period_start) AS latest_period_start, count(id) AS g_invoices
+FROM periods WHERE starts_with(id, 'G')"""
+
+RELISTED_IDS_SQL = f"""WITH {ITEMS_CTE}
+SELECT id, count(*) AS listings, count(DISTINCT period_text) AS distinct_periods,
+       arg_max_null(period_text, page_no * 1000000 + position) AS kept_period
+FROM flat_items WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
+
+SAFE_IDS_SQL = f"""WITH {ITEMS_CTE}
+SELECT DISTINCT id, regexp_replace(id, '[^A-Za-z0-9-]', '_', 'g') AS safe_id
+FROM flat_items WHERE id IS NOT NULL"""
+
+FILE_LABELS_SQL = f"""WITH {ITEMS_CTE}
+SELECT id AS invoice_id, period_month,
+       period_month || '_recon_line_items.csv' AS month_file,
+       strftime(CAST(try_strptime(period_month, '%Y-%m') AS DATE), '%B_%Y') AS month_label,
+       'invoice_' || id || '.csv' AS invoice_file
+FROM periods WHERE starts_with(id, 'G')"""
+
+PENDING_G_INVOICES_SQL = f"""WITH {ITEMS_CTE}
+SELECT id, billing_period_start FROM periods
+WHERE starts_with(id, 'G') AND period_month = '2024-07'"""
+
+LOAD_COUNTS_SQL = f"""WITH {ITEMS_CTE}, {LINES_CTE},
+per_invoice AS (SELECT invoice_id, sum(coalesce(len(items), 0)) AS n FROM pages GROUP BY invoice_id),
+ids AS (SELECT DISTINCT id FROM flat_items WHERE id IS NOT NULL)
+SELECT
+    (SELECT count(*) FROM flat_items) AS items,
+    (SELECT count(*) FROM ids) AS distinct_ids,
+    (SELECT count(*) FROM ids WHERE starts_with(id, 'G')) AS g_invoices,
+    (SELECT coalesce(sum(n), 0) FROM per_invoice WHERE starts_with(invoice_id, 'G')
+        AND invoice_id IN (SELECT id FROM ids)) AS g_lines,
+    (SELECT count(*) FROM ids WHERE starts_with(id, 'G')
+        AND id NOT IN (SELECT invoice_id FROM per_invoice)) AS g_without_lines,
+    (SELECT count(*) FROM per_invoice WHERE invoice_id NOT IN (SELECT id FROM ids)) AS unlisted_line_invoices"""
+
+PERIOD_DATES_SQL = f"""WITH {ITEMS_CTE}
+SELECT page_no, position, id, period_text AS billingPeriodStartDate,
+       CAST(try_strptime(left(period_text, 10), '%Y-%m-%d') AS DATE) AS period_date,
+       coalesce(
+           (regexp_matches(period_text, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+               AND try_strptime(period_text, '%Y-%m-%d') IS NOT NULL)
+           OR (regexp_matches(period_text, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z$')
+               AND try_strptime(left(period_text, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL),
+           false) AS strict
+FROM flat_items"""

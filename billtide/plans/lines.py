@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from billtide.functions.dates import month_start
 from billtide.operators import invoices as inv
 from billtide.operators import lines as ln
-from billtide.plans.common import lines_of, periods_of
+from billtide.plans.common import ITEMS_CTE, LINES_CTE, lines_of, periods_of
 from billtide.schemas import LINE_FIELDS, line_fields_without, NOISE_FIELDS
 from billtide.sources.lines import page_line_counts
 from billtide.sources.tables import read_billing_table
@@ -148,3 +148,62 @@ def customer_drilldown(
 def all_line_fields() -> list[str]:
     """Every line field in API order."""
     return list(LINE_FIELDS)
+
+
+# DuckDB statements of what the jobs above return with default parameters.
+CUSTOMER_PREFIX_LINES_SQL = f"""WITH {LINES_CTE}
+SELECT invoice_id, page_no, position, l.customerName AS customerName, l.totalForCustomer AS totalForCustomer
+FROM line_rows WHERE starts_with(l.customerName, 'Quill')"""
+
+PAGED_LINES_SQL = f"""WITH {ITEMS_CTE}, {LINES_CTE}
+SELECT p.invoice_id, count(*) AS pages, sum(coalesce(len(p.items), 0)) AS lines,
+       coalesce(min(p.page_no) = 1 AND max(p.page_no) = count(*)
+                AND arg_max_null(p.continuation_token IS NULL, p.page_no), false) AS complete,
+       CAST(date_trunc('month', any_value(r.billing_period_start)) AS DATE) AS billing_month
+FROM pages p LEFT JOIN periods r ON r.id = p.invoice_id
+GROUP BY p.invoice_id"""
+
+CHARGE_REJECTS_SQL = f"""WITH {LINES_CTE},
+charges AS (
+    SELECT invoice_id, page_no, position, l.chargeStartDate AS s,
+           regexp_matches(l.chargeStartDate, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?Z?$')
+           AND try_strptime(left(l.chargeStartDate, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL AS accepted
+    FROM line_rows
+)
+SELECT invoice_id, page_no, position, s AS chargeStartDate,
+       CASE WHEN s IS NULL THEN 'missing' WHEN s = '' THEN 'empty' ELSE 'unparseable' END AS reason
+FROM charges WHERE NOT coalesce(accepted, false)"""
+
+CHARGE_MONTH_SUMMARY_SQL = f"""WITH {LINES_CTE}
+SELECT invoice_id,
+       CAST(date_trunc('month', try_strptime(left(l.chargeStartDate, 19), '%Y-%m-%dT%H:%M:%S')) AS DATE) AS billing_month,
+       count(*) AS line_count,
+       CAST(round(sum(CAST(CAST(l.totalForCustomer AS VARCHAR) AS DECIMAL(28, 10))), 2) AS DOUBLE) AS total
+FROM line_rows
+WHERE regexp_matches(l.chargeStartDate, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?Z?$')
+  AND try_strptime(left(l.chargeStartDate, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+GROUP BY ALL"""
+
+LINES_OF_G_INVOICES_SQL = f"""WITH {ITEMS_CTE}, {LINES_CTE}
+SELECT r.invoice_id, r.page_no, r.position, r.l.customerName AS customerName,
+       r.l.totalForCustomer AS totalForCustomer, p.billing_period_start
+FROM line_rows r JOIN periods p ON p.id = r.invoice_id
+WHERE starts_with(p.id, 'G') AND p.period_month IN ('2024-07', '2024-08')"""
+
+UNION_PERIODS_SQL = f"""WITH {ITEMS_CTE}, {LINES_CTE},
+view AS (
+    SELECT p.period_month AS period, r.invoice_id, r.page_no, r.position,
+           r.l.customerName AS customerName, r.l.subscriptionId AS subscriptionId, r.l.skuName AS skuName,
+           r.l.unitPrice AS unitPrice, r.l.quantity AS quantity, r.l.totalForCustomer AS totalForCustomer
+    FROM line_rows r JOIN periods p ON p.id = r.invoice_id
+)
+SELECT * FROM view WHERE period = '2024-07'
+UNION ALL
+SELECT * FROM view WHERE period = '2024-08'"""
+
+CUSTOMER_DRILLDOWN_SQL = f"""WITH {ITEMS_CTE}, {LINES_CTE}
+SELECT r.l.customerName AS customerName, r.l.subscriptionId AS subscriptionId, r.l.skuName AS skuName,
+       r.l.unitPrice AS unitPrice, r.l.quantity AS quantity, r.l.totalForCustomer AS totalForCustomer
+FROM line_rows r JOIN periods p ON p.id = r.invoice_id
+WHERE p.period_month IN ('2024-07', '2024-08') AND starts_with(r.l.customerName, 'Quill')
+ORDER BY skuName NULLS LAST, subscriptionId NULLS LAST"""

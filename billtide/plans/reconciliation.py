@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.operators import reconcile as rc
-from billtide.plans.common import lines_of, output_dir_for, periods_of
+from billtide.plans.common import ITEMS_CTE, LINES_CTE, lines_of, output_dir_for, periods_of
 from billtide.sinks.files import write_csv
 
 AMOUNT_FIELDS = ["customerName", "totalForCustomer"]
@@ -112,3 +112,51 @@ def month_over_month_customer_diff(spark: SparkSession, tables_dir: str) -> Data
     )
     detail = rc.period_diff(side_a, side_b, keys=("month_a", "month_b"))
     return detail.orderBy("month_a", F.col("diff").desc_nulls_last(), F.col("customer_name").asc_nulls_last())
+
+
+# DuckDB statements of what the jobs above return with default parameters.
+_MONTH_TOTALS_CTE = f"""{ITEMS_CTE}, {LINES_CTE},
+totals AS (
+    SELECT p.period_month, r.l.customerName AS customer_name, count(*) AS line_count,
+           sum(CAST(CAST(r.l.totalForCustomer AS VARCHAR) AS DECIMAL(28, 10))) AS total
+    FROM line_rows r JOIN periods p ON p.id = r.invoice_id
+    GROUP BY ALL
+)"""
+
+RECONCILIATION_DETAIL_SQL = f"""WITH {_MONTH_TOTALS_CTE},
+detail AS (
+    SELECT coalesce(a.customer_name, b.customer_name) AS customer_name,
+           CAST(round(a.total, 2) AS DOUBLE) AS total_a,
+           CAST(round(b.total, 2) AS DOUBLE) AS total_b,
+           CAST(round(a.total - b.total, 2) AS DOUBLE) AS diff
+    FROM (SELECT * FROM totals WHERE period_month = '2024-07') a
+    FULL OUTER JOIN (SELECT * FROM totals WHERE period_month = '2024-08') b
+      ON a.customer_name = b.customer_name
+)
+SELECT * FROM detail ORDER BY diff DESC NULLS LAST, customer_name NULLS LAST"""
+
+RECON_HEADER_SQL = f"""WITH d AS ({RECONCILIATION_DETAIL_SQL})
+SELECT CAST(round(sum(CAST(CAST(total_a AS VARCHAR) AS DECIMAL(28, 10))), 2) AS DOUBLE) AS total_a,
+       CAST(round(sum(CAST(CAST(total_b AS VARCHAR) AS DECIMAL(28, 10))), 2) AS DOUBLE) AS total_b,
+       CAST(round(sum(CAST(CAST(diff AS VARCHAR) AS DECIMAL(28, 10))), 2) AS DOUBLE) AS diff
+FROM d"""
+
+CUSTOMER_TOTALS_SQL = f"""WITH {_MONTH_TOTALS_CTE}
+SELECT customer_name, line_count, CAST(round(total, 2) AS DOUBLE) AS total
+FROM totals WHERE period_month = '2024-07'"""
+
+MONTH_OVER_MONTH_SQL = f"""WITH {_MONTH_TOTALS_CTE},
+bounds AS (SELECT min(period_month) AS first, max(period_month) AS last FROM periods),
+pairs AS (
+    SELECT strftime(m, '%Y-%m') AS month_a, strftime(m + INTERVAL 1 MONTH, '%Y-%m') AS month_b
+    FROM bounds, unnest(generate_series(CAST(strptime(first, '%Y-%m') AS DATE),
+                                        CAST(strptime(last, '%Y-%m') AS DATE) - INTERVAL 1 MONTH,
+                                        INTERVAL 1 MONTH)) AS g(m)
+),
+a AS (SELECT pairs.*, customer_name, total FROM totals JOIN pairs ON period_month = month_a),
+b AS (SELECT pairs.*, customer_name, total FROM totals JOIN pairs ON period_month = month_b)
+SELECT coalesce(a.month_a, b.month_a) AS month_a, coalesce(a.month_b, b.month_b) AS month_b,
+       coalesce(a.customer_name, b.customer_name) AS customer_name,
+       CAST(round(a.total, 2) AS DOUBLE) AS total_a, CAST(round(b.total, 2) AS DOUBLE) AS total_b,
+       CAST(round(a.total - b.total, 2) AS DOUBLE) AS diff
+FROM a FULL OUTER JOIN b ON a.month_a = b.month_a AND a.customer_name = b.customer_name"""

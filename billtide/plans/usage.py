@@ -339,3 +339,170 @@ def export_snapshot_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lag("snapshot").over(order).alias("prev_snapshot"),
         (records - F.lag(records).over(order)).alias("records_added"),
     )
+
+
+# DuckDB statements of what the jobs above return with default parameters.
+_URL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
+_FOLDER = (
+    r"(?:^|/)(\d{12})/PartnerTenantId=([^/]*)/BillingMonth=(\d{6})"
+    r"/Currency=([^/]*)/Fragment=([^/]*)/PartitionType=([^/]*)"
+)
+EXPORT_CTE = f"""
+folders AS (
+    SELECT id AS manifest_id, blobCount, blobs, rootDirectory, createdDateTime,
+           trim(regexp_extract(rootDirectory, '{_URL_PATH}', 1), '/') AS folder
+    FROM export_manifests
+),
+snaps AS (
+    SELECT *,
+           nullif(regexp_extract(folder, '{_FOLDER}', 1), '') AS snapshot,
+           nullif(regexp_extract(folder, '{_FOLDER}', 3), '') AS month_text,
+           nullif(regexp_extract(folder, '{_FOLDER}', 4), '') AS currency,
+           nullif(regexp_extract(folder, '{_FOLDER}', 5), '') AS fragment
+    FROM folders
+),
+files AS (
+    SELECT s.*, CAST(generate_subscripts(blobs, 1) - 1 AS INTEGER) AS position, unnest(blobs) AS blob FROM snaps s
+),
+keyed_files AS (
+    SELECT *, blob.name AS blob_name, trim(folder || '/' || blob.name, '/') AS file_key FROM files
+),
+keyed_lines AS (
+    SELECT *, trim(regexp_extract(blob_path, '{_URL_PATH}', 1), '/') AS file_key FROM export_lines
+),
+latest AS (
+    SELECT month_text, currency, max(snapshot) AS snapshot FROM snaps WHERE snapshot IS NOT NULL GROUP BY ALL
+),
+latest_lines AS (
+    SELECT DISTINCT l.blob_path, l.line_no, l.line, f.month_text, f.currency, f.snapshot
+    FROM keyed_lines l
+    JOIN keyed_files f ON f.file_key = l.file_key
+    JOIN latest t ON t.month_text = f.month_text AND t.currency = f.currency AND t.snapshot = f.snapshot
+),
+records AS (
+    SELECT month_text, CAST(strptime(month_text, '%Y%m') AS DATE) AS billing_month, line
+    FROM latest_lines
+    WHERE NOT regexp_matches(line, '^\\s*$')
+)"""
+
+EXPORT_FILE_ROWS_SQL = """
+SELECT blob_path, count(*) AS lines, count(*) FILTER (WHERE regexp_matches(line, '^\\s*$')) AS blank_lines
+FROM export_lines GROUP BY blob_path"""
+
+EXPORT_SCOPE_SQL = """
+SELECT blob_path, line_no, nullif(regexp_extract(blob_path, '/(\\d{12})(/|$)', 1), '') AS snapshot
+FROM export_lines
+WHERE contains(blob_path, '/BillingMonth=202407/') AND contains(blob_path, '/Currency=INR/')"""
+
+BAD_EXPORT_LINES_SQL = """
+SELECT blob_path, line_no,
+       nullif(regexp_extract(blob_path, '/(\\d{12})(/|$)', 1), '') AS snapshot,
+       CAST(try_strptime(nullif(regexp_extract(blob_path, '/BillingMonth=(\\d{6})(/|$)', 1), ''), '%Y%m') AS DATE)
+           AS billing_month,
+       nullif(regexp_extract(blob_path, '/Currency=([^/]*)(/|$)', 1), '') AS currency,
+       CAST(length(line) AS INTEGER) AS length
+FROM export_lines
+WHERE NOT regexp_matches(line, '^\\s*$') AND NOT (CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)"""
+
+UNKNOWN_USAGE_FIELDS_SQL = f"""
+SELECT field, count(*) AS lines
+FROM (
+    SELECT DISTINCT blob_path, line_no, unnest(json_keys(CASE WHEN json_valid(line) THEN line END)) AS field
+    FROM export_lines
+    WHERE NOT regexp_matches(line, '^\\s*$') AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+)
+WHERE field NOT IN ({", ".join(repr(name) for name in USAGE_FIELD_NAMES)})
+GROUP BY field"""
+
+MANIFEST_FILES_SQL = f"""WITH {EXPORT_CTE},
+all_files AS (
+    SELECT s.manifest_id, s.rootDirectory, s.blobCount, s.createdDateTime,
+           CAST(generate_subscripts(s.blobs, 1) - 1 AS INTEGER) AS position, unnest(s.blobs).name AS blob_name
+    FROM snaps s WHERE len(s.blobs) > 0
+)
+SELECT manifest_id, position, blob_name, rootDirectory AS root_directory,
+       regexp_replace(rootDirectory, '/+$', '') || '/' || blob_name AS blob_path,
+       blobCount AS blob_count, createdDateTime AS created_at
+FROM all_files
+UNION ALL
+SELECT manifest_id, NULL, NULL, rootDirectory, NULL, blobCount, createdDateTime
+FROM snaps WHERE blobs IS NULL OR len(blobs) = 0"""
+
+STORAGE_URL_SQL = f"""
+SELECT id AS manifest_id,
+       CASE WHEN regexp_matches(rootDirectory, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+')
+            THEN 'https://' || regexp_extract(rootDirectory, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)', 1) END
+           AS account_url,
+       CASE WHEN regexp_matches(rootDirectory, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+')
+            THEN trim(regexp_extract(rootDirectory, '{_URL_PATH}', 1), '/') END AS container_path
+FROM export_manifests"""
+
+BLOB_INVENTORY_SQL = f"""WITH {EXPORT_CTE},
+file_lines AS (SELECT file_key, count(*) AS lines FROM keyed_lines GROUP BY file_key)
+SELECT f.manifest_id, f.snapshot, CAST(try_strptime(f.month_text, '%Y%m') AS DATE) AS billing_month,
+       f.currency, f.fragment, f.blob_name, f.blobCount AS listed_count,
+       CAST(len(f.blobs) AS INTEGER) AS actual_count, coalesce(l.lines, 0) AS lines
+FROM keyed_files f LEFT JOIN file_lines l ON l.file_key = f.file_key"""
+
+LATEST_SNAPSHOTS_SQL = f"""WITH {EXPORT_CTE},
+file_lines AS (SELECT file_key, count(*) AS lines FROM keyed_lines GROUP BY file_key),
+pairs AS (
+    SELECT month_text, currency, max(snapshot) AS snapshot, count(DISTINCT snapshot) AS snapshots
+    FROM snaps WHERE snapshot IS NOT NULL GROUP BY ALL
+),
+latest_files AS (
+    SELECT DISTINCT f.month_text, f.currency, f.snapshot, f.file_key FROM keyed_files f
+    JOIN pairs p USING (month_text, currency, snapshot)
+)
+SELECT CAST(strptime(p.month_text, '%Y%m') AS DATE) AS billing_month, p.currency, p.snapshot, p.snapshots,
+       (SELECT count(*) FROM snaps s WHERE s.month_text = p.month_text AND s.currency = p.currency
+            AND s.snapshot = p.snapshot) AS manifests,
+       (SELECT count(*) FROM latest_files f WHERE f.month_text = p.month_text AND f.currency = p.currency)
+           AS files,
+       (SELECT coalesce(sum(l.lines), 0) FROM latest_files f JOIN file_lines l USING (file_key)
+            WHERE f.month_text = p.month_text AND f.currency = p.currency) AS lines
+FROM pairs p"""
+
+USAGE_CUSTOMER_MONTH_TOTALS_SQL = f"""WITH {EXPORT_CTE}
+SELECT billing_month, json_extract_string(line, '$.BillingCurrency') AS currency,
+       json_extract_string(line, '$.CustomerId') AS customer_id, count(*) AS records,
+       CAST(round(sum(CAST(CAST(TRY_CAST(json_extract_string(line, '$.Quantity') AS DOUBLE) AS VARCHAR) AS DECIMAL(28, 10))), 2)
+           AS DOUBLE) AS quantity,
+       CAST(round(sum(CAST(CAST(TRY_CAST(json_extract_string(line, '$.BillingPreTaxTotal') AS DOUBLE) AS VARCHAR) AS DECIMAL(28, 10))), 2) AS DOUBLE) AS billing_total
+FROM records GROUP BY ALL"""
+
+USAGE_PERIOD_DIFF_SQL = f"""WITH {EXPORT_CTE},
+totals AS (
+    SELECT month_text, json_extract_string(line, '$.CustomerName') AS customer_name,
+           sum(CAST(CAST(TRY_CAST(json_extract_string(line, '$.BillingPreTaxTotal') AS DOUBLE) AS VARCHAR) AS DECIMAL(28, 10)))
+               AS total
+    FROM records GROUP BY ALL
+)
+SELECT coalesce(a.customer_name, b.customer_name) AS customer_name,
+       CAST(round(a.total, 2) AS DOUBLE) AS total_a, CAST(round(b.total, 2) AS DOUBLE) AS total_b,
+       CAST(round(a.total - b.total, 2) AS DOUBLE) AS diff
+FROM (SELECT * FROM totals WHERE month_text = '202407') a
+FULL OUTER JOIN (SELECT * FROM totals WHERE month_text = '202408') b ON a.customer_name = b.customer_name
+ORDER BY diff DESC NULLS LAST, customer_name NULLS LAST"""
+
+SNAPSHOT_GROWTH_SQL = f"""WITH {EXPORT_CTE},
+snapshot_files AS (SELECT DISTINCT month_text, currency, snapshot, file_key FROM keyed_files),
+stats AS (
+    SELECT f.month_text, f.currency, f.snapshot,
+           count(*) FILTER (WHERE CASE WHEN json_valid(l.line) THEN json_type(l.line) = 'OBJECT' ELSE false END) AS records,
+           count(*) FILTER (WHERE NOT regexp_matches(l.line, '^\\s*$')
+                            AND NOT (CASE WHEN json_valid(l.line) THEN json_type(l.line) = 'OBJECT' ELSE false END)) AS bad_lines,
+           sum(CASE WHEN CASE WHEN json_valid(l.line) THEN json_type(l.line) = 'OBJECT' ELSE false END THEN
+               CAST(CAST(TRY_CAST(json_extract_string(l.line, '$.BillingPreTaxTotal') AS DOUBLE) AS VARCHAR) AS DECIMAL(28, 10))
+               END) AS billing_total
+    FROM snapshot_files f JOIN keyed_lines l USING (file_key)
+    GROUP BY ALL
+),
+all_snaps AS (SELECT DISTINCT month_text, currency, snapshot FROM snaps WHERE snapshot IS NOT NULL)
+SELECT CAST(strptime(s.month_text, '%Y%m') AS DATE) AS billing_month, s.currency, s.snapshot,
+       coalesce(t.records, 0) AS records, coalesce(t.bad_lines, 0) AS bad_lines,
+       CAST(round(t.billing_total, 2) AS DOUBLE) AS billing_total,
+       lag(s.snapshot) OVER (PARTITION BY s.month_text, s.currency ORDER BY s.snapshot) AS prev_snapshot,
+       coalesce(t.records, 0) - lag(coalesce(t.records, 0))
+           OVER (PARTITION BY s.month_text, s.currency ORDER BY s.snapshot) AS records_added
+FROM all_snaps s LEFT JOIN stats t USING (month_text, currency, snapshot)"""
