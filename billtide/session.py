@@ -89,6 +89,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/billtide/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (read-only check)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a plain file (not a folder)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isFile())
+
+
 @contextlib.contextmanager
 def sql_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Temporarily set SQL settings, restoring the previous values after."""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.schemas import USAGE_FIELDS, USAGE_TABLE_COLUMNS
-from billtide.session import sql_conf
+from billtide.session import path_exists, sql_conf
 
 
 class EmptyBatchError(ValueError):
@@ -73,16 +73,10 @@ class UsageTable:
             f"CREATE TABLE IF NOT EXISTS `{self.name}` ({fields}, `billing_month` DATE{extra}) "
             f"USING parquet PARTITIONED BY ({parts}) LOCATION '{_quote_path(self.location)}'"
         )
-        if self._location_exists():
+        if path_exists(self.spark, self.location):
             self.spark.sql(f"ALTER TABLE `{self.name}` RECOVER PARTITIONS")
         return self
 
-    def _location_exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.location)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
-
     def _ordered(self, batch: DataFrame) -> DataFrame:
         return batch.select(*[F.col(c) for c in self.columns])
 
@@ -103,20 +97,36 @@ class UsageTable:
 
     def delete_month(self, month: str) -> None:
         """Remove every row of ``month`` (``yyyy-MM-dd``, day 1); absent months are a no-op."""
-        if len(self.partition_columns) != 1:
+        if self.partition_columns != ["billing_month"]:
             raise ValueError("delete_month needs a table partitioned by billing_month only")
-        month_value = str(month)[:10]
+        self.clear_partition({"billing_month": str(month)[:10]})
+
+    def clear_partition(self, values: dict[str, str]) -> None:
+        """Empty one partition, e.g. ``{"billing_month": "2024-07-01"}``.
+
+        A static-partition overwrite with no rows: Spark removes that
+        partition's files and leaves every other partition alone.
+        """
+        if sorted(values) != sorted(self.partition_columns):
+            raise ValueError(f"partition values must name {self.partition_columns}")
+        spec = ", ".join(
+            f"`{c}` = DATE '{values[c]}'" if c == "billing_month" else f"`{c}` = '{_quote_path(str(values[c]))}'"
+            for c in self.partition_columns
+        )
         empty_name = f"billtide_empty_{uuid.uuid4().hex[:8]}"
-        empty = self.spark.createDataFrame([], self.read().drop("billing_month").schema)
-        empty.createOrReplaceTempView(empty_name)
+        schema = self.spark.table(self.name).drop(*self.partition_columns).schema
+        self.spark.createDataFrame([], schema).createOrReplaceTempView(empty_name)
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE `{self.name}` PARTITION (billing_month = DATE '{month_value}') "
-                f"SELECT * FROM `{empty_name}`"
-            )
+            self.spark.sql(f"INSERT OVERWRITE TABLE `{self.name}` PARTITION ({spec}) SELECT * FROM `{empty_name}`")
         finally:
             self.spark.catalog.dropTempView(empty_name)
 
     def read(self) -> DataFrame:
         """The table's rows, 53 usage columns."""
         return self.spark.table(self.name).select(*USAGE_TABLE_COLUMNS)
+
+    def refresh(self) -> None:
+        """Pick up partitions written by other jobs or earlier sessions."""
+        if path_exists(self.spark, self.location):
+            self.spark.sql(f"ALTER TABLE `{self.name}` RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(self.name)

@@ -1,2 +1,182 @@
-def stream_usage_snapshot_load(spark, tables_dir):
-    raise NotImplementedError
+"""Keep the usage table current as export snapshots land.
+
+Two Structured Streaming queries feed a staging area:
+
+- manifests: each micro-batch stages the listed files of the manifests that
+  arrived (snapshot, month, currency, file key);
+- export lines: each micro-batch stages the lines that arrived, keyed by the
+  URL path of their file.
+
+Staged batches are written under their batch id with partition overwrite, so
+a batch replayed after a restart replaces itself instead of adding rows.
+
+After every batch the loader looks for snapshots that can be applied: every
+listed file has landed, the snapshot is newer than the one loaded for its
+month and currency, and none of its lines is corrupt. For each month and
+currency the newest such snapshot replaces that month and currency's
+partition of the usage table. A snapshot with a corrupt line is never applied;
+its bad lines are quarantined with their file and line number. The applied
+snapshots are recorded, so a restart never applies a snapshot again.
+
+Only snapshot keys (a few per month and currency) are ever collected to the
+driver; records stay on the executors.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from billtide.functions.jsontext import json_keys
+from billtide.functions.text import is_blank
+from billtide.plans.common import output_dir_for
+from billtide.schemas import USAGE_TABLE_COLUMNS
+from billtide.session import apply_sql_defaults, path_exists
+from billtide.sinks.files import write_parquet
+from billtide.sinks.usage_table import UsageTable
+from billtide.sources import exports as ex
+from billtide.streaming.row_counts import EXPORT_LINE_SCHEMA, read_parquet_stream
+
+KEY = ex.SNAPSHOT_KEY
+
+
+class SnapshotLoader:
+    """Staging folders, the usage table and the applied-snapshot record under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.files_dir = f"{self.root}/staged_files"
+        self.lines_dir = f"{self.root}/staged_lines"
+        self.applied_dir = f"{self.root}/applied"
+        self.quarantine_dir = f"{self.root}/quarantine"
+        self.table = UsageTable(
+            spark, f"{self.root}/usage", partition_columns=("billing_month", "currency")
+        ).create_if_absent()
+
+    def _read(self, path: str) -> DataFrame | None:
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def stage_manifests(self, batch: DataFrame, batch_id: int) -> None:
+        files = ex.manifest_files(batch, keep_empty=True).filter(F.col("snapshot").isNotNull())
+        staged = files.select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), *KEY, "billing_month", "blob_name", "file_key"
+        )
+        write_parquet(staged, self.files_dir, partition_by=["batch_id"])
+        self.apply_ready()
+
+    def stage_lines(self, batch: DataFrame, batch_id: int) -> None:
+        staged = ex.export_line_keys(batch).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), "file_key", "blob_path", "line_no", "line"
+        )
+        write_parquet(staged, self.lines_dir, partition_by=["batch_id"])
+        self.apply_ready()
+
+    def _applied(self) -> DataFrame | None:
+        return self._read(self.applied_dir)
+
+    def apply_ready(self) -> None:
+        """Apply the newest complete, clean snapshot per month and currency."""
+        files = self._read(self.files_dir)
+        lines = self._read(self.lines_dir)
+        if files is None or lines is None:
+            return
+        snapshots = files.select(*KEY, "billing_month").distinct()
+        listed = files.filter(F.col("blob_name").isNotNull()).select(*KEY, "billing_month", "file_key").distinct()
+        landed = lines.select("file_key", "blob_path", "line_no", "line").dropDuplicates(["blob_path", "line_no"])
+        landed_files = landed.select("file_key").distinct()
+        file_state = listed.join(landed_files.withColumn("_landed", F.lit(True)), "file_key", "left")
+        per_snapshot = snapshots.join(file_state.select(*KEY, "file_key", "_landed"), KEY, "left").groupBy(*KEY).agg(
+            F.count("file_key").alias("files"), F.count("_landed").alias("landed")
+        )
+        complete = per_snapshot.filter(F.col("files") == F.col("landed")).select(*KEY)
+        snapshot_lines = listed.join(complete, KEY, "left_semi").join(landed, "file_key")
+        bad = snapshot_lines.filter(~is_blank(F.col("line")) & json_keys(F.col("line")).isNull())
+        applied = self._applied()
+        candidates = complete.join(bad.select(*KEY).distinct(), KEY, "left_anti")
+        if applied is not None:
+            loaded = applied.groupBy("billing_month_text", "currency").agg(F.max("snapshot").alias("loaded"))
+            candidates = candidates.join(loaded, ["billing_month_text", "currency"], "left").filter(
+                F.col("loaded").isNull() | (F.col("snapshot") > F.col("loaded"))
+            ).drop("loaded")
+        newest = candidates.groupBy("billing_month_text", "currency").agg(F.max("snapshot").alias("snapshot"))
+        self._quarantine(bad)
+        chosen = newest.collect()
+        if not chosen:
+            return
+        chosen_df = self.spark.createDataFrame(chosen, newest.schema)
+        records = ex.usage_records(snapshot_lines.join(chosen_df, KEY, "left_semi"), keep=["billing_month", "currency"])
+        batch = records.withColumnRenamed("currency", "_export_currency").select(
+            *USAGE_TABLE_COLUMNS, F.col("_export_currency").alias("currency")
+        )
+        with_records = {
+            (row["billing_month"], row["currency"])
+            for row in batch.select("billing_month", "currency").distinct().collect()
+        }
+        for row in chosen:
+            month = f"{row['billing_month_text'][:4]}-{row['billing_month_text'][4:]}-01"
+            if (date.fromisoformat(month), row["currency"]) not in with_records:
+                self.table.clear_partition({"billing_month": month, "currency": row["currency"]})
+        if with_records:
+            self.table.replace(batch)
+        stamp = chosen_df.withColumn("applied_at", F.current_timestamp())
+        write_parquet(stamp, self.applied_dir, mode="append")
+
+    def _quarantine(self, bad: DataFrame) -> None:
+        rows = bad.select(*KEY, "blob_path", "line_no", "line")
+        write_parquet(rows, self.quarantine_dir, partition_by=["snapshot"])
+
+    def read(self) -> DataFrame:
+        """The usage table: the applied snapshots' records, 53 columns."""
+        self.table.refresh()
+        return self.table.read()
+
+
+def run_snapshot_streams(
+    spark: SparkSession,
+    manifests_source: str,
+    lines_source: str,
+    root: str,
+    available_now: bool = True,
+) -> SnapshotLoader:
+    """Run the manifest and line streams over their landing folders."""
+    apply_sql_defaults(spark)
+    loader = SnapshotLoader(spark, root)
+    manifest_schema = spark.read.parquet(manifests_source).schema
+    streams = [
+        (read_parquet_stream(spark, manifest_schema, manifests_source), loader.stage_manifests, "manifests"),
+        (read_parquet_stream(spark, EXPORT_LINE_SCHEMA, lines_source), loader.stage_lines, "lines"),
+    ]
+    for stream, handler, name in streams:
+        writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{loader.root}/checkpoints/{name}")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+    return loader
+
+
+def stream_usage_snapshot_load(
+    spark: SparkSession,
+    tables_dir: str,
+    manifests_source: str | None = None,
+    lines_source: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Stream manifests and export lines into the usage table; returns its rows.
+
+    Sources default to the landed ``export_manifests`` and ``export_lines``
+    tables of ``tables_dir``. Rerunning with the same ``output_dir`` resumes
+    from the checkpoints.
+    """
+    out = output_dir_for(spark, "stream_usage_snapshot_load", output_dir)
+    base = tables_dir.rstrip("/")
+    loader = run_snapshot_streams(
+        spark,
+        manifests_source or f"{base}/export_manifests.parquet",
+        lines_source or f"{base}/export_lines.parquet",
+        out,
+    )
+    return loader.read()
