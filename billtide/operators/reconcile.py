@@ -34,29 +34,48 @@ def customer_totals(lines: DataFrame, key: str = "customerName", amount: str = "
     return exact.select("customer_name", "line_count", money(F.col("total")).alias("total"))
 
 
-def period_diff(totals_a: DataFrame, totals_b: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Full outer join of two periods' exact totals on customer name.
-
-    Inputs carry ``customer_name`` and exact ``total`` (plus ``keys``, equal
-    on both sides, e.g. a month pair). Output: ``keys``, ``customer_name``,
-    ``total_a``, ``total_b``, ``diff``.
+def diff_sides(sided: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Compare side ``a`` with side ``b`` per customer name.
+
+    ``sided`` holds exact totals with ``customer_name``, ``total`` and
+    ``_side`` (``"a"`` or ``"b"``), at most one row per side and name (plus
+    ``keys``, e.g. a month pair). The result is what a full outer join of
+    the two sides on equal names gives, but computed as one aggregation: no
+    join, no second pass over the input, and partial aggregation keeps even a
+    huge customer to one row per task. Null names are kept apart per side, so
+    they never match across periods.
     """
-    a = totals_a.select(*keys, "customer_name", F.col("total").alias("exact_a"))
-    b = totals_b.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("customer_name").alias("_b_name"), F.col("total").alias("exact_b"))
-    condition = a["customer_name"] == b["_b_name"]
-    for k in keys:
-        condition = condition & (a[k] == b[f"_b_{k}"])
-    joined = a.join(b, condition, "full_outer")
-    key_cols = [F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) for k in keys]
-    return joined.select(
-        *key_cols,
-        F.coalesce(F.col("customer_name"), F.col("_b_name")).alias("customer_name"),
+    side = F.col("_side")
+    null_side = F.when(F.col("customer_name").isNull(), side).alias("_null_side")
+    grouped = sided.groupBy(*keys, "customer_name", null_side).agg(
+        F.sum(F.when(side == "a", F.col("total"))).alias("exact_a"),
+        F.sum(F.when(side == "b", F.col("total"))).alias("exact_b"),
+    )
+    return grouped.select(
+        *keys,
+        "customer_name",
         money(F.col("exact_a")).alias("total_a"),
         money(F.col("exact_b")).alias("total_b"),
         money(F.col("exact_a") - F.col("exact_b")).alias("diff"),
     )
 
 
+def period_diff(totals: DataFrame, period: str, period_a: str, period_b: str) -> DataFrame:
+    """Two periods' customer totals side by side, with ``diff`` = a minus b.
+
+    ``totals`` holds exact totals per (``period``, ``customer_name``); a row
+    of a period equal to both ``period_a`` and ``period_b`` feeds both sides.
+    """
+    sides = F.array_compact(
+        F.array(
+            F.when(F.col(period) == period_a, F.lit("a")),
+            F.when(F.col(period) == period_b, F.lit("b")),
+        )
+    )
+    sided = totals.select("customer_name", "total", F.explode(sides).alias("_side"))
+    return diff_sides(sided)
+
+
 def sort_by_diff(detail: DataFrame) -> DataFrame:
     """Largest drop in spend first; nulls last, then by name for a stable order."""
     return detail.orderBy(F.col("diff").desc_nulls_last(), F.col("customer_name").asc_nulls_last())

@@ -40,9 +40,7 @@ def reconciliation_detail(
 ) -> DataFrame:
     """Detail rows: ``customer_name``, ``total_a``, ``total_b``, ``diff``, sorted."""
     totals = monthly_customer_totals(spark, tables_dir, [month_a, month_b])
-    a = totals.filter(F.col("period_month") == month_a)
-    b = totals.filter(F.col("period_month") == month_b)
-    return rc.sort_by_diff(rc.period_diff(a, b))
+    return rc.sort_by_diff(rc.period_diff(totals, "period_month", month_a, month_b))
 
 
 def customer_totals(spark: SparkSession, tables_dir: str, month: str = "2024-07") -> DataFrame:
@@ -84,9 +82,11 @@ def month_over_month_customer_diff(spark: SparkSession, tables_dir: str) -> Data
     """Reconcile every consecutive pair of billing months over the whole history.
 
     Pairs run from the first to the last period month among all listed ids.
-    Totals are computed once per (month, customer); each total then joins the
-    pair where it is the earlier month and the pair where it is the later one,
-    so one full outer join covers every pair.
+    Totals are computed once per (month, customer). Each total is then the
+    earlier side of the pair starting in its month and the later side of the
+    pair starting the month before; one aggregation over those sides compares
+    every pair at once. The pair list (one row per month in range) is the
+    only thing joined.
     """
     periods = periods_of(spark, tables_dir)
     bounds = periods.agg(F.min("period_month").alias("first"), F.max("period_month").alias("last"))
@@ -104,13 +104,21 @@ def month_over_month_customer_diff(spark: SparkSession, tables_dir: str) -> Data
         F.date_format(F.add_months("start", 1), "yyyy-MM").alias("month_b"),
     )
     totals = monthly_customer_totals(spark, tables_dir)
-    side_a = totals.join(pairs, totals["period_month"] == pairs["month_a"]).select(
-        "month_a", "month_b", "customer_name", "total"
+    month = F.try_to_date(F.col("period_month"), "yyyy-MM")
+    sides = F.array(
+        F.struct(F.lit("a").alias("side"), month.alias("start")),
+        F.struct(F.lit("b").alias("side"), F.add_months(month, -1).alias("start")),
     )
-    side_b = totals.join(pairs, totals["period_month"] == pairs["month_b"]).select(
-        "month_a", "month_b", "customer_name", "total"
+    sided = totals.filter(month.isNotNull()).select(
+        "customer_name", "total", F.explode(sides).alias("s")
+    ).select(
+        F.date_format("s.start", "yyyy-MM").alias("month_a"),
+        "customer_name",
+        "total",
+        F.col("s.side").alias("_side"),
     )
-    detail = rc.period_diff(side_a, side_b, keys=("month_a", "month_b"))
+    in_range = sided.join(pairs, "month_a")
+    detail = rc.diff_sides(in_range, keys=("month_a", "month_b"))
     return detail.orderBy("month_a", F.col("diff").desc_nulls_last(), F.col("customer_name").asc_nulls_last())
 
 

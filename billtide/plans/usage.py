@@ -276,9 +276,7 @@ def usage_period_diff(
     totals = records.groupBy("billing_month_text", F.col("CustomerName").alias("customer_name")).agg(
         exact_sum(F.col("BillingPreTaxTotal")).alias("total")
     )
-    a = totals.filter(F.col("billing_month_text") == month_a)
-    b = totals.filter(F.col("billing_month_text") == month_b)
-    return rc.sort_by_diff(rc.period_diff(a, b))
+    return rc.sort_by_diff(rc.period_diff(totals, "billing_month_text", month_a, month_b))
 
 
 def usage_unknown_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ def invoice_items(invoice_pages: DataFrame, fields: list[str] | None = None) ->
     fields returned (all by default).
     """
     wanted = fields or INVOICE_FIELDS
-    exploded = invoice_pages.select("page_no", F.posexplode("items").alias("position", "item"))
+    # items.<field> projections let the Parquet scan read only the wanted fields.
+    items = F.arrays_zip(*[F.col(f"items.{name}") for name in wanted])
+    exploded = invoice_pages.select("page_no", F.posexplode(items).alias("position", "item"))
     return exploded.select(
         "page_no",
         F.col("position").cast("int").alias("position"),

@@ -10,17 +10,26 @@ however large an invoice or a customer is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billtide.schemas import LINE_FIELDS
 
 
+def prune_items(fields: list[str]) -> Column:
+    """``items`` reduced to the given fields, element by element.
+
+    Built from ``items.<field>`` projections, which Parquet nested-schema
+    pruning understands: the scan reads only these fields of each line, and
+    the dedup shuffle carries only them.
+    """
+    return F.arrays_zip(*[F.col(f"items.{name}") for name in fields])
+
+
 def _prune_items(line_pages: DataFrame, fields: list[str]) -> DataFrame:
     """Keep only the needed line fields inside ``items`` before shuffling."""
-    pruned = F.transform("items", lambda item: F.struct(*[item[name].alias(name) for name in fields]))
     return line_pages.select(
-        "invoice_id", "page_no", "fetched_at", "continuation_token", pruned.alias("items")
+        "invoice_id", "page_no", "fetched_at", "continuation_token", prune_items(fields).alias("items")
     )
 
 
@@ -29,7 +38,7 @@ def unique_line_pages(line_pages: DataFrame, fields: list[str] | None = None) ->
 
     ``fields`` prunes the line fields carried inside ``items`` (all by default).
     """
-    pages = line_pages if fields is None else _prune_items(line_pages, fields)
+    pages = line_pages if fields is None or list(fields) == LINE_FIELDS else _prune_items(line_pages, fields)
     latest_first = Window.partitionBy("invoice_id", "page_no").orderBy(F.col("fetched_at").desc())
     return (
         pages.withColumn("_copy", F.row_number().over(latest_first))
