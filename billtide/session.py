@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.ui.enabled": "false",
+    # Small inputs still split across cores; large files keep 128 MB splits.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
 

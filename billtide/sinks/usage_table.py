@@ -19,7 +19,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.schemas import USAGE_FIELDS, USAGE_TABLE_COLUMNS
@@ -87,13 +87,17 @@ class UsageTable:
     def replace(self, batch: DataFrame) -> None:
         """Replace the partitions present in ``batch`` with its rows.
 
-        Raises :class:`EmptyBatchError` on an empty batch before touching the
-        table.
+        The batch is computed once: its rows are counted while they are
+        written. Dynamic overwrite only swaps partitions that received rows,
+        so an empty batch changes nothing and then raises
+        :class:`EmptyBatchError`.
         """
-        if batch.isEmpty():
-            raise EmptyBatchError("usage batch has no records; the table was not changed")
+        observation = Observation(f"usage_batch_{uuid.uuid4().hex[:8]}")
+        observed = self._ordered(batch).observe(observation, F.count(F.lit(1)).alias("rows"))
         with sql_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            self._ordered(batch).write.insertInto(self.name, overwrite=True)
+            observed.write.insertInto(self.name, overwrite=True)
+        if not observation.get.get("rows"):
+            raise EmptyBatchError("usage batch has no records; the table was not changed")
 
     def delete_month(self, month: str) -> None:
         """Remove every row of ``month`` (``yyyy-MM-dd``, day 1); absent months are a no-op."""
