@@ -2,10 +2,9 @@
 
 A page requested again after a failed call may be stored twice. Copies share
 ``(invoice_id, page_no)`` and carry the same items, so each page counts once:
-the copy fetched last is kept. Deduplication runs on whole pages, before the
-items are exploded, so the shuffle moves one row per page copy rather than one
-per line, and each shuffle group is bounded by the copies of a single page,
-however large an invoice or a customer is.
+the copy fetched last is kept. Deduplication works on whole pages, before the
+items are exploded, and only the narrow page header is shuffled to find the
+repeated pages.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billtide.operators.sizing import broadcast_if_small
 from billtide.schemas import LINE_FIELDS
 
 
@@ -33,18 +33,36 @@ def _prune_items(line_pages: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
+def repeated_pages(line_pages: DataFrame) -> DataFrame:
+    """Pages stored more than once, with the fetch time of the copy to keep.
+
+    Computed from the narrow page header (no items), so its shuffle is one
+    small row per stored page.
+    """
+    return (
+        line_pages.groupBy("invoice_id", "page_no")
+        .agg(F.count(F.lit(1)).alias("_copies"), F.max("fetched_at").alias("_latest"))
+        .filter(F.col("_copies") > 1)
+        .select("invoice_id", "page_no", "_latest")
+    )
+
+
 def unique_line_pages(line_pages: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per ``(invoice_id, page_no)``: the copy fetched last.
 
-    ``fields`` prunes the line fields carried inside ``items`` (all by default).
+    A stored page is identified by ``(invoice_id, page_no, fetched_at)``.
+    Repeated pages are rare, so they are found on the page header alone and
+    broadcast (after a row count proves the set small); every other page then
+    passes through without its items ever being shuffled. Should the set of
+    repeated pages be large, the join falls back to a shuffle join.
+    ``fields`` prunes the line fields carried inside ``items`` (all by
+    default).
     """
     pages = line_pages if fields is None or list(fields) == LINE_FIELDS else _prune_items(line_pages, fields)
-    latest_first = Window.partitionBy("invoice_id", "page_no").orderBy(F.col("fetched_at").desc())
-    return (
-        pages.withColumn("_copy", F.row_number().over(latest_first))
-        .filter(F.col("_copy") == 1)
-        .drop("_copy")
-    )
+    repeats = broadcast_if_small(repeated_pages(line_pages))
+    flagged = pages.join(repeats, ["invoice_id", "page_no"], "left")
+    kept = F.col("_latest").isNull() | (F.col("fetched_at") == F.col("_latest"))
+    return flagged.filter(kept).drop("_latest")
 
 
 def invoice_lines(line_pages: DataFrame, fields: list[str] | None = None) -> DataFrame:

@@ -30,9 +30,9 @@ def test_scans_read_only_needed_item_fields(spark, sf001):
     assert "chargeStartDate" not in plan and "invoiceDate" not in plan
 
 
-def test_reconciliation_scans_lines_once_without_join_of_totals(spark, sf001):
+def test_reconciliation_reads_line_items_once_without_shuffle_joins(spark, sf001):
     plan = _plan(reconciliation.reconciliation_detail(spark, sf001))
-    assert plan.count("FileScan parquet") == 2
+    assert plan.count("items:array<struct<customerName:string,totalForCustomer:double>>") == 1
     assert "SortMergeJoin" not in plan
 
 
