@@ -133,12 +133,13 @@ def snapshot_usage_records(
     tables_dir: str,
     chosen: DataFrame,
     keep: list[str] | None = None,
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """Typed usage records of the chosen snapshots (one per month and currency)."""
     manifests = _manifests(spark, tables_dir)
     files = ex.snapshot_files(manifests, chosen)
     lines = ex.snapshot_lines(_lines(spark, tables_dir), files)
-    return ex.usage_records(lines, keep)
+    return ex.usage_records(lines, keep, fields)
 
 
 def scan_usage_export(
@@ -255,7 +256,9 @@ def usage_month_load(
 
 def usage_customer_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity and pre-tax billing per month, currency and customer (latest snapshots)."""
-    records = latest_usage_records(spark, tables_dir)
+    chosen = ex.chosen_snapshots(_manifests(spark, tables_dir))
+    fields = ["CustomerId", "Quantity", "BillingPreTaxTotal", "BillingCurrency"]
+    records = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"], fields=fields)
     return records.groupBy(
         "billing_month", F.col("BillingCurrency").alias("currency"), F.col("CustomerId").alias("customer_id")
     ).agg(
@@ -272,7 +275,9 @@ def usage_period_diff(
     chosen = ex.chosen_snapshots(_manifests(spark, tables_dir)).filter(
         F.col("billing_month_text").isin(month_a, month_b)
     )
-    records = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month_text"])
+    records = snapshot_usage_records(
+        spark, tables_dir, chosen, keep=["billing_month_text"], fields=["CustomerName", "BillingPreTaxTotal"]
+    )
     totals = records.groupBy("billing_month_text", F.col("CustomerName").alias("customer_name")).agg(
         exact_sum(F.col("BillingPreTaxTotal")).alias("total")
     )
@@ -310,9 +315,10 @@ def snapshot_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = ex.manifest_files(manifests).dropDuplicates(ex.SNAPSHOT_KEY + ["file_key"])
     lines = ex.snapshot_lines(_lines(spark, tables_dir), files)
     line = F.col("line")
-    is_record = json_keys(line).isNotNull()
-    amount = F.get_json_object(line, "$.BillingPreTaxTotal").try_cast("double")
-    stats = lines.groupBy(*ex.SNAPSHOT_KEY).agg(
+    parsed = lines.withColumn("_raw", ex.parse_json_fields(line, ["BillingPreTaxTotal"]))
+    is_record = ~is_blank(line) & F.col("_raw").isNotNull() & F.col("_raw")[ex.CORRUPT_FIELD].isNull()
+    amount = F.col("_raw")["BillingPreTaxTotal"].try_cast("double")
+    stats = parsed.groupBy(*ex.SNAPSHOT_KEY).agg(
         F.count_if(is_record).alias("records"),
         F.count_if(~is_record & ~is_blank(line)).alias("bad_lines"),
         exact_sum(F.when(is_record, amount)).alias("billing_total"),

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billtide.functions.dates import parse_iso_timestamp
-from billtide.functions.jsontext import json_keys
 from billtide.functions.text import is_blank
 from billtide.functions.urls import export_path_parts, url_path_key
-from billtide.schemas import USAGE_FIELDS, USAGE_RAW_SCHEMA
+from billtide.schemas import USAGE_FIELDS
 
 SNAPSHOT_KEY = ["billing_month_text", "currency", "snapshot"]
 
@@ -133,13 +133,38 @@ def _typed(raw: Column, name: str, kind: str) -> Column:
     return value.alias(name)
 
 
-def fail_on_corrupt(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and stop the job on a line that is not one JSON object.
+CORRUPT_FIELD = "_corrupt_record"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
-    The check names the snapshot, file and line. It refers to the snapshot
-    column, so the optimizer cannot move it below the join that picked the
-    snapshot's files, where it would also see other snapshots' lines.
+
+def parse_json_fields(line: Column, fields: list[str]) -> Column:
+    """One parse of a JSON line into text ``fields`` plus ``_corrupt_record``.
+
+    ``_corrupt_record`` holds the line when it is not one JSON object (broken
+    text, an array, a bare value), and is null otherwise.
     """
+    schema = T.StructType(
+        [T.StructField(name, T.StringType()) for name in fields] + [T.StructField(CORRUPT_FIELD, T.StringType())]
+    )
+    return F.from_json(line, schema, JSON_OPTIONS)
+
+
+def usage_records(
+    lines: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
+    """Typed usage records from non-blank export lines; corrupt lines fail the job.
+
+    Keys match case-sensitively; absent or null keys give null; unknown keys
+    are ignored; numbers may be JSON numbers or numeric text. ``keep`` lists
+    extra input columns carried in front of the usage fields. ``fields``
+    limits the usage fields parsed and returned (all 52 by default).
+
+    Each line is parsed once. A line that is not one JSON object stops the
+    job with an error naming the snapshot, file and line. The check refers to
+    the snapshot column, so it stays above the join that picked the
+    snapshot's files and never sees other snapshots' lines.
+    """
+    wanted = [(name, kind) for name, kind in USAGE_FIELDS if fields is None or name in fields]
     message = F.concat(
         F.lit("corrupt usage export line in snapshot "),
         F.coalesce(F.col("snapshot"), F.lit("?")),
@@ -148,19 +173,10 @@ def fail_on_corrupt(lines: DataFrame) -> DataFrame:
         F.lit(" line "),
         F.col("line_no").cast("string"),
     )
-    ok = F.when(json_keys(F.col("line")).isNotNull() | F.col("snapshot").isNull(), F.lit(True)).otherwise(
-        F.raise_error(message)
+    parsed = lines.filter(~is_blank(F.col("line"))).withColumn(
+        "_raw", parse_json_fields(F.col("line"), [name for name, _ in wanted])
     )
-    return lines.filter(~is_blank(F.col("line"))).filter(ok.cast("boolean"))
-
-
-def usage_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed usage records from non-blank export lines; corrupt lines fail the job.
-
-    Keys match case-sensitively; absent or null keys give null; unknown keys
-    are ignored; numbers may be JSON numbers or numeric text. ``keep`` lists
-    extra input columns carried in front of the 52 usage fields.
-    """
-    parsed = fail_on_corrupt(lines).withColumn("_raw", F.from_json("line", USAGE_RAW_SCHEMA))
+    clean = F.col("_raw")[CORRUPT_FIELD].isNull() | F.col("snapshot").isNull()
+    checked = parsed.withColumn("_raw", F.when(clean, F.col("_raw")).otherwise(F.raise_error(message)))
     raw = F.col("_raw")
-    return parsed.select(*(keep or []), *[_typed(raw, name, kind) for name, kind in USAGE_FIELDS])
+    return checked.select(*(keep or []), *[_typed(raw, name, kind) for name, kind in wanted])
