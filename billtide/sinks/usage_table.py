@@ -78,7 +78,9 @@ class UsageTable:
         return self
 
     def _ordered(self, batch: DataFrame) -> DataFrame:
-        return batch.select(*[F.col(c) for c in self.columns])
+        """Table column order; rows rebalanced on the partition columns so each
+        partition is written by few tasks (a hot month is still split)."""
+        return batch.select(*[F.col(c) for c in self.columns]).hint("rebalance", *self.partition_columns)
 
     def append(self, batch: DataFrame) -> None:
         """Append the batch as it is; repeated appends store rows repeatedly."""

@@ -9,28 +9,31 @@ Two Structured Streaming queries feed a staging area:
 
 Staged batches are written under their batch id with partition overwrite, so
 a batch replayed after a restart replaces itself instead of adding rows.
+Landed lines are also summarised per file (lines, bad lines), and bad lines
+are quarantined with their file and line number as they arrive.
 
 After every batch the loader looks for snapshots that can be applied: every
 listed file has landed, the snapshot is newer than the one loaded for its
 month and currency, and none of its lines is corrupt. For each month and
 currency the newest such snapshot replaces that month and currency's
-partition of the usage table. A snapshot with a corrupt line is never applied;
-its bad lines are quarantined with their file and line number. The applied
-snapshots are recorded, so a restart never applies a snapshot again.
-
-Only snapshot keys (a few per month and currency) are ever collected to the
-driver; records stay on the executors.
+partition of the usage table (a snapshot listing no files empties it). A
+snapshot with a corrupt line is never applied. The applied snapshots are
+recorded, so a restart never applies a snapshot again.
+
+Readiness is decided on the small metadata tables; only the chosen
+snapshots' lines are read back, filtered on the snapshot column. Only
+snapshot keys (a few per month and currency) are collected to the driver;
+records stay on the executors.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.functions.jsontext import json_keys
 from billtide.functions.text import is_blank
+from billtide.functions.urls import blob_snapshot
 from billtide.plans.common import output_dir_for
 from billtide.schemas import USAGE_TABLE_COLUMNS
 from billtide.session import apply_sql_defaults, path_exists
@@ -43,13 +46,22 @@ KEY = ex.SNAPSHOT_KEY
 
 
 class SnapshotLoader:
-    """Staging folders, the usage table and the applied-snapshot record under ``root``."""
+    """Staging folders, the usage table and the applied-snapshot record under ``root``.
+
+    Folders: ``staged_files`` (listed files per manifest batch),
+    ``staged_lines`` (landed lines per batch, clustered by snapshot so the
+    snapshot filter skips row groups),
+    ``landed_files`` (one narrow row per landed file and batch: line and bad
+    line counts), ``quarantine`` (bad lines), ``applied`` (snapshots loaded)
+    and ``usage`` (the table, partitioned by month and currency).
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files_dir = f"{self.root}/staged_files"
         self.lines_dir = f"{self.root}/staged_lines"
+        self.landed_dir = f"{self.root}/landed_files"
         self.applied_dir = f"{self.root}/applied"
         self.quarantine_dir = f"{self.root}/quarantine"
         self.table = UsageTable(
@@ -60,6 +72,7 @@ class SnapshotLoader:
         return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def stage_manifests(self, batch: DataFrame, batch_id: int) -> None:
+        """Stage the files listed by newly landed manifests, then apply what is ready."""
         files = ex.manifest_files(batch, keep_empty=True).filter(F.col("snapshot").isNotNull())
         staged = files.select(
             F.lit(batch_id).cast("bigint").alias("batch_id"), *KEY, "billing_month", "blob_name", "file_key"
@@ -68,66 +81,91 @@ class SnapshotLoader:
         self.apply_ready()
 
     def stage_lines(self, batch: DataFrame, batch_id: int) -> None:
-        staged = ex.export_line_keys(batch).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), "file_key", "blob_path", "line_no", "line"
-        )
-        write_parquet(staged, self.lines_dir, partition_by=["batch_id"])
+        """Stage newly landed lines, summarise their files, quarantine bad lines."""
+        keyed = ex.export_line_keys(batch).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            blob_snapshot(F.col("blob_path")).alias("snapshot"),
+            "file_key",
+            "blob_path",
+            "line_no",
+            "line",
+            (~is_blank(F.col("line")) & json_keys(F.col("line")).isNull()).alias("bad"),
+        ).persist()
+        try:
+            staged = keyed.drop("bad").repartition("snapshot").sortWithinPartitions("snapshot", "file_key", "line_no")
+            write_parquet(staged, self.lines_dir, partition_by=["batch_id"])
+            summary = keyed.groupBy("batch_id", "file_key").agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.count_if("bad").alias("bad_lines"),
+                F.count_if(~F.col("bad") & ~is_blank(F.col("line"))).alias("records"),
+            )
+            write_parquet(summary, self.landed_dir, partition_by=["batch_id"])
+            bad = keyed.filter("bad").select("batch_id", "snapshot", "blob_path", "line_no", "line")
+            write_parquet(bad, self.quarantine_dir, partition_by=["batch_id"])
+        finally:
+            keyed.unpersist()
         self.apply_ready()
 
-    def _applied(self) -> DataFrame | None:
-        return self._read(self.applied_dir)
-
     def apply_ready(self) -> None:
-        """Apply the newest complete, clean snapshot per month and currency."""
+        """Apply the newest complete, clean snapshot per month and currency.
+
+        Readiness is decided on metadata only (listed files, landed-file
+        summaries, applied snapshots); lines are read just for the snapshots
+        chosen, through partition pruning on the snapshot.
+        """
         files = self._read(self.files_dir)
-        lines = self._read(self.lines_dir)
-        if files is None or lines is None:
+        landed = self._read(self.landed_dir)
+        if files is None or landed is None:
             return
         snapshots = files.select(*KEY, "billing_month").distinct()
-        listed = files.filter(F.col("blob_name").isNotNull()).select(*KEY, "billing_month", "file_key").distinct()
-        landed = lines.select("file_key", "blob_path", "line_no", "line").dropDuplicates(["blob_path", "line_no"])
-        landed_files = landed.select("file_key").distinct()
-        file_state = listed.join(landed_files.withColumn("_landed", F.lit(True)), "file_key", "left")
-        per_snapshot = snapshots.join(file_state.select(*KEY, "file_key", "_landed"), KEY, "left").groupBy(*KEY).agg(
-            F.count("file_key").alias("files"), F.count("_landed").alias("landed")
+        listed = files.filter(F.col("blob_name").isNotNull()).select(*KEY, "file_key").distinct()
+        per_file = landed.groupBy("file_key").agg(
+            F.max("bad_lines").alias("bad_lines"), F.max("records").alias("records")
+        )
+        file_state = listed.join(per_file, "file_key", "left")
+        per_snapshot = snapshots.join(file_state, KEY, "left").groupBy(*KEY).agg(
+            F.count("file_key").alias("files"),
+            F.count("bad_lines").alias("landed"),
+            F.coalesce(F.sum("bad_lines"), F.lit(0)).alias("bad_lines"),
+            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
         )
-        complete = per_snapshot.filter(F.col("files") == F.col("landed")).select(*KEY)
-        snapshot_lines = listed.join(complete, KEY, "left_semi").join(landed, "file_key")
-        bad = snapshot_lines.filter(~is_blank(F.col("line")) & json_keys(F.col("line")).isNull())
-        applied = self._applied()
-        candidates = complete.join(bad.select(*KEY).distinct(), KEY, "left_anti")
+        candidates = per_snapshot.filter((F.col("files") == F.col("landed")) & (F.col("bad_lines") == 0))
+        applied = self._read(self.applied_dir)
         if applied is not None:
             loaded = applied.groupBy("billing_month_text", "currency").agg(F.max("snapshot").alias("loaded"))
             candidates = candidates.join(loaded, ["billing_month_text", "currency"], "left").filter(
                 F.col("loaded").isNull() | (F.col("snapshot") > F.col("loaded"))
-            ).drop("loaded")
-        newest = candidates.groupBy("billing_month_text", "currency").agg(F.max("snapshot").alias("snapshot"))
-        self._quarantine(bad)
+            )
+        newest = candidates.groupBy("billing_month_text", "currency").agg(
+            F.max_by(F.struct("snapshot", "records"), F.col("snapshot")).alias("s")
+        ).select("billing_month_text", "currency", "s.snapshot", "s.records")
         chosen = newest.collect()
         if not chosen:
             return
-        chosen_df = self.spark.createDataFrame(chosen, newest.schema)
-        records = ex.usage_records(snapshot_lines.join(chosen_df, KEY, "left_semi"), keep=["billing_month", "currency"])
+        chosen_df = self.spark.createDataFrame(chosen, newest.schema).drop("records")
+        snapshot_ids = sorted({row["snapshot"] for row in chosen})
+        lines = (
+            self.spark.read.parquet(self.lines_dir)
+            .filter(F.col("snapshot").isin(snapshot_ids))
+            .drop("snapshot", "batch_id")
+            .dropDuplicates(["blob_path", "line_no"])
+        )
+        chosen_files = listed.join(chosen_df, KEY, "left_semi").join(
+            snapshots.select(*KEY, "billing_month"), KEY
+        )
+        records = ex.usage_records(chosen_files.join(lines, "file_key"), keep=["billing_month", "currency"])
         batch = records.withColumnRenamed("currency", "_export_currency").select(
             *USAGE_TABLE_COLUMNS, F.col("_export_currency").alias("currency")
         )
-        with_records = {
-            (row["billing_month"], row["currency"])
-            for row in batch.select("billing_month", "currency").distinct().collect()
-        }
         for row in chosen:
-            month = f"{row['billing_month_text'][:4]}-{row['billing_month_text'][4:]}-01"
-            if (date.fromisoformat(month), row["currency"]) not in with_records:
+            if not row["records"]:
+                month = f"{row['billing_month_text'][:4]}-{row['billing_month_text'][4:]}-01"
                 self.table.clear_partition({"billing_month": month, "currency": row["currency"]})
-        if with_records:
+        if any(row["records"] for row in chosen):
             self.table.replace(batch)
         stamp = chosen_df.withColumn("applied_at", F.current_timestamp())
         write_parquet(stamp, self.applied_dir, mode="append")
 
-    def _quarantine(self, bad: DataFrame) -> None:
-        rows = bad.select(*KEY, "blob_path", "line_no", "line")
-        write_parquet(rows, self.quarantine_dir, partition_by=["snapshot"])
-
     def read(self) -> DataFrame:
         """The usage table: the applied snapshots' records, 53 columns."""
         self.table.refresh()

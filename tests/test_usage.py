@@ -190,7 +190,7 @@ def test_stream_applies_complete_clean_snapshots_once(spark, scratch):
     _land(spark, scratch, landing, ["c.json.gz"])
     table = stream_usage_snapshot_load(spark, scratch, lines_source=landing, output_dir=out)
     assert [r.CustomerId for r in table.collect()] == ["c1"]
-    quarantined = spark.read.parquet(f"{out}/quarantine").collect()
+    quarantined = spark.read.parquet(f"{out}/quarantine").filter("snapshot = '202410030557'").collect()
     assert [(r.blob_path.rsplit("/", 1)[1], r.line_no) for r in quarantined] == [("c.json.gz", 2)]
     applied = spark.read.parquet(f"{out}/applied").collect()
     assert [r.snapshot for r in applied] == ["202409200641"]
