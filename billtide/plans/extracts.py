@@ -12,10 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.functions.dates import month_start, previous_month
+from billtide.functions.dates import previous_month
 from billtide.operators import invoices as inv
 from billtide.operators import lines as ln
-from billtide.plans.common import lines_of, output_dir_for, periods_of
+from billtide.plans.common import ITEMS_CTE, LINES_CTE, lines_of, output_dir_for, periods_of
+from billtide.plans.lines import CHARGE_START_EXPR
 from billtide.schemas import LINE_FIELDS, NESTED_LINE_FIELDS, NOISE_FIELDS, line_fields_without
 from billtide.sinks.files import write_csv, write_parquet
 
@@ -160,6 +161,59 @@ def write_parquet_by_invoice(
     return rows
 
 
-def charge_month_of(df: DataFrame) -> DataFrame:
-    """Adds ``billing_month`` as day 1 of each line's accepted charge month."""
-    return ln.with_charge_start(df).withColumn("billing_month", month_start(F.col("charge_start")))
+# DuckDB statements of what the jobs above return with default parameters.
+def _line_columns(drop: tuple[str, ...] = (), as_json: tuple[str, ...] = (), default_empty: tuple[str, ...] = ()) -> str:
+    columns = []
+    for name in LINE_FIELDS:
+        if name in drop:
+            continue
+        if name in as_json:
+            columns.append(f"to_json(r.l.{name}) AS {name}")
+        elif name in default_empty:
+            columns.append(f"coalesce(r.l.{name}, '') AS {name}")
+        else:
+            columns.append(f"r.l.{name} AS {name}")
+    return ", ".join(columns)
+
+
+_G_LINES = f"""WITH {ITEMS_CTE}, {LINES_CTE}
+SELECT {{columns}}
+FROM line_rows r JOIN periods p ON p.id = r.invoice_id
+WHERE starts_with(p.id, 'G')"""
+
+BACKFILL_SQL = _G_LINES.format(columns="p.period_month AS invoice_month, r.invoice_id, " + _line_columns(NOISE_FIELDS))
+
+MONTHLY_EXTRACT_SQL = (
+    _G_LINES.format(columns="r.invoice_id, " + _line_columns(NOISE_FIELDS)) + " AND p.period_month = '2024-07'"
+)
+
+PERIOD_EXTRACT_SQL = (
+    _G_LINES.format(
+        columns="r.invoice_id, " + _line_columns(as_json=NESTED_LINE_FIELDS) + ", DATE '2024-07-01' AS billing_month"
+    )
+    + " AND p.period_month = '2024-07'"
+)
+
+LATEST_PERIOD_EXTRACT_SQL = (
+    _G_LINES.format(
+        columns="r.invoice_id, " + _line_columns(as_json=NESTED_LINE_FIELDS) + ", DATE '2024-12-01' AS billing_month"
+    )
+    + " AND p.period_month = '2024-12'"
+    + " AND (SELECT strftime(max(billing_period_start), '%Y-%m') FROM periods WHERE starts_with(id, 'G')) = '2024-12'"
+)
+
+PARQUET_BY_INVOICE_SQL = (
+    _G_LINES.format(columns="r.invoice_id, p.billing_period_start AS billing_month, " + _line_columns())
+    + " AND p.billing_period_start >= DATE '2024-04-01'"
+)
+
+CHARGE_SPLIT_SQL = (
+    _G_LINES.format(
+        columns="r.invoice_id, "
+        + _line_columns(NESTED_LINE_FIELDS, default_empty=("subscriptionStartDate", "subscriptionEndDate"))
+        + ", CAST(date_trunc('month', " + CHARGE_START_EXPR.replace("l.", "r.l.") + ") AS DATE) AS billing_month"
+    )
+    + " AND p.period_month IN ('2024-07', '2024-08') AND "
+    + CHARGE_START_EXPR.replace("l.", "r.l.")
+    + " IS NOT NULL"
+)

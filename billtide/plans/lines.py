@@ -145,11 +145,6 @@ def customer_drilldown(
     return ln.sort_by_sku_subscription(ln.select_line_columns(chosen))
 
 
-def all_line_fields() -> list[str]:
-    """Every line field in API order."""
-    return list(LINE_FIELDS)
-
-
 # DuckDB statements of what the jobs above return with default parameters.
 CUSTOMER_PREFIX_LINES_SQL = f"""WITH {LINES_CTE}
 SELECT invoice_id, page_no, position, l.customerName AS customerName, l.totalForCustomer AS totalForCustomer
@@ -207,3 +202,30 @@ SELECT r.l.customerName AS customerName, r.l.subscriptionId AS subscriptionId, r
 FROM line_rows r JOIN periods p ON p.id = r.invoice_id
 WHERE p.period_month IN ('2024-07', '2024-08') AND starts_with(r.l.customerName, 'Quill')
 ORDER BY skuName NULLS LAST, subscriptionId NULLS LAST"""
+
+_CHARGE_PATTERN = "'^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?Z?$'"
+# DuckDB: the accepted charge start of a line's chargeStartDate, else NULL.
+CHARGE_START_EXPR = f"""CASE WHEN regexp_matches(l.chargeStartDate, {_CHARGE_PATTERN})
+      AND try_strptime(left(l.chargeStartDate, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+    THEN try_strptime(left(l.chargeStartDate, 19), '%Y-%m-%dT%H:%M:%S')
+         + to_microseconds(CAST(rpad(substr(regexp_extract(l.chargeStartDate, '\\.(\\d+)', 1), 1, 6), 6, '0') AS BIGINT))
+    END"""
+
+SCAN_LINES_SQL = f"""WITH {LINES_CTE}
+SELECT invoice_id, page_no, position, unnest(l) FROM line_rows"""
+
+CLEAN_LINES_SQL = f"""WITH {LINES_CTE}
+SELECT invoice_id, page_no, position, {", ".join(
+    f"coalesce(l.{name}, '') AS {name}" if name in ("subscriptionStartDate", "subscriptionEndDate") else f"l.{name} AS {name}"
+    for name in LINE_FIELDS if name not in NOISE_FIELDS
+)}
+FROM line_rows"""
+
+CHARGE_TIMESTAMPS_SQL = f"""WITH {LINES_CTE}
+SELECT invoice_id, page_no, position, l.chargeStartDate AS chargeStartDate, {CHARGE_START_EXPR} AS charge_start
+FROM line_rows"""
+
+DUPLICATE_PAGES_SQL = """
+SELECT invoice_id, page_no, count(*) AS copies, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       (count(items) = 0 OR count(items) = count(*)) AND count(DISTINCT items) <= 1 AS same_items
+FROM line_pages GROUP BY invoice_id, page_no HAVING count(*) > 1"""

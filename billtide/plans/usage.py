@@ -14,7 +14,7 @@ from billtide.functions.text import is_blank
 from billtide.functions.urls import account_url, blob_currency, blob_month_text, blob_snapshot, container_path
 from billtide.operators import reconcile as rc
 from billtide.plans.common import output_dir_for
-from billtide.schemas import USAGE_FIELD_NAMES, USAGE_TABLE_COLUMNS
+from billtide.schemas import USAGE_FIELD_NAMES, USAGE_FIELDS, USAGE_TABLE_COLUMNS
 from billtide.session import apply_sql_defaults
 from billtide.sinks.usage_table import UsageTable
 from billtide.sources import exports as ex
@@ -510,3 +510,52 @@ SELECT CAST(strptime(s.month_text, '%Y%m') AS DATE) AS billing_month, s.currency
        coalesce(t.records, 0) - lag(coalesce(t.records, 0))
            OVER (PARTITION BY s.month_text, s.currency ORDER BY s.snapshot) AS records_added
 FROM all_snaps s LEFT JOIN stats t USING (month_text, currency, snapshot)"""
+
+
+def _usage_field_sql(text: str = "line") -> str:
+    """DuckDB expressions typing the 52 usage fields of a JSON line, in table order."""
+    columns = []
+    for name, kind in USAGE_FIELDS:
+        value = f"json_extract_string({text}, '$.{name}')"
+        if kind == "double":
+            value = f"TRY_CAST({value} AS DOUBLE)"
+        elif kind == "timestamp":
+            value = f"CAST(TRY_CAST({value} AS TIMESTAMPTZ) AS TIMESTAMP)"
+        elif kind == "date":
+            value = f"CAST(try_strptime(left({value}, 10), '%Y-%m-%d') AS DATE)"
+        columns.append(f"{value} AS {name}")
+    return ", ".join(columns)
+
+
+USAGE_FIELDS_SQL = _usage_field_sql()
+
+SCAN_USAGE_EXPORT_SQL = f"""WITH {EXPORT_CTE}
+SELECT blob_path, line_no, {USAGE_FIELDS_SQL}
+FROM latest_lines
+WHERE month_text = '202407' AND currency = 'INR' AND NOT regexp_matches(line, '^\\s*$')"""
+
+USAGE_HISTORY_SQL = f"""WITH {EXPORT_CTE}
+SELECT {USAGE_FIELDS_SQL}, billing_month FROM records"""
+
+USAGE_AFTER_DELETE_SQL = USAGE_HISTORY_SQL + " WHERE billing_month <> DATE '2024-07-01'"
+
+USAGE_RELOADED_MONTH_SQL = USAGE_HISTORY_SQL + " WHERE billing_month = DATE '2024-07-01'"
+
+APPENDED_USAGE_SQL = f"""WITH {EXPORT_CTE}
+SELECT {USAGE_FIELDS_SQL}, DATE '2024-07-01' AS billing_month
+FROM latest_lines
+WHERE month_text = '202407' AND currency = 'INR' AND NOT regexp_matches(line, '^\\s*$')"""
+
+USAGE_MONTH_LOAD_SQL = f"""WITH {EXPORT_CTE},
+chosen AS (
+    SELECT max(snapshot) AS snapshot FROM snaps
+    WHERE month_text = '202408' AND currency = 'INR' AND snapshot <= '202408250000'
+),
+picked AS (
+    SELECT DISTINCT l.blob_path, l.line_no, l.line
+    FROM keyed_lines l
+    JOIN keyed_files f ON f.file_key = l.file_key
+    WHERE f.month_text = '202408' AND f.currency = 'INR' AND f.snapshot = (SELECT snapshot FROM chosen)
+)
+SELECT {USAGE_FIELDS_SQL}, DATE '2024-08-01' AS billing_month
+FROM picked WHERE NOT regexp_matches(line, '^\\s*$')"""

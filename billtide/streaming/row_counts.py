@@ -124,3 +124,13 @@ def stream_export_row_counts(
         spark, src, f"{out}/row_count_log", f"{out}/checkpoint", max_files_per_trigger=max_files_per_trigger
     )
     return row_count_totals(spark, f"{out}/row_count_log")
+
+
+# DuckDB statement of the final counts once all landed lines are consumed.
+STREAMED_ROW_COUNTS_SQL = """
+SELECT nullif(regexp_extract(blob_path, '/(\\d{12})(/|$)', 1), '') AS snapshot,
+       CAST(try_strptime(nullif(regexp_extract(blob_path, '/BillingMonth=(\\d{6})(/|$)', 1), ''), '%Y%m') AS DATE)
+           AS billing_month,
+       nullif(regexp_extract(blob_path, '/Currency=([^/]*)(/|$)', 1), '') AS currency,
+       count(*) AS row_count
+FROM export_lines GROUP BY ALL"""

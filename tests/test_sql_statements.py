@@ -9,8 +9,9 @@ import os
 import duckdb
 import pytest
 
-from billtide.plans import audit, invoices, lines, reconciliation, usage
+from billtide.plans import audit, extracts, invoices, lines, reconciliation, usage
 from billtide.sources.tables import BILLING_TABLES
+from billtide.streaming import row_counts
 
 PAIRS = {
     "filter_invoice_prefix": (invoices.filter_invoice_prefix, invoices.G_ITEMS_SQL),
@@ -55,6 +56,24 @@ PAIRS = {
     "usage_customer_month_totals": (usage.usage_customer_month_totals, usage.USAGE_CUSTOMER_MONTH_TOTALS_SQL),
     "usage_period_diff": (usage.usage_period_diff, usage.USAGE_PERIOD_DIFF_SQL),
     "export_snapshot_growth": (usage.export_snapshot_growth, usage.SNAPSHOT_GROWTH_SQL),
+    "scan_invoice_lines": (lines.scan_invoice_lines, lines.SCAN_LINES_SQL),
+    "clean_invoice_lines": (lines.clean_invoice_lines, lines.CLEAN_LINES_SQL),
+    "parse_charge_timestamp": (lines.parse_charge_timestamp, lines.CHARGE_TIMESTAMPS_SQL),
+    "duplicate_line_pages": (lines.duplicate_line_pages, lines.DUPLICATE_PAGES_SQL),
+    "invoice_backfill_by_month": (extracts.invoice_backfill_by_month, extracts.BACKFILL_SQL),
+    "invoice_full_load": (extracts.invoice_full_load, extracts.BACKFILL_SQL),
+    "monthly_invoice_extract": (extracts.monthly_invoice_extract, extracts.MONTHLY_EXTRACT_SQL),
+    "period_invoice_extract": (extracts.period_invoice_extract, extracts.PERIOD_EXTRACT_SQL),
+    "latest_period_invoice_extract": (extracts.latest_period_invoice_extract, extracts.LATEST_PERIOD_EXTRACT_SQL),
+    "write_parquet_by_invoice": (extracts.write_parquet_by_invoice, extracts.PARQUET_BY_INVOICE_SQL),
+    "charge_month_split": (extracts.charge_month_split, extracts.CHARGE_SPLIT_SQL),
+    "scan_usage_export": (usage.scan_usage_export, usage.SCAN_USAGE_EXPORT_SQL),
+    "usage_history_load": (usage.usage_history_load, usage.USAGE_HISTORY_SQL),
+    "delete_billing_month": (usage.delete_billing_month, usage.USAGE_AFTER_DELETE_SQL),
+    "reload_billing_month": (usage.reload_billing_month, usage.USAGE_RELOADED_MONTH_SQL),
+    "append_usage": (usage.append_usage, usage.APPENDED_USAGE_SQL),
+    "usage_month_load": (usage.usage_month_load, usage.USAGE_MONTH_LOAD_SQL),
+    "stream_export_row_counts": (row_counts.stream_export_row_counts, row_counts.STREAMED_ROW_COUNTS_SQL),
 }
 
 
@@ -68,6 +87,10 @@ def _folders() -> list[str]:
 
 
 def _norm(value):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
