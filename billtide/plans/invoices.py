@@ -184,3 +184,13 @@ SELECT page_no, position, id, period_text AS billingPeriodStartDate,
                AND try_strptime(left(period_text, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL),
            false) AS strict
 FROM flat_items"""
+
+ALL_ITEMS_SQL = f"""WITH {ITEMS_CTE}
+SELECT page_no, position, unnest(item) FROM flat_items"""
+
+FIRST_ITEMS_SQL = f"""WITH {ITEMS_CTE}
+SELECT page_no, position, id, period_text AS billingPeriodStartDate, item.invoiceDate AS invoiceDate,
+       item.invoiceType AS invoiceType, item.currencyCode AS currencyCode, item.totalCharges AS totalCharges
+FROM flat_items ORDER BY page_no, position LIMIT 5"""
+
+G_ITEMS_OF_PREVIOUS_MONTH_SQL = G_ITEMS_SQL + " AND starts_with(period_text, '2024-07')"

@@ -35,6 +35,7 @@ from billtide.functions.jsontext import json_keys
 from billtide.functions.text import is_blank
 from billtide.functions.urls import blob_snapshot
 from billtide.plans.common import output_dir_for
+from billtide.plans.usage import EXPORT_CTE, USAGE_FIELDS_SQL
 from billtide.schemas import USAGE_TABLE_COLUMNS
 from billtide.session import apply_sql_defaults, path_exists
 from billtide.sinks.files import write_parquet
@@ -218,3 +219,36 @@ def stream_usage_snapshot_load(
         out,
     )
     return loader.read()
+
+
+# DuckDB statement of the final table once every landed manifest and line is
+# consumed: per month and currency, the newest snapshot whose listed files all
+# landed and hold no corrupt line.
+STREAMED_USAGE_TABLE_SQL = f"""WITH {EXPORT_CTE},
+landed AS (
+    SELECT file_key,
+           count(*) FILTER (WHERE NOT regexp_matches(line, '^\\s*$')
+               AND NOT (CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)) AS bad
+    FROM keyed_lines GROUP BY file_key
+),
+snapshot_state AS (
+    SELECT s.month_text, s.currency, s.snapshot,
+           count(f.file_key) AS files, count(l.file_key) AS landed_files, coalesce(sum(l.bad), 0) AS bad
+    FROM (SELECT DISTINCT month_text, currency, snapshot FROM snaps WHERE snapshot IS NOT NULL) s
+    LEFT JOIN (SELECT DISTINCT month_text, currency, snapshot, file_key FROM keyed_files) f
+      USING (month_text, currency, snapshot)
+    LEFT JOIN landed l ON l.file_key = f.file_key
+    GROUP BY ALL
+),
+applied AS (
+    SELECT month_text, currency, max(snapshot) AS snapshot FROM snapshot_state
+    WHERE files = landed_files AND bad = 0 GROUP BY ALL
+),
+applied_lines AS (
+    SELECT DISTINCT l.blob_path, l.line_no, l.line, f.month_text
+    FROM keyed_lines l
+    JOIN keyed_files f ON f.file_key = l.file_key
+    JOIN applied a ON a.month_text = f.month_text AND a.currency = f.currency AND a.snapshot = f.snapshot
+)
+SELECT {USAGE_FIELDS_SQL}, CAST(strptime(month_text, '%Y%m') AS DATE) AS billing_month
+FROM applied_lines WHERE NOT regexp_matches(line, '^\\s*$')"""

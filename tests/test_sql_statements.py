@@ -11,7 +11,7 @@ import pytest
 
 from billtide.plans import audit, extracts, invoices, lines, reconciliation, usage
 from billtide.sources.tables import BILLING_TABLES
-from billtide.streaming import row_counts
+from billtide.streaming import row_counts, usage_snapshots
 
 PAIRS = {
     "filter_invoice_prefix": (invoices.filter_invoice_prefix, invoices.G_ITEMS_SQL),
@@ -74,6 +74,16 @@ PAIRS = {
     "append_usage": (usage.append_usage, usage.APPENDED_USAGE_SQL),
     "usage_month_load": (usage.usage_month_load, usage.USAGE_MONTH_LOAD_SQL),
     "stream_export_row_counts": (row_counts.stream_export_row_counts, row_counts.STREAMED_ROW_COUNTS_SQL),
+    "stream_usage_snapshot_load": (
+        usage_snapshots.stream_usage_snapshot_load,
+        usage_snapshots.STREAMED_USAGE_TABLE_SQL,
+    ),
+    "scan_invoices": (invoices.scan_invoices, invoices.ALL_ITEMS_SQL),
+    "invoice_preview": (invoices.invoice_preview, invoices.FIRST_ITEMS_SQL),
+    "filter_invoices_previous_month": (
+        invoices.filter_invoices_previous_month,
+        invoices.G_ITEMS_OF_PREVIOUS_MONTH_SQL,
+    ),
 }
 
 
