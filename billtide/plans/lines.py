@@ -12,7 +12,8 @@ from billtide.operators import invoices as inv
 from billtide.operators import lines as ln
 from billtide.plans.common import ITEMS_CTE, LINES_CTE, lines_of, periods_of
 from billtide.schemas import LINE_FIELDS, line_fields_without, NOISE_FIELDS
-from billtide.sources.lines import page_line_counts
+from billtide.operators.sizing import broadcast_if_small
+from billtide.sources.lines import page_line_counts, repeated_pages
 from billtide.sources.tables import read_billing_table
 
 KEY = ["invoice_id", "page_no", "position"]
@@ -54,12 +55,7 @@ def duplicate_line_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     are never shuffled.
     """
     pages = read_billing_table(spark, tables_dir, "line_pages")
-    repeated = (
-        pages.groupBy("invoice_id", "page_no")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-        .select("invoice_id", "page_no")
-    )
+    repeated = broadcast_if_small(repeated_pages(pages).select("invoice_id", "page_no"))
     copies = pages.join(repeated, ["invoice_id", "page_no"], "left_semi")
     items = F.col("items")
     grouped = copies.groupBy("invoice_id", "page_no").agg(

@@ -61,12 +61,13 @@ def period_reconciliation(
     """Reconcile two months and write the detail and header CSV reports.
 
     The detail is persisted once and feeds both reports and the returned
-    rows. Reports land in ``<output_dir>/recon_detail`` and
-    ``<output_dir>/recon_header``.
+    rows. Reports land in ``<output_dir>/recon_detail`` (part files in diff
+    order, written in parallel) and ``<output_dir>/recon_header`` (one row,
+    one file).
     """
     out = output_dir_for(spark, "period_reconciliation", output_dir)
     detail = reconciliation_detail(spark, tables_dir, month_a, month_b).persist()
-    write_csv(detail, f"{out}/recon_detail", single_file=True)
+    write_csv(detail, f"{out}/recon_detail")
     write_csv(rc.recon_header(detail), f"{out}/recon_header", single_file=True)
     return detail
 
