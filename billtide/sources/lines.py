@@ -58,7 +58,8 @@ def unique_line_pages(line_pages: DataFrame, fields: list[str] | None = None) ->
     ``fields`` prunes the line fields carried inside ``items`` (all by
     default).
     """
-    pages = line_pages if fields is None or list(fields) == LINE_FIELDS else _prune_items(line_pages, fields)
+    available = line_pages.schema["items"].dataType.elementType.fieldNames()
+    pages = line_pages if fields is None or list(fields) == list(available) else _prune_items(line_pages, fields)
     repeats = broadcast_if_small(repeated_pages(line_pages))
     flagged = pages.join(repeats, ["invoice_id", "page_no"], "left")
     kept = F.col("_latest").isNull() | (F.col("fetched_at") == F.col("_latest"))
@@ -73,7 +74,9 @@ def invoice_lines(line_pages: DataFrame, fields: list[str] | None = None) -> Dat
     returned (all, in API order, by default).
     """
     wanted = fields or LINE_FIELDS
-    pages = unique_line_pages(line_pages, wanted)
+    available = line_pages.schema["items"].dataType.elementType.fieldNames()
+    present = [name for name in wanted if name in available]
+    pages = unique_line_pages(line_pages, present if present and present != list(available) else None)
     exploded = pages.select(
         "invoice_id", "page_no", F.posexplode("items").alias("position", "line")
     )
@@ -81,7 +84,10 @@ def invoice_lines(line_pages: DataFrame, fields: list[str] | None = None) -> Dat
         "invoice_id",
         "page_no",
         F.col("position").cast("int").alias("position"),
-        *[F.col("line")[name].alias(name) for name in wanted],
+        *[
+            F.col("line")[name].alias(name) if name in present else F.lit(None).cast("string").alias(name)
+            for name in wanted
+        ],
     )
 
 
