@@ -34,10 +34,14 @@ def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
     (every line, each stored page once).
     """
     names = register_billing_views(spark, tables_dir)
-    items_of(spark, tables_dir).createOrReplaceTempView("invoice_items")
-    periods_of(spark, tables_dir).createOrReplaceTempView("invoice_periods")
-    lines_of(spark, tables_dir).createOrReplaceTempView("invoice_lines")
-    return names + ["invoice_items", "invoice_periods", "invoice_lines"]
+    if "invoice_pages" in names:
+        items_of(spark, tables_dir).createOrReplaceTempView("invoice_items")
+        periods_of(spark, tables_dir).createOrReplaceTempView("invoice_periods")
+        names += ["invoice_items", "invoice_periods"]
+    if "line_pages" in names:
+        lines_of(spark, tables_dir).createOrReplaceTempView("invoice_lines")
+        names.append("invoice_lines")
+    return names
 
 
 def sql_over_views(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billtide.session import path_exists
+
 BILLING_TABLES: tuple[str, ...] = ("invoice_pages", "line_pages", "export_manifests", "export_lines")
 
 
@@ -17,7 +19,10 @@ def read_billing_table(spark: SparkSession, tables_dir: str, name: str) -> DataF
 
 
 def register_billing_views(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Register every landed table as a temporary view under its own name."""
+    """Register each landed table present in ``tables_dir`` as a temporary view of its name."""
+    registered = []
     for name in BILLING_TABLES:
-        read_billing_table(spark, tables_dir, name).createOrReplaceTempView(name)
-    return list(BILLING_TABLES)
+        if path_exists(spark, f"{tables_dir.rstrip('/')}/{name}.parquet"):
+            read_billing_table(spark, tables_dir, name).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
