@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.operators import reconcile as rc
+from billtide.operators.lines import with_charge_start
 from billtide.plans.common import ITEMS_CTE, LINES_CTE, lines_of, output_dir_for, periods_of
+from billtide.plans.lines import CHARGE_START_EXPR
+from billtide.plans.usage import EXPORT_CTE, snapshot_usage_records
 from billtide.sinks.files import write_csv
+from billtide.sources import exports as ex
+from billtide.sources.tables import read_billing_table
 
 AMOUNT_FIELDS = ["customerName", "totalForCustomer"]
 
@@ -123,6 +128,51 @@ def month_over_month_customer_diff(spark: SparkSession, tables_dir: str) -> Data
     return detail.orderBy("month_a", F.col("diff").desc_nulls_last(), F.col("customer_name").asc_nulls_last())
 
 
+def usage_vs_invoiced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoiced amounts against metered usage, per charge month, currency and customer.
+
+    Side a: invoice lines with an accepted charge start, summed by the
+    charge month, line currency and customer id. Side b: pre-tax billing of
+    the usage records of each month's latest export snapshot, by billing
+    month, billing currency and customer id. Both are exact sums compared in
+    one aggregation, so a customer billed without usage (or using without
+    being billed) shows with a null on the other side; null ids never match.
+    """
+    lines = with_charge_start(lines_of(spark, tables_dir, ["customerId", "currency", "chargeStartDate", "totalForCustomer"]))
+    invoiced = (
+        lines.filter(F.col("charge_start").isNotNull())
+        .groupBy(
+            F.date_format("billing_month", "yyyy-MM").alias("month"),
+            "currency",
+            F.col("customerId").alias("customer_name"),
+        )
+        .agg(F.sum(F.col("totalForCustomer").try_cast("decimal(28,10)")).alias("total"))
+        .withColumn("_side", F.lit("a"))
+    )
+    chosen = ex.chosen_snapshots(read_billing_table(spark, tables_dir, "export_manifests"))
+    records = snapshot_usage_records(
+        spark, tables_dir, chosen, keep=["billing_month"], fields=["CustomerId", "BillingCurrency", "BillingPreTaxTotal"]
+    )
+    metered = (
+        records.groupBy(
+            F.date_format("billing_month", "yyyy-MM").alias("month"),
+            F.col("BillingCurrency").alias("currency"),
+            F.col("CustomerId").alias("customer_name"),
+        )
+        .agg(F.sum(F.col("BillingPreTaxTotal").try_cast("decimal(28,10)")).alias("total"))
+        .withColumn("_side", F.lit("b"))
+    )
+    compared = rc.diff_sides(invoiced.unionByName(metered), keys=("month", "currency"))
+    return compared.select(
+        F.to_date(F.concat(F.col("month"), F.lit("-01"))).alias("billing_month"),
+        "currency",
+        F.col("customer_name").alias("customer_id"),
+        F.col("total_a").alias("invoiced"),
+        F.col("total_b").alias("usage"),
+        "diff",
+    )
+
+
 # DuckDB statements of what the jobs above return with default parameters.
 _MONTH_TOTALS_CTE = f"""{ITEMS_CTE}, {LINES_CTE},
 totals AS (
@@ -169,3 +219,25 @@ SELECT coalesce(a.month_a, b.month_a) AS month_a, coalesce(a.month_b, b.month_b)
        CAST(round(a.total, 2) AS DOUBLE) AS total_a, CAST(round(b.total, 2) AS DOUBLE) AS total_b,
        CAST(round(a.total - b.total, 2) AS DOUBLE) AS diff
 FROM a FULL OUTER JOIN b ON a.month_a = b.month_a AND a.customer_name = b.customer_name"""
+
+USAGE_VS_INVOICED_SQL = f"""WITH {LINES_CTE}, {EXPORT_CTE},
+invoiced AS (
+    SELECT strftime({CHARGE_START_EXPR}, '%Y-%m') AS month, l.currency AS currency, l.customerId AS customer_id,
+           sum(CAST(CAST(l.totalForCustomer AS VARCHAR) AS DECIMAL(28, 10))) AS total
+    FROM line_rows WHERE {CHARGE_START_EXPR} IS NOT NULL
+    GROUP BY ALL
+),
+metered AS (
+    SELECT strftime(billing_month, '%Y-%m') AS month, json_extract_string(line, '$.BillingCurrency') AS currency,
+           json_extract_string(line, '$.CustomerId') AS customer_id,
+           sum(CAST(CAST(TRY_CAST(json_extract_string(line, '$.BillingPreTaxTotal') AS DOUBLE) AS VARCHAR)
+               AS DECIMAL(28, 10))) AS total
+    FROM records GROUP BY ALL
+)
+SELECT CAST(strptime(coalesce(i.month, m.month) || '-01', '%Y-%m-%d') AS DATE) AS billing_month,
+       coalesce(i.currency, m.currency) AS currency, coalesce(i.customer_id, m.customer_id) AS customer_id,
+       CAST(round(i.total, 2) AS DOUBLE) AS invoiced, CAST(round(m.total, 2) AS DOUBLE) AS usage,
+       CAST(round(i.total - m.total, 2) AS DOUBLE) AS diff
+FROM invoiced i FULL OUTER JOIN metered m
+  ON i.month IS NOT DISTINCT FROM m.month AND i.currency IS NOT DISTINCT FROM m.currency
+ AND i.customer_id = m.customer_id"""

@@ -78,6 +78,7 @@ PAIRS = {
         usage_snapshots.stream_usage_snapshot_load,
         usage_snapshots.STREAMED_USAGE_TABLE_SQL,
     ),
+    "usage_vs_invoiced": (reconciliation.usage_vs_invoiced, reconciliation.USAGE_VS_INVOICED_SQL),
     "scan_invoices": (invoices.scan_invoices, invoices.ALL_ITEMS_SQL),
     "invoice_preview": (invoices.invoice_preview, invoices.FIRST_ITEMS_SQL),
     "filter_invoices_previous_month": (
