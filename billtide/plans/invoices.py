@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billtide.operators import invoices as inv
 from billtide.plans.common import ITEMS_CTE, LINES_CTE, items_of, periods_of

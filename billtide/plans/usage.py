@@ -21,19 +21,21 @@ from billtide.sources import exports as ex
 from billtide.sources.tables import read_billing_table
 
 
-def _manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def manifests_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed export manifests of ``tables_dir``."""
     apply_sql_defaults(spark)
     return read_billing_table(spark, tables_dir, "export_manifests")
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed export lines of ``tables_dir``."""
     apply_sql_defaults(spark)
     return read_billing_table(spark, tables_dir, "export_lines")
 
 
 def scan_export_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per listed file of each manifest with its full path; no access token."""
-    files = ex.manifest_files(_manifests(spark, tables_dir), keep_empty=True)
+    files = ex.manifest_files(manifests_of(spark, tables_dir), keep_empty=True)
     root = F.regexp_replace(F.col("root_directory"), "/+$", "")
     return files.select(
         "manifest_id",
@@ -49,7 +51,7 @@ def scan_export_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_storage_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each manifest's root URL as a secure account address and a container path."""
     root = F.col("rootDirectory")
-    return _manifests(spark, tables_dir).select(
+    return manifests_of(spark, tables_dir).select(
         F.col("id").alias("manifest_id"),
         account_url(root).alias("account_url"),
         container_path(root).alias("container_path"),
@@ -69,8 +71,8 @@ def lines_per_file(export_lines: DataFrame) -> DataFrame:
 
 def export_blob_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed export file with its snapshot, month, currency, fragment and landed lines."""
-    files = ex.manifest_files(_manifests(spark, tables_dir))
-    counts = lines_per_file(_lines(spark, tables_dir))
+    files = ex.manifest_files(manifests_of(spark, tables_dir))
+    counts = lines_per_file(export_lines_of(spark, tables_dir))
     joined = files.join(counts, "file_key", "left")
     return joined.select(
         "manifest_id",
@@ -87,7 +89,7 @@ def export_blob_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_export_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest snapshot per billing month and currency, with its manifests, files and lines."""
-    manifests = _manifests(spark, tables_dir)
+    manifests = manifests_of(spark, tables_dir)
     folders = ex.manifests_with_folders(manifests).filter(F.col("snapshot").isNotNull())
     per_pair = folders.groupBy("billing_month_text", "currency").agg(
         F.max("snapshot").alias("snapshot"), F.countDistinct("snapshot").alias("snapshots")
@@ -95,7 +97,7 @@ def latest_export_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest_manifests = folders.join(per_pair.select(*ex.SNAPSHOT_KEY), ex.SNAPSHOT_KEY, "left_semi")
     manifest_counts = latest_manifests.groupBy(*ex.SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("manifests"))
     files = ex.manifest_files(manifests).join(per_pair.select(*ex.SNAPSHOT_KEY), ex.SNAPSHOT_KEY, "left_semi")
-    counts = lines_per_file(_lines(spark, tables_dir))
+    counts = lines_per_file(export_lines_of(spark, tables_dir))
     file_counts = (
         files.join(counts, "file_key", "left")
         .groupBy(*ex.SNAPSHOT_KEY)
@@ -124,7 +126,7 @@ def filter_export_scope(
     path = F.col("blob_path")
     month_segment = f"/BillingMonth={billing_month}/"
     currency_segment = f"/Currency={currency}/"
-    scoped = _lines(spark, tables_dir).filter(path.contains(month_segment) & path.contains(currency_segment))
+    scoped = export_lines_of(spark, tables_dir).filter(path.contains(month_segment) & path.contains(currency_segment))
     return scoped.select("blob_path", "line_no", blob_snapshot(path).alias("snapshot"))
 
 
@@ -136,9 +138,9 @@ def snapshot_usage_records(
     fields: list[str] | None = None,
 ) -> DataFrame:
     """Typed usage records of the chosen snapshots (one per month and currency)."""
-    manifests = _manifests(spark, tables_dir)
+    manifests = manifests_of(spark, tables_dir)
     files = ex.snapshot_files(manifests, chosen)
-    lines = ex.snapshot_lines(_lines(spark, tables_dir), files)
+    lines = ex.snapshot_lines(export_lines_of(spark, tables_dir), files)
     return ex.usage_records(lines, keep, fields)
 
 
@@ -150,13 +152,13 @@ def scan_usage_export(
     snapshot: str | None = None,
 ) -> DataFrame:
     """Typed records of one snapshot (default: the latest of month and currency)."""
-    chosen = ex.chosen_snapshots(_manifests(spark, tables_dir), billing_month, [currency], snapshot)
+    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir), billing_month, [currency], snapshot)
     return snapshot_usage_records(spark, tables_dir, chosen, keep=["blob_path", "line_no"])
 
 
 def latest_usage_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the latest snapshot of every month and currency, stamped with the month."""
-    chosen = ex.chosen_snapshots(_manifests(spark, tables_dir))
+    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir))
     return snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"]).select(*USAGE_TABLE_COLUMNS)
 
 
@@ -224,7 +226,7 @@ def reload_billing_month(
     if table is None:
         table = _table(spark, "reload_billing_month", output_dir)
         table.replace(latest_usage_records(spark, tables_dir))
-    chosen = ex.chosen_snapshots(_manifests(spark, tables_dir), month, list(currencies))
+    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir), month, list(currencies))
     batch = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"]).select(*USAGE_TABLE_COLUMNS)
     table.replace(batch)
     return table.read().filter(F.col("billing_month") == F.lit(f"{month[:4]}-{month[4:6]}-01").cast("date"))
@@ -247,7 +249,7 @@ def usage_month_load(
     month_text = when.strftime("%Y%m")
     table = table or _table(spark, "usage_month_load", output_dir)
     chosen = ex.chosen_snapshots(
-        _manifests(spark, tables_dir), month_text, list(currencies), not_after=when.strftime("%Y%m%d%H%M")
+        manifests_of(spark, tables_dir), month_text, list(currencies), not_after=when.strftime("%Y%m%d%H%M")
     )
     batch = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"]).select(*USAGE_TABLE_COLUMNS)
     table.replace(batch)
@@ -256,7 +258,7 @@ def usage_month_load(
 
 def usage_customer_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity and pre-tax billing per month, currency and customer (latest snapshots)."""
-    chosen = ex.chosen_snapshots(_manifests(spark, tables_dir))
+    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir))
     fields = ["CustomerId", "Quantity", "BillingPreTaxTotal", "BillingCurrency"]
     records = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"], fields=fields)
     return records.groupBy(
@@ -272,7 +274,7 @@ def usage_period_diff(
     spark: SparkSession, tables_dir: str, month_a: str = "202407", month_b: str = "202408"
 ) -> DataFrame:
     """Each customer's pre-tax usage billing compared between two months."""
-    chosen = ex.chosen_snapshots(_manifests(spark, tables_dir)).filter(
+    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir)).filter(
         F.col("billing_month_text").isin(month_a, month_b)
     )
     records = snapshot_usage_records(
@@ -286,7 +288,7 @@ def usage_period_diff(
 
 def usage_unknown_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON keys of export lines that are not one of the 52 usage fields."""
-    lines = _lines(spark, tables_dir).select(F.array_distinct(json_keys(F.col("line"))).alias("keys"))
+    lines = export_lines_of(spark, tables_dir).select(F.array_distinct(json_keys(F.col("line"))).alias("keys"))
     keys = lines.filter(F.col("keys").isNotNull()).select(F.explode("keys").alias("field"))
     unknown = keys.filter(~F.col("field").isin(USAGE_FIELD_NAMES))
     return unknown.groupBy("field").agg(F.count(F.lit(1)).alias("lines"))
@@ -295,7 +297,7 @@ def usage_unknown_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_export_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines that are neither blank nor one JSON object (quarantine)."""
     path = F.col("blob_path")
-    lines = _lines(spark, tables_dir)
+    lines = export_lines_of(spark, tables_dir)
     bad = lines.filter(~is_blank(F.col("line")) & json_keys(F.col("line")).isNull())
     return bad.select(
         "blob_path",
@@ -309,11 +311,11 @@ def usage_export_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot (all snapshots): records, bad lines, exact billed total."""
-    manifests = _manifests(spark, tables_dir)
+    manifests = manifests_of(spark, tables_dir)
     folders = ex.manifests_with_folders(manifests).filter(F.col("snapshot").isNotNull())
     snapshots = folders.select(*ex.SNAPSHOT_KEY, "billing_month").distinct()
     files = ex.manifest_files(manifests).dropDuplicates(ex.SNAPSHOT_KEY + ["file_key"])
-    lines = ex.snapshot_lines(_lines(spark, tables_dir), files)
+    lines = ex.snapshot_lines(export_lines_of(spark, tables_dir), files)
     line = F.col("line")
     parsed = lines.withColumn("_raw", ex.parse_json_fields(line, ["BillingPreTaxTotal"]))
     is_record = ~is_blank(line) & F.col("_raw").isNotNull() & F.col("_raw")[ex.CORRUPT_FIELD].isNull()

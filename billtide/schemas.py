@@ -1,7 +1,7 @@
 """Schemas of the billing records.
 
-Field names and order are part of the data contract with the billing APIs and
-the usage export, so they are written out here once and used everywhere.
+Field names and order are fixed by the billing APIs and the usage export, and
+are written out here once and used everywhere.
 """
 
 from __future__ import annotations
