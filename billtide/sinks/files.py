@@ -68,9 +68,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet; partitioned writes replace only their partitions."""
-    _writer(df, mode, partition_by, False).parquet(path)
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    rebalance: bool = True,
+) -> str:
+    """Write ``df`` as Parquet; partitioned writes replace only their partitions.
+
+    Pass ``rebalance=False`` when ``df`` is already distributed and sorted
+    the way the files should be laid out.
+    """
+    _writer(df, mode, partition_by, False, rebalance).parquet(path)
     return path
 
 

@@ -93,8 +93,8 @@ class SnapshotLoader:
             (~is_blank(F.col("line")) & json_keys(F.col("line")).isNull()).alias("bad"),
         ).persist()
         try:
-            staged = keyed.drop("bad").repartition("snapshot").sortWithinPartitions("snapshot", "file_key", "line_no")
-            write_parquet(staged, self.lines_dir, partition_by=["batch_id"])
+            staged = keyed.drop("bad").hint("rebalance", "snapshot").sortWithinPartitions("snapshot", "file_key", "line_no")
+            write_parquet(staged, self.lines_dir, partition_by=["batch_id"], rebalance=False)
             summary = keyed.groupBy("batch_id", "file_key").agg(
                 F.count(F.lit(1)).alias("lines"),
                 F.count_if("bad").alias("bad_lines"),
