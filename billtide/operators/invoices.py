@@ -111,11 +111,12 @@ def latest_item_month(items: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
 def filter_latest_if_previous_month(items: DataFrame, as_of: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Last month's ``prefix`` items, only when the newest such item is from last month.
 
-    Expressed as a semi-join of last month's items with the one-row latest
-    month on month equality, so no value is collected to the driver.
+    Expressed as an equi semi-join of last month's items (on their own period
+    month) with the one-row latest month, so no value is collected to the
+    driver and no nested-loop join is planned.
     """
     last_month = filter_invoices_previous_month(items, as_of, prefix).withColumn(
-        "_month", F.lit(previous_month(as_of))
+        "_month", period_month(F.col("billingPeriodStartDate"))
     )
     latest = latest_item_month(items, prefix)
     kept = last_month.join(latest, last_month["_month"] == latest["latest_month"], "left_semi")

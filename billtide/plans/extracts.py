@@ -83,8 +83,8 @@ def latest_period_invoice_extract(spark: SparkSession, tables_dir: str, as_of: s
     latest = inv.latest_billing_period(periods).select(
         F.date_format("latest_period_start", "yyyy-MM").alias("latest_month")
     )
-    targets = inv.target_invoices(periods, [last_month]).withColumn("_month", F.lit(last_month))
-    targets = targets.join(latest, targets["_month"] == latest["latest_month"], "left_semi")
+    targets = inv.target_invoices(periods, [last_month])
+    targets = targets.join(latest, targets["period_month"] == latest["latest_month"], "left_semi")
     return period_invoice_lines(spark, tables_dir, last_month, targets)
 
 
