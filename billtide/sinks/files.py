@@ -8,14 +8,16 @@ huge invoice or month) across several tasks instead of one.
 
 The CSV dialect keeps text intact: quotes are escaped by doubling, leading and
 trailing spaces are kept, and values with commas, quotes or newlines are
-quoted. Empty text and null are both written as an empty field.
+quoted. Empty text and null are both written as an empty field. Doubles are
+written as plain decimal text (``41606828.14``, not ``4.160682814E7``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -44,6 +46,26 @@ def _writer(df: DataFrame, mode: str, partition_by: Sequence[str], single_file:
     return writer
 
 
+def plain_number(value: Column) -> Column:
+    """A double as plain decimal text: its shortest digits, no exponent.
+
+    Values beyond 20 integer digits, NaN and infinities keep Spark's own text.
+    """
+    text = value.try_cast(T.DecimalType(38, 18)).cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.when(value.isNull(), F.lit(None)).otherwise(F.coalesce(trimmed, value.cast("string")))
+
+
+def _plain_doubles(df: DataFrame) -> DataFrame:
+    kinds = (T.DoubleType, T.FloatType)
+    return df.select(
+        *[
+            plain_number(F.col(f.name)).alias(f.name) if isinstance(f.dataType, kinds) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -56,7 +78,7 @@ def write_csv(
     ``single_file`` is for small reports only (it funnels rows through one
     task).
     """
-    _writer(df, mode, partition_by, single_file).options(**CSV_OPTIONS).csv(path)
+    _writer(_plain_doubles(df), mode, partition_by, single_file).options(**CSV_OPTIONS).csv(path)
     return path
 
 

@@ -277,3 +277,15 @@ def test_parquet_by_invoice_respects_cutoff(spark, scratch, cutoff, expected):
     rows = extracts.write_parquet_by_invoice(spark, scratch, cutoff=cutoff, output_dir=out)
     assert rows.count() == expected
     assert spark.read.parquet(f"{out}/by_invoice").count() == expected
+
+
+def test_csv_writes_plain_numbers_and_reads_them_back(spark, scratch):
+    from billtide.sinks.files import write_csv
+
+    values = [41606828.14, 0.1, -2.5, 1e-7, None, 123456789012345678901234.0]
+    df = spark.createDataFrame(list(enumerate(values)), "id int, amount double")
+    write_csv(df, f"{scratch}/numbers", single_file=True)
+    texts = [r.value for r in spark.read.text(f"{scratch}/numbers").collect()]
+    assert texts[:5] == ["id,amount", "0,41606828.14", "1,0.1", "2,-2.5", "3,0.0000001"]
+    back = sorted(read_csv(spark, f"{scratch}/numbers", schema=df.schema).collect())
+    assert [r.amount for r in back] == values
