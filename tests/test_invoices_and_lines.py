@@ -289,3 +289,29 @@ def test_csv_writes_plain_numbers_and_reads_them_back(spark, scratch):
     assert texts[:5] == ["id,amount", "0,41606828.14", "1,0.1", "2,-2.5", "3,0.0000001"]
     back = sorted(read_csv(spark, f"{scratch}/numbers", schema=df.schema).collect())
     assert [r.amount for r in back] == values
+
+
+def test_load_counts_cover_unlisted_and_lineless_invoices(spark, scratch):
+    write_invoice_pages(
+        spark,
+        scratch,
+        [[invoice_item("G1", "2024-07-01"), invoice_item("G1", "2024-07-01"), invoice_item("G2", "2024-07-01"), invoice_item("g3", "2024-07-01")], []],
+    )
+    write_line_pages(
+        spark,
+        scratch,
+        [
+            {"invoice_id": "G1", "items": [line("A", 1.0), line("B", 2.0)]},
+            {"invoice_id": "g3", "items": [line("C", 3.0)]},
+            {"invoice_id": "G9", "items": [line("D", 4.0)]},
+        ],
+    )
+    row = invoices.invoice_load_counts(spark, scratch).collect()[0]
+    assert row.asDict() == {
+        "items": 4,
+        "distinct_ids": 3,
+        "g_invoices": 2,
+        "g_lines": 2,
+        "g_without_lines": 1,
+        "unlisted_line_invoices": 1,
+    }

@@ -194,3 +194,19 @@ def test_stream_applies_complete_clean_snapshots_once(spark, scratch):
     assert [(r.blob_path.rsplit("/", 1)[1], r.line_no) for r in quarantined] == [("c.json.gz", 2)]
     applied = spark.read.parquet(f"{out}/applied").collect()
     assert [r.snapshot for r in applied] == ["202409200641"]
+
+
+def test_files_match_across_url_spellings_of_one_folder(spark, scratch):
+    https_root = export_folder("202410030557", "202409", "INR")
+    http_root = export_folder("202410030557", "202409", "INR", host="http://acct.example:8443") + "/"
+    manifests = [
+        {"id": "m1", "rootDirectory": http_root, "blobs": ["a.json.gz"]},
+        {"id": "m2", "rootDirectory": https_root, "blobs": ["b.json.gz", "never.json.gz"]},
+    ]
+    lines = snapshot(https_root, ["a.json.gz", "b.json.gz"], {"a.json.gz": [record("c1", 1.0), ""], "b.json.gz": [record("c2", 2.0)]})
+    write_exports(spark, scratch, manifests, lines)
+    inventory = {(r.manifest_id, r.blob_name): r.lines for r in usage.export_blob_inventory(spark, scratch).collect()}
+    assert inventory == {("m1", "a.json.gz"): 2, ("m2", "b.json.gz"): 1, ("m2", "never.json.gz"): 0}
+    latest = usage.latest_export_snapshots(spark, scratch).collect()
+    assert [(r.snapshot, r.snapshots, r.manifests, r.files, r.lines) for r in latest] == [("202410030557", 1, 2, 3, 3)]
+    assert usage.scan_usage_export(spark, scratch, billing_month="202409").count() == 2
