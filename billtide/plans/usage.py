@@ -287,11 +287,16 @@ def usage_period_diff(
 
 
 def usage_unknown_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JSON keys of export lines that are not one of the 52 usage fields."""
-    lines = export_lines_of(spark, tables_dir).select(F.array_distinct(json_keys(F.col("line"))).alias("keys"))
-    keys = lines.filter(F.col("keys").isNotNull()).select(F.explode("keys").alias("field"))
-    unknown = keys.filter(~F.col("field").isin(USAGE_FIELD_NAMES))
-    return unknown.groupBy("field").agg(F.count(F.lit(1)).alias("lines"))
+    """JSON keys of export lines that are not one of the 52 usage fields.
+
+    Known keys are dropped from each line's key array before exploding, so
+    only unknown keys become rows.
+    """
+    known = F.array(*[F.lit(name) for name in USAGE_FIELD_NAMES])
+    keys = F.array_distinct(json_keys(F.col("line")))
+    unknown = F.filter(keys, lambda key: ~F.array_contains(known, key))
+    lines = export_lines_of(spark, tables_dir).select(unknown.alias("keys")).filter(F.size("keys") > 0)
+    return lines.select(F.explode("keys").alias("field")).groupBy("field").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def usage_export_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
