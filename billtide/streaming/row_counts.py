@@ -49,6 +49,19 @@ def read_parquet_stream(spark: SparkSession, schema: T.StructType, source: str,
     return reader.parquet(source)
 
 
+def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the physical lines of gzipped export files landing under ``folder``.
+
+    Rows carry ``blob_path`` (the file's path, which holds the snapshot, month
+    and currency segments) and ``line``; blank lines are kept.
+    """
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(folder)
+    return lines.select(F.col("_metadata.file_path").alias("blob_path"), F.col("value").alias("line"))
+
+
 def batch_row_counts(lines: DataFrame) -> DataFrame:
     """Rows per (snapshot, billing_month, currency) of a batch of export lines."""
     path = F.col("blob_path")
@@ -80,15 +93,20 @@ def run_row_count_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
 ) -> None:
     """Run the counting stream over ``source`` until caught up (or hourly).
 
-    ``available_now`` processes everything that has landed and stops, which
-    suits scheduled runs and tests; otherwise the query triggers hourly and
-    keeps running.
+    ``source_format`` is ``"parquet"`` for landed export-line rows or
+    ``"text"`` for the raw gzipped export files. ``available_now`` processes
+    everything that has landed and stops, which suits scheduled runs and
+    tests; otherwise the query triggers hourly and keeps running.
     """
     apply_sql_defaults(spark)
-    stream = read_parquet_stream(spark, EXPORT_LINE_SCHEMA, source, max_files_per_trigger)
+    if source_format == "text":
+        stream = read_text_stream(spark, source, max_files_per_trigger)
+    else:
+        stream = read_parquet_stream(spark, EXPORT_LINE_SCHEMA, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(_log_batch(log_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
     query = writer.start()
@@ -111,17 +129,25 @@ def stream_export_row_counts(
     source: str | None = None,
     output_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Count export lines as their files land; returns the counts logged so far.
 
     ``source`` is the landing folder (default: the landed ``export_lines``
-    table of ``tables_dir``). The log and the stream checkpoint live under
-    ``output_dir``; rerunning with the same folder resumes where it stopped.
+    table of ``tables_dir``); ``source_format="text"`` reads raw gzipped
+    export files instead of export-line rows. The log and the stream
+    checkpoint live under ``output_dir``; rerunning with the same folder
+    resumes where it stopped.
     """
     out = output_dir_for(spark, "stream_export_row_counts", output_dir)
     src = source or f"{tables_dir.rstrip('/')}/export_lines.parquet"
     run_row_count_stream(
-        spark, src, f"{out}/row_count_log", f"{out}/checkpoint", max_files_per_trigger=max_files_per_trigger
+        spark,
+        src,
+        f"{out}/row_count_log",
+        f"{out}/checkpoint",
+        max_files_per_trigger=max_files_per_trigger,
+        source_format=source_format,
     )
     return row_count_totals(spark, f"{out}/row_count_log")
 

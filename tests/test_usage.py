@@ -210,3 +210,21 @@ def test_files_match_across_url_spellings_of_one_folder(spark, scratch):
     latest = usage.latest_export_snapshots(spark, scratch).collect()
     assert [(r.snapshot, r.snapshots, r.manifests, r.files, r.lines) for r in latest] == [("202410030557", 1, 2, 3, 3)]
     assert usage.scan_usage_export(spark, scratch, billing_month="202409").count() == 2
+
+
+def test_stream_counts_raw_gzip_files_across_restarts(spark, scratch):
+    import gzip
+
+    def land(snapshot_time: str, name: str, lines: list[str]) -> None:
+        folder = f"{scratch}/landing/unbilled-usage/v1/{snapshot_time}/PartnerTenantId=t/BillingMonth=202409/Currency=INR"
+        os.makedirs(folder, exist_ok=True)
+        with gzip.open(f"{folder}/{name}", "wt", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+
+    out = f"{scratch}/raw-stream"
+    land("202409100612", "part-00000.json.gz", [record("c1", 1.0), "", "{cut"])
+    first = stream_export_row_counts(spark, scratch, source=f"{scratch}/landing", output_dir=out, source_format="text")
+    assert [(r.snapshot, r.billing_month, r.row_count) for r in first.collect()] == [("202409100612", dt.date(2024, 9, 1), 3)]
+    land("202409200641", "part-00000.json.gz", [record("c1", 1.0), record("c2", 2.0)])
+    final = stream_export_row_counts(spark, scratch, source=f"{scratch}/landing", output_dir=out, source_format="text")
+    assert {r.snapshot: r.row_count for r in final.collect()} == {"202409100612": 3, "202409200641": 2}
