@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billtide.functions.jsontext import json_keys
@@ -335,8 +335,6 @@ def snapshot_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_snapshot_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each month's export grows from snapshot to snapshot."""
-    from pyspark.sql import Window
-
     stats = snapshot_line_stats(spark, tables_dir)
     order = Window.partitionBy("billing_month_text", "currency").orderBy("snapshot")
     records = F.coalesce(F.col("records"), F.lit(0)).cast("bigint")
