@@ -1,4 +1,8 @@
-"""Edge cases of invoice selection, line handling and reconciliation."""
+"""Edge cases of invoice selection, line handling and reconciliation.
+
+All invoices, customers and amounts are made up for the tests, including the
+deliberately malformed dates and CSV-hostile text.
+"""
 
 from __future__ import annotations
 

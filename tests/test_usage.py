@@ -1,4 +1,8 @@
-"""Usage exports: parsing, snapshots, the usage table and the streams."""
+"""Usage exports: parsing, snapshots, the usage table and the streams.
+
+All manifests, records and ids are made up for the tests, including the
+deliberately truncated or broken JSON lines.
+"""
 
 from __future__ import annotations
 
