@@ -103,7 +103,9 @@ def compared(members: DataFrame, group: str, payload: str, per_pack: int, compar
     ``members``: the group, doc_id, payload and ``members`` (the group's size).
     ``compare(ids, payloads, split)`` gets the members of two packs, the second
     from position ``split`` on (0 when a pack is compared with itself), and
-    returns pairs of ids that connect what belongs together.
+    labels them so that those that belong together share a label. Each is then
+    linked to the smallest id under its label, which keeps the links few: buckets
+    that hold the same documents return the same ones.
     """
     packs = F.greatest(F.lit(1), F.ceil(F.col("members") / per_pack))
     packed = (
@@ -111,6 +113,7 @@ def compared(members: DataFrame, group: str, payload: str, per_pack: int, compar
         .groupBy(group, "pack")
         .agg(F.first(packs).alias("packs"), F.collect_list(F.struct("doc_id", payload)).alias("rows"))
     )
+    packed = stage(packed, "packs")
     # Each pack meets itself and every later pack; most groups have one pack and meet nobody else.
     own = packed.select("rows", F.expr("cast(null as array<struct<doc_id: long, payload: binary>>)").alias("others"))
     crowded = packed.where("packs > 1")
@@ -120,30 +123,41 @@ def compared(members: DataFrame, group: str, payload: str, per_pack: int, compar
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found = set()
             for rows, others in zip(batch.column(0), batch.column(1), strict=True):
                 first, second = rows.as_py(), others.as_py() or []
                 both = [tuple(row.values()) for row in first + second]
                 if len(both) > 1:
-                    found += compare(np.array([row[0] for row in both], np.int64), [row[1] for row in both], len(first) if second else 0)
+                    ids = np.array([row[0] for row in both], np.int64)
+                    found.update(stars(ids, compare(ids, [row[1] for row in both], len(first) if second else 0)))
             a, b = zip(*found, strict=True) if found else ((), ())
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return own.unionByName(met).mapInArrow(link, "a long, b long").distinct()
 
 
-def merge(count: int, split: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Connect positions for which ``alike(i, others)`` holds, asking only about pairs not yet connected."""
-    labels, links = np.arange(count), []
+def merge(count: int, split: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Label positions so that those connected by ``alike(i, others)`` share a label.
+
+    Asks only about pairs that are not connected yet.
+    """
+    labels = np.arange(count)
     for i in range(split or count - 1):
         start = max(split, i + 1)
         others = start + np.flatnonzero(labels[start:] != labels[i])
         if len(others):
-            hits = others[alike(i, others)]
-            for label, j in zip(*np.unique(labels[hits], return_index=True), strict=True):
-                links.append((i, int(hits[j])))
+            for label in np.unique(labels[others[alike(i, others)]]):
                 labels[labels == label] = labels[i]
-    return links
+    return labels
+
+
+def stars(ids: np.ndarray, labels: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of each id with the smallest id that has its label."""
+    order = np.lexsort((ids, labels))
+    ids, labels = ids[order], labels[order]
+    starts = np.flatnonzero(np.r_[True, labels[1:] != labels[:-1]])
+    least = np.repeat(ids[starts], np.diff(np.r_[starts, len(ids)]))
+    return [(a, b) for a, b in zip(ids.tolist(), least.tolist(), strict=True) if a != b]
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,16 +173,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
         raise ValueError("threshold must be at least 0.8")
     percent = round(threshold * 100)
 
-    def sketches_alike(ids: np.ndarray, payloads: list[bytes], split: int) -> list[tuple[int, int]]:
+    def sketches_alike(ids: np.ndarray, payloads: list[bytes], split: int) -> np.ndarray:
         sketches = np.frombuffer(b"".join(payloads), np.uint64).reshape(len(ids), -1)
 
         def alike(i: int, others: np.ndarray) -> np.ndarray:
             differing = np.bitwise_count(sketches[others] ^ sketches[i]).sum(1, dtype=np.int64)
             return estimated_similarity(differing) >= threshold - MARGIN
 
-        return [(int(ids[a]), int(ids[b])) for a, b in merge(len(ids), split, alike)]
+        return merge(len(ids), split, alike)
 
-    def sets_alike(ids: np.ndarray, payloads: list[bytes], split: int) -> list[tuple[int, int]]:
+    def sets_alike(ids: np.ndarray, payloads: list[bytes], split: int) -> np.ndarray:
         sets = [np.frombuffer(payload, np.uint64) for payload in payloads]
         sizes = np.array([len(some) for some in sets], np.int64)
         _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -183,7 +197,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
             both = np.bitwise_count(words[others] & words[i]).sum(1, dtype=np.int64)
             return 100 * both >= percent * (sizes[others] + sizes[i] - both)
 
-        return [(int(ids[a]), int(ids[b])) for a, b in merge(len(ids), split, alike)]
+        return merge(len(ids), split, alike)
 
     signed = stage(signatures(docs, shingle_words, id_col, text_col), "signatures")
     classes = signed.where("print is not null").groupBy(F.col("print").alias("__print")).agg(F.min("doc_id").alias("first"))
@@ -202,7 +216,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     cluster_sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
     wanted = clusters.join(cluster_sizes, "component").select(F.col("component").alias("cluster"), "node", "members")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    candidates = texts.join(wanted, F.col("doc_id") == F.col("node")).select("cluster", "doc_id", "members", "text")
+    # A merge join at every size: the clusters grow with the documents, so they are never broadcast.
+    candidates = texts.join(wanted.hint("merge"), F.col("doc_id") == F.col("node")).select("cluster", "doc_id", "members", "text")
     candidates = candidates.mapInArrow(shingled, "cluster long, doc_id long, members long, payload binary")
     linked = components(compared(candidates, "cluster", "payload", SETS_PER_PACK, sets_alike))
 
