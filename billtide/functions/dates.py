@@ -18,9 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted charge-start text: date, 'T', time, optional fraction, optional Z.
-CHARGE_START_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z?$"
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_SECONDS_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+CHARGE_START_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z?\z"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+_SECONDS_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 
 def period_month(text: Column) -> Column:

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 
 def json_keys(line: Column) -> Column:
-    """Top-level keys of a JSON object text; null unless it is one JSON object."""
-    return F.json_object_keys(line)
+    """Top-level keys of a JSON object text; null unless it is exactly one JSON object."""
+    return F.when(is_json_object(line), F.json_object_keys(line))
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the text parses as a single JSON object."""
-    return F.coalesce(json_keys(line).isNotNull(), F.lit(False))
+    """True when the text is one JSON object with nothing after it.
+
+    The parser stops at the end of the first value, so the text is also read
+    as a member of an enclosing object: anything that follows then breaks it.
+    """
+    enclosed = F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit(',"end_of_line":0}')))
+    whole = enclosed == F.array(F.lit("v"), F.lit("end_of_line"))
+    return F.coalesce(F.json_object_keys(line).isNotNull() & whole, F.lit(False))
 
 
 def nested_to_json(value: Column) -> Column:

@@ -12,14 +12,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Ten fractional digits keep every stored amount exact; 18 integer digits per
-# value and 28 in a sum leave room far beyond any billing total.
-EXACT = T.DecimalType(28, 10)
+# Eighteen fractional digits hold every stored amount from a cent up exactly;
+# twenty integer digits leave room far beyond any billing total.
+EXACT = T.DecimalType(38, 18)
 
 
 def exact(amount: Column) -> Column:
-    """The decimal value of a stored double amount (null for NaN or infinity)."""
-    return amount.try_cast(EXACT)
+    """The decimal value of a stored double amount.
+
+    NaN and infinity denote no amount and give null. An amount too large for
+    the decimal stops the job, as does a sum: dropping it would falsify totals.
+    """
+    value = amount.cast("double")
+    numeric = ~F.isnan(value) & (F.abs(value) < float("inf"))
+    too_large = F.raise_error(F.concat(F.lit("amount too large to sum exactly: "), value.cast("string")))
+    return F.when(numeric & (F.abs(value) >= 1e20), too_large).when(numeric, value.try_cast(EXACT))
 
 
 def exact_sum(amount: Column) -> Column:

@@ -24,8 +24,15 @@ _MONTH_SEGMENT = r"/BillingMonth=(\d{6})(?:/|$)"
 _CURRENCY_SEGMENT = r"/Currency=([^/]*)(?:/|$)"
 
 
+# Scheme, authority and path of a URL. Paths are taken as written: file names may
+# hold spaces, pipes and other characters that strict URL parsers refuse.
+_URL = r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)"
+_PARTS = {"PROTOCOL": 1, "AUTHORITY": 2, "PATH": 3}
+
+
 def _part(url: Column, part: str) -> Column:
-    return F.try_parse_url(url, F.lit(part))
+    value = F.regexp_extract(url, _URL, _PARTS[part])
+    return value if part == "PATH" else F.nullif(value, F.lit(""))
 
 
 def url_path_key(url: Column) -> Column:

@@ -44,7 +44,7 @@ def charge_month_split(
     out = output_dir_for(spark, "charge_month_split", output_dir)
     targets = inv.target_invoices(periods_of(spark, tables_dir), list(months))
     lines = ln.lines_of_invoices(lines_of(spark, tables_dir, SPLIT_FIELDS), targets)
-    classified = ln.with_charge_start(lines).persist()
+    classified = ln.with_charge_start(lines)
     accepted = ln.default_subscription_dates(classified.filter(F.col("charge_start").isNotNull())).select(
         "invoice_id", *SPLIT_FIELDS, "billing_month"
     )
@@ -67,7 +67,7 @@ def period_invoice_extract(
     """Lines of ``month``'s G invoices stamped with the month, one CSV per invoice."""
     out = output_dir_for(spark, "period_invoice_extract", output_dir)
     targets = inv.target_invoices(periods_of(spark, tables_dir), [month])
-    rows = period_invoice_lines(spark, tables_dir, month, targets).persist()
+    rows = period_invoice_lines(spark, tables_dir, month, targets)
     write_csv(rows, f"{out}/by_invoice", partition_by=["invoice_id"])
     return rows
 
@@ -109,7 +109,6 @@ def monthly_invoice_extract(
     pending = targets.join(inv.done_ids(spark, done), "id", "left_anti")
     if pending.isEmpty():
         return rows.limit(0)
-    rows = rows.persist()
     write_csv(rows, f"{out}/snapshot")
     return rows
 
@@ -129,7 +128,7 @@ def invoice_backfill_by_month(spark: SparkSession, tables_dir: str, output_dir:
     their rows.
     """
     out = output_dir_for(spark, "invoice_backfill_by_month", output_dir)
-    rows = backfill_rows(spark, tables_dir).persist()
+    rows = backfill_rows(spark, tables_dir)
     write_csv(rows, f"{out}/by_invoice_month", partition_by=["invoice_month"])
     return rows
 
@@ -137,7 +136,7 @@ def invoice_backfill_by_month(spark: SparkSession, tables_dir: str, output_dir:
 def invoice_full_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every G invoice's cleaned lines as one combined CSV output, overwritten."""
     out = output_dir_for(spark, "invoice_full_load", output_dir)
-    rows = backfill_rows(spark, tables_dir).persist()
+    rows = backfill_rows(spark, tables_dir)
     write_csv(rows, f"{out}/full_load")
     return rows
 
@@ -156,7 +155,7 @@ def write_parquet_by_invoice(
     )
     targets = periods.withColumnRenamed("billing_period_start", "billing_month")
     lines = ln.lines_of_invoices(lines_of(spark, tables_dir), targets, ["billing_month"])
-    rows = lines.select("invoice_id", "billing_month", *LINE_FIELDS).persist()
+    rows = lines.select("invoice_id", "billing_month", *LINE_FIELDS)
     write_parquet(rows, f"{out}/by_invoice", partition_by=["billing_month", "invoice_id"])
     return rows
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billtide.functions.money import exact_sum
 from billtide.operators import reconcile as rc
 from billtide.operators.lines import with_charge_start
 from billtide.plans.common import ITEMS_CTE, LINES_CTE, lines_of, output_dir_for, periods_of
@@ -36,7 +37,7 @@ def monthly_customer_totals(spark: SparkSession, tables_dir: str, months: list[s
     lines = lines_with_period(spark, tables_dir, months)
     return lines.groupBy("period_month", F.col("customerName").alias("customer_name")).agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.sum(F.col("totalForCustomer").try_cast("decimal(28,10)")).alias("total"),
+        exact_sum(F.col("totalForCustomer")).alias("total"),
     )
 
 
@@ -95,7 +96,8 @@ def month_over_month_customer_diff(spark: SparkSession, tables_dir: str) -> Data
     only thing joined.
     """
     periods = periods_of(spark, tables_dir)
-    bounds = periods.agg(F.min("period_month").alias("first"), F.max("period_month").alias("last"))
+    valid = periods.filter(F.try_to_date(F.col("period_month"), "yyyy-MM").isNotNull())
+    bounds = valid.agg(F.min("period_month").alias("first"), F.max("period_month").alias("last"))
     first = F.try_to_date(F.col("first"), "yyyy-MM")
     last = F.try_to_date(F.col("last"), "yyyy-MM")
     pairs = bounds.select(
@@ -146,7 +148,7 @@ def usage_vs_invoiced(spark: SparkSession, tables_dir: str) -> DataFrame:
             "currency",
             F.col("customerId").alias("customer_name"),
         )
-        .agg(F.sum(F.col("totalForCustomer").try_cast("decimal(28,10)")).alias("total"))
+        .agg(exact_sum(F.col("totalForCustomer")).alias("total"))
         .withColumn("_side", F.lit("a"))
     )
     chosen = ex.chosen_snapshots(read_billing_table(spark, tables_dir, "export_manifests"))
@@ -159,7 +161,7 @@ def usage_vs_invoiced(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("BillingCurrency").alias("currency"),
             F.col("CustomerId").alias("customer_name"),
         )
-        .agg(F.sum(F.col("BillingPreTaxTotal").try_cast("decimal(28,10)")).alias("total"))
+        .agg(exact_sum(F.col("BillingPreTaxTotal")).alias("total"))
         .withColumn("_side", F.lit("b"))
     )
     compared = rc.diff_sides(invoiced.unionByName(metered), keys=("month", "currency"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,9 +101,11 @@ def latest_export_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = ex.manifest_files(manifests).join(per_pair.select(*ex.SNAPSHOT_KEY), ex.SNAPSHOT_KEY, "left_semi")
     counts = lines_per_file(export_lines_of(spark, tables_dir))
     file_counts = (
-        files.join(counts, "file_key", "left")
+        files.groupBy(*ex.SNAPSHOT_KEY, "file_key")
+        .agg(F.count(F.lit(1)).alias("entries"))  # a file that two manifests list holds its lines once
+        .join(counts, "file_key", "left")
         .groupBy(*ex.SNAPSHOT_KEY)
-        .agg(F.count(F.lit(1)).alias("files"), F.sum(F.coalesce("lines", F.lit(0))).alias("lines"))
+        .agg(F.sum("entries").alias("files"), F.sum(F.coalesce("lines", F.lit(0))).alias("lines"))
     )
     out = per_pair.join(manifest_counts, ex.SNAPSHOT_KEY, "left").join(file_counts, ex.SNAPSHOT_KEY, "left")
     return out.select(
@@ -136,11 +140,23 @@ def snapshot_usage_records(
     chosen: DataFrame,
     keep: list[str] | None = None,
     fields: list[str] | None = None,
+    months: Iterable[str] | None = None,
+    currencies: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Typed usage records of the chosen snapshots (one per month and currency)."""
+    """Typed usage records of the chosen snapshots (one per month and currency).
+
+    ``months`` (``yyyyMM``) and ``currencies`` state what ``chosen`` is limited
+    to. They become plain substring filters on the file paths, which reach the
+    Parquet scan, so other months' lines are not read.
+    """
     manifests = manifests_of(spark, tables_dir)
     files = ex.snapshot_files(manifests, chosen)
-    lines = ex.snapshot_lines(export_lines_of(spark, tables_dir), files)
+    export_lines = export_lines_of(spark, tables_dir)
+    for name, values in (("BillingMonth", months), ("Currency", currencies)):
+        if values is not None:
+            segments = [F.col("blob_path").contains(f"/{name}={value}/") for value in values]
+            export_lines = export_lines.filter(reduce(or_, segments, F.lit(False)))
+    lines = ex.snapshot_lines(export_lines, files)
     return ex.usage_records(lines, keep, fields)
 
 
@@ -153,7 +169,7 @@ def scan_usage_export(
 ) -> DataFrame:
     """Typed records of one snapshot (default: the latest of month and currency)."""
     chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir), billing_month, [currency], snapshot)
-    return snapshot_usage_records(spark, tables_dir, chosen, keep=["blob_path", "line_no"])
+    return snapshot_usage_records(spark, tables_dir, chosen, keep=["blob_path", "line_no"], months=[billing_month], currencies=[currency])
 
 
 def latest_usage_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,8 +242,9 @@ def reload_billing_month(
     if table is None:
         table = _table(spark, "reload_billing_month", output_dir)
         table.replace(latest_usage_records(spark, tables_dir))
-    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir), month, list(currencies))
-    batch = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"]).select(*USAGE_TABLE_COLUMNS)
+    currencies = list(currencies)
+    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir), month, currencies)
+    batch = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"], months=[month], currencies=currencies).select(*USAGE_TABLE_COLUMNS)
     table.replace(batch)
     return table.read().filter(F.col("billing_month") == F.lit(f"{month[:4]}-{month[4:6]}-01").cast("date"))
 
@@ -246,12 +263,16 @@ def usage_month_load(
     the job with the table unchanged. Returns the table's rows of the month.
     """
     when = datetime.fromisoformat(as_of.replace("Z", "+00:00"))
+    when = when.astimezone(timezone.utc) if when.tzinfo else when
+    currencies = list(currencies)
     month_text = when.strftime("%Y%m")
     table = table or _table(spark, "usage_month_load", output_dir)
     chosen = ex.chosen_snapshots(
-        manifests_of(spark, tables_dir), month_text, list(currencies), not_after=when.strftime("%Y%m%d%H%M")
+        manifests_of(spark, tables_dir), month_text, currencies, not_after=when.strftime("%Y%m%d%H%M")
     )
-    batch = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"]).select(*USAGE_TABLE_COLUMNS)
+    batch = snapshot_usage_records(
+        spark, tables_dir, chosen, keep=["billing_month"], months=[month_text], currencies=currencies
+    ).select(*USAGE_TABLE_COLUMNS)
     table.replace(batch)
     return table.read().filter(F.col("billing_month") == F.lit(when.strftime("%Y-%m-01")).cast("date"))
 
@@ -278,7 +299,7 @@ def usage_period_diff(
         F.col("billing_month_text").isin(month_a, month_b)
     )
     records = snapshot_usage_records(
-        spark, tables_dir, chosen, keep=["billing_month_text"], fields=["CustomerName", "BillingPreTaxTotal"]
+        spark, tables_dir, chosen, keep=["billing_month_text"], fields=["CustomerName", "BillingPreTaxTotal"], months=[month_a, month_b]
     )
     totals = records.groupBy("billing_month_text", F.col("CustomerName").alias("customer_name")).agg(
         exact_sum(F.col("BillingPreTaxTotal")).alias("total")

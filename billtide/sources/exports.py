@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billtide.functions.dates import parse_iso_timestamp
+from billtide.functions.jsontext import is_json_object
 from billtide.functions.text import is_blank
 from billtide.functions.urls import export_path_parts, url_path_key
 from billtide.schemas import USAGE_FIELDS
@@ -159,10 +160,11 @@ def usage_records(
     extra input columns carried in front of the usage fields. ``fields``
     limits the usage fields parsed and returned (all 52 by default).
 
-    Each line is parsed once. A line that is not one JSON object stops the
-    job with an error naming the snapshot, file and line. The check refers to
-    the snapshot column, so it stays above the join that picked the
-    snapshot's files and never sees other snapshots' lines.
+    A line that is not exactly one JSON object stops the job with an error
+    naming the snapshot, file and line. The check is a filter, so it runs
+    whatever columns are read, counts included. It refers to the snapshot
+    column, so it stays above the join that picked the snapshot's files and
+    never sees other snapshots' lines.
     """
     wanted = [(name, kind) for name, kind in USAGE_FIELDS if fields is None or name in fields]
     message = F.concat(
@@ -173,10 +175,10 @@ def usage_records(
         F.lit(" line "),
         F.col("line_no").cast("string"),
     )
-    parsed = lines.filter(~is_blank(F.col("line"))).withColumn(
+    clean = is_json_object(F.col("line")) | F.col("snapshot").isNull()
+    sound = F.when(clean, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    checked = lines.filter(~is_blank(F.col("line"))).filter(sound).withColumn(
         "_raw", parse_json_fields(F.col("line"), [name for name, _ in wanted])
     )
-    clean = F.col("_raw")[CORRUPT_FIELD].isNull() | F.col("snapshot").isNull()
-    checked = parsed.withColumn("_raw", F.when(clean, F.col("_raw")).otherwise(F.raise_error(message)))
     raw = F.col("_raw")
     return checked.select(*(keep or []), *[_typed(raw, name, kind) for name, kind in wanted])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billtide.functions.urls import url_path_key
 from billtide.operators.sizing import broadcast_if_small
 
 _PAGE_NUMBER = r"(\d+)\D*$"
@@ -100,8 +101,8 @@ def read_export_files(spark: SparkSession, landing_root: str, account_url: str)
     )
     firsts = broadcast_if_small(text.groupBy("_file").agg(F.min("_row").alias("_first")))
     numbered = text.join(firsts, "_file")
-    root_path = F.btrim(F.try_parse_url(F.lit(_as_url(landing_root)), F.lit("PATH")), F.lit("/"))
-    file_path = F.btrim(F.try_parse_url(F.col("_file"), F.lit("PATH")), F.lit("/"))
+    root_path = url_path_key(F.lit(_as_url(landing_root)))
+    file_path = url_path_key(F.col("_file"))
     relative = F.btrim(F.substring(file_path, F.length(root_path) + 1, 1 << 30), F.lit("/"))
     return numbered.select(
         F.concat(F.lit(account_url.rstrip("/")), F.lit("/"), relative).alias("blob_path"),

@@ -103,7 +103,7 @@ def page_line_counts(line_pages: DataFrame) -> DataFrame:
         "page_no",
         "fetched_at",
         "continuation_token",
-        F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.size("items")).alias("line_count"),
+        F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.size("items.currency")).alias("line_count"),
     )
     latest_first = Window.partitionBy("invoice_id", "page_no").orderBy(F.col("fetched_at").desc())
     return (
