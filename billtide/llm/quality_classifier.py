@@ -31,7 +31,7 @@ DIMENSIONS = 16
 EPOCHS = 6
 LEARNING_RATE = 0.5
 TRAINING_DOCUMENTS = 8_192
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
 REPEAT = b"\x00repeat"
 
 

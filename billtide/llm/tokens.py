@@ -4,7 +4,8 @@ Byte-level BPE first cuts a text into pieces and then merges inside each piece.
 No piece continues across a space that follows a visible character, nor from a
 letter or digit into punctuation or a line break. So a text can be cut at those
 places, each distinct part encoded once, and the ids joined: the result is what
-the tokenizer gives for the whole text, and the caches only save work.
+the tokenizer gives for the whole text, and the caches only save work. A text
+that spells out one of the tokenizer's special tokens is encoded uncut.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 #: Ends every document.
 END_ID = 0
-MAX_CACHED = 1_000_000
+MAX_CACHED = 600_000
 MAX_CACHED_LENGTH = 48
 
 _BREAK = re.compile(r"(?<!\s)(?= )")
@@ -32,6 +33,7 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._runs: dict[str | tuple[str], bytes] = {}
         self._parts: dict[str, bytes] = {}
 
@@ -41,20 +43,24 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text; a null or empty text has none."""
-        cut = [_runs(text) if text else [] for text in texts]
+        cut = [[] if not text else [(text,)] if self._has_special(text) else _runs(text) for text in texts]
         if len(self._runs) > MAX_CACHED:
             self._runs.clear()
         new = list(set().union(*cut).difference(self._runs))
         codes = dict(zip(new, self._encode_runs(new), strict=True))
-        long = {run: code for run, code in codes.items() if len(run) > MAX_CACHED_LENGTH}
+        long = [run for run in codes if len(run[0] if isinstance(run, tuple) else run) > MAX_CACHED_LENGTH]
         self._runs.update(codes)
         joined = [b"".join(map(self._runs.__getitem__, runs)) for runs in cut]
         for run in long:
             del self._runs[run]
         return joined
 
+    def _has_special(self, text: str) -> bool:
+        return any(token in text for token in self._special)
+
     def _encode_runs(self, runs: list[str | tuple[str]]) -> list[bytes]:
-        cut = [_WORD_END.split(run[0] if isinstance(run, tuple) else " " + run) for run in runs]
+        whole = [run[0] if isinstance(run, tuple) else " " + run for run in runs]
+        cut = [[run] if self._has_special(run) else _WORD_END.split(run) for run in whole]
         if len(self._parts) > MAX_CACHED:
             self._parts.clear()
         new = list(set().union(*cut).difference(self._parts))
