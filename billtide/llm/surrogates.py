@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
@@ -31,16 +33,21 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Señora", "Señorita", "
 _NAME = r"[^\W\d_a-zа-яßàâäæçèéêëîïñóôöœùúûü][^\W\d_]+"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "hexkey": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    "number": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
+    "hexkey": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
+    "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
+    "phone": r"(?<![\w+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
+    "number": r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?!\w)",
     "male": rf"(?<=\b)(?:{'|'.join(MALE_TITLES)})\.? {_NAME}(?: {_NAME})?",
     "female": rf"(?<=\b)(?:{'|'.join(FEMALE_TITLES)})\.? {_NAME}(?: {_NAME})?",
 }
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: What every entity contains, for passing over other texts quickly.
-SIGN = r"@|[0-9]{4}|[0-9]\.[0-9]|[0-9a-fA-F]{32}|\+[0-9]|(" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.? "
+
+
+def may_hold_entities(text: Column) -> Column:
+    """True for every text with an entity: all hold a digit, an at sign or a form of address."""
+    titles = [text.contains(title) for title in MALE_TITLES + FEMALE_TITLES]
+    return F.coalesce(reduce(or_, titles, text.rlike("[0-9@]")), F.lit(False))
+
 
 # Syllables that surrogate names are built from, and endings by gender.
 SYLLABLES = {
@@ -155,7 +162,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     texts stay null. Rows that share an id, or have none, are all replaced.
     """
     kept = without(docs, ["n_replaced", "__doc", "__entities"])
-    signed = F.coalesce(F.col(text_col).rlike(SIGN), F.lit(False))
+    signed = may_hold_entities(F.col(text_col))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
