@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 #: Ends every document.
 END_ID = 0
-MAX_CACHED = 600_000
+MAX_CACHED = 900_000
 MAX_CACHED_LENGTH = 48
 
 _BREAK = re.compile(r"(?<!\s)(?= )")
