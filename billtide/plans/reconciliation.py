@@ -15,10 +15,8 @@ from billtide.operators import reconcile as rc
 from billtide.operators.lines import with_charge_start
 from billtide.plans.common import ITEMS_CTE, LINES_CTE, lines_of, output_dir_for, periods_of
 from billtide.plans.lines import CHARGE_START_EXPR
-from billtide.plans.usage import EXPORT_CTE, snapshot_usage_records
+from billtide.plans.usage import EXPORT_CTE, current_usage_records
 from billtide.sinks.files import write_csv
-from billtide.sources import exports as ex
-from billtide.sources.tables import read_billing_table
 
 AMOUNT_FIELDS = ["customerName", "totalForCustomer"]
 
@@ -151,9 +149,8 @@ def usage_vs_invoiced(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(exact_sum(F.col("totalForCustomer")).alias("total"))
         .withColumn("_side", F.lit("a"))
     )
-    chosen = ex.chosen_snapshots(read_billing_table(spark, tables_dir, "export_manifests"))
-    records = snapshot_usage_records(
-        spark, tables_dir, chosen, keep=["billing_month"], fields=["CustomerId", "BillingCurrency", "BillingPreTaxTotal"]
+    records = current_usage_records(
+        spark, tables_dir, keep=["billing_month"], fields=["CustomerId", "BillingCurrency", "BillingPreTaxTotal"]
     )
     metered = (
         records.groupBy(

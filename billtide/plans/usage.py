@@ -134,29 +134,41 @@ def filter_export_scope(
     return scoped.select("blob_path", "line_no", blob_snapshot(path).alias("snapshot"))
 
 
-def snapshot_usage_records(
+def export_lines_within(
     spark: SparkSession,
     tables_dir: str,
-    chosen: DataFrame,
-    keep: list[str] | None = None,
-    fields: list[str] | None = None,
     months: Iterable[str] | None = None,
     currencies: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Typed usage records of the chosen snapshots (one per month and currency).
+    """Export lines of the given months (``yyyyMM``) and currencies; all by default.
 
-    ``months`` (``yyyyMM``) and ``currencies`` state what ``chosen`` is limited
-    to. They become plain substring filters on the file paths, which reach the
+    Both become plain substring filters on the file paths, which reach the
     Parquet scan, so other months' lines are not read.
     """
-    manifests = manifests_of(spark, tables_dir)
-    files = ex.snapshot_files(manifests, chosen)
     export_lines = export_lines_of(spark, tables_dir)
     for name, values in (("BillingMonth", months), ("Currency", currencies)):
         if values is not None:
             segments = [F.col("blob_path").contains(f"/{name}={value}/") for value in values]
             export_lines = export_lines.filter(reduce(or_, segments, F.lit(False)))
-    lines = ex.snapshot_lines(export_lines, files)
+    return export_lines
+
+
+def snapshot_usage_records(
+    spark: SparkSession,
+    tables_dir: str,
+    chosen: DataFrame,
+    keep: list[str] | None = None,
+    fields: list[str] | None = None,
+    months: Iterable[str] | None = None,
+    currencies: Iterable[str] | None = None,
+) -> DataFrame:
+    """Typed usage records of the chosen snapshots (one per month and currency).
+
+    ``months`` (``yyyyMM``) and ``currencies`` state what ``chosen`` is limited
+    to, so that other months' lines are not read.
+    """
+    files = ex.snapshot_files(manifests_of(spark, tables_dir), chosen)
+    lines = ex.snapshot_lines(export_lines_within(spark, tables_dir, months, currencies), files)
     return ex.usage_records(lines, keep, fields)
 
 
@@ -172,10 +184,23 @@ def scan_usage_export(
     return snapshot_usage_records(spark, tables_dir, chosen, keep=["blob_path", "line_no"], months=[billing_month], currencies=[currency])
 
 
+def current_usage_records(
+    spark: SparkSession,
+    tables_dir: str,
+    keep: list[str],
+    fields: list[str] | None = None,
+    months: list[str] | None = None,
+    currencies: list[str] | None = None,
+) -> DataFrame:
+    """Records of the newest snapshot holding data of every month and currency in scope."""
+    lines = export_lines_within(spark, tables_dir, months, currencies)
+    chosen = ex.latest_filled_snapshots(manifests_of(spark, tables_dir), lines)
+    return snapshot_usage_records(spark, tables_dir, chosen, keep, fields, months, currencies)
+
+
 def latest_usage_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the latest snapshot of every month and currency, stamped with the month."""
-    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir))
-    return snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"]).select(*USAGE_TABLE_COLUMNS)
+    """The usage table's rows: all current records, stamped with their month."""
+    return current_usage_records(spark, tables_dir, keep=["billing_month"]).select(*USAGE_TABLE_COLUMNS)
 
 
 def _table(spark: SparkSession, job: str, output_dir: str | None) -> UsageTable:
@@ -243,9 +268,10 @@ def reload_billing_month(
         table = _table(spark, "reload_billing_month", output_dir)
         table.replace(latest_usage_records(spark, tables_dir))
     currencies = list(currencies)
-    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir), month, currencies)
-    batch = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"], months=[month], currencies=currencies).select(*USAGE_TABLE_COLUMNS)
-    table.replace(batch)
+    batch = current_usage_records(
+        spark, tables_dir, keep=["billing_month"], months=[month], currencies=currencies
+    )
+    table.replace(batch.select(*USAGE_TABLE_COLUMNS))
     return table.read().filter(F.col("billing_month") == F.lit(f"{month[:4]}-{month[4:6]}-01").cast("date"))
 
 
@@ -279,9 +305,8 @@ def usage_month_load(
 
 def usage_customer_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity and pre-tax billing per month, currency and customer (latest snapshots)."""
-    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir))
     fields = ["CustomerId", "Quantity", "BillingPreTaxTotal", "BillingCurrency"]
-    records = snapshot_usage_records(spark, tables_dir, chosen, keep=["billing_month"], fields=fields)
+    records = current_usage_records(spark, tables_dir, keep=["billing_month"], fields=fields)
     return records.groupBy(
         "billing_month", F.col("BillingCurrency").alias("currency"), F.col("CustomerId").alias("customer_id")
     ).agg(
@@ -295,11 +320,12 @@ def usage_period_diff(
     spark: SparkSession, tables_dir: str, month_a: str = "202407", month_b: str = "202408"
 ) -> DataFrame:
     """Each customer's pre-tax usage billing compared between two months."""
-    chosen = ex.chosen_snapshots(manifests_of(spark, tables_dir)).filter(
-        F.col("billing_month_text").isin(month_a, month_b)
-    )
-    records = snapshot_usage_records(
-        spark, tables_dir, chosen, keep=["billing_month_text"], fields=["CustomerName", "BillingPreTaxTotal"], months=[month_a, month_b]
+    records = current_usage_records(
+        spark,
+        tables_dir,
+        keep=["billing_month_text"],
+        fields=["CustomerName", "BillingPreTaxTotal"],
+        months=[month_a, month_b],
     )
     totals = records.groupBy("billing_month_text", F.col("CustomerName").alias("customer_name")).agg(
         exact_sum(F.col("BillingPreTaxTotal")).alias("total")
@@ -409,10 +435,15 @@ latest_lines AS (
     JOIN keyed_files f ON f.file_key = l.file_key
     JOIN latest t ON t.month_text = f.month_text AND t.currency = f.currency AND t.snapshot = f.snapshot
 ),
+snapshot_records AS (
+    SELECT DISTINCT l.blob_path, l.line_no, l.line, f.month_text, f.currency, f.snapshot
+    FROM keyed_lines l JOIN keyed_files f ON f.file_key = l.file_key
+    WHERE NOT regexp_matches(l.line, '^\\s*$')
+),
 records AS (
-    SELECT month_text, CAST(strptime(month_text, '%Y%m') AS DATE) AS billing_month, line
-    FROM latest_lines
-    WHERE NOT regexp_matches(line, '^\\s*$')
+    SELECT month_text, currency, CAST(strptime(month_text, '%Y%m') AS DATE) AS billing_month, line
+    FROM snapshot_records
+    QUALIFY snapshot = max(snapshot) OVER (PARTITION BY month_text, currency)
 )"""
 
 EXPORT_FILE_ROWS_SQL = """

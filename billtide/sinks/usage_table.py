@@ -15,6 +15,7 @@ location. Its operations mirror how the usage loads maintain it:
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Sequence
@@ -40,7 +41,8 @@ class UsageTable:
     ``partition_columns`` is ``("billing_month",)`` for the batch loads. The
     streaming load also partitions by the export ``currency`` so that one
     month and currency can be replaced on its own; that extra column is not
-    part of the rows returned by :meth:`read`.
+    part of the rows returned by :meth:`read`. Without a ``name`` the catalog
+    name follows from the location, so every run over a table uses one entry.
     """
 
     def __init__(
@@ -52,7 +54,7 @@ class UsageTable:
     ) -> None:
         self.spark = spark
         self.location = location
-        self.name = name or f"billtide_usage_{uuid.uuid4().hex[:12]}"
+        self.name = name or f"billtide_usage_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.name):
             raise ValueError(f"invalid table name: {self.name!r}")
         self.partition_columns = list(partition_columns)

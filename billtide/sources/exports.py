@@ -99,6 +99,20 @@ def chosen_snapshots(
     return folders.groupBy("billing_month_text", "currency").agg(F.max("snapshot").alias("snapshot"))
 
 
+def latest_filled_snapshots(manifests: DataFrame, export_lines: DataFrame) -> DataFrame:
+    """The newest snapshot holding data per (month, currency), for loads that restate the usage table.
+
+    A snapshot holds data when its listed files have at least one line that is
+    not blank. An empty export is passed over, so it never hides an earlier
+    snapshot. Files are found on distinct paths, so only one row per file is shuffled.
+    """
+    filled_paths = export_lines.filter(~is_blank(F.col("line"))).select("blob_path").distinct()
+    filled_files = export_line_keys(filled_paths).select("file_key")
+    files = manifest_files(manifests).filter(F.col("snapshot").isNotNull())
+    filled = files.join(filled_files, "file_key", "left_semi")
+    return filled.groupBy("billing_month_text", "currency").agg(F.max("snapshot").alias("snapshot"))
+
+
 def snapshot_files(manifests: DataFrame, chosen: DataFrame) -> DataFrame:
     """Files of the chosen snapshots, each file once per snapshot."""
     files = manifest_files(manifests).join(chosen, SNAPSHOT_KEY, "left_semi")

@@ -12,22 +12,26 @@ a batch replayed after a restart replaces itself instead of adding rows.
 Landed lines are also summarised per file (lines, bad lines), and bad lines
 are quarantined with their file and line number as they arrive.
 
-After every batch the loader looks for snapshots that can be applied: every
-listed file has landed, the snapshot is newer than the one loaded for its
-month and currency, and none of its lines is corrupt. For each month and
-currency the newest such snapshot replaces that month and currency's
-partition of the usage table (a snapshot listing no files empties it). A
-snapshot with a corrupt line is never applied. The applied snapshots are
-recorded, so a restart never applies a snapshot again.
+After every batch the loader works out which snapshot each month and currency
+should hold: the newest one whose listed files have all landed, with at least
+one record and no corrupt line. Where the table holds something else, or holds
+that snapshot as it was before more of its files or lines arrived, the month
+and currency's partition is replaced. So input that arrives late counts as if
+it had come in time, an empty snapshot never replaces stored rows, and a
+snapshot found corrupt after it was loaded gives way to the one before it.
+What was applied is recorded, so a restart applies nothing twice.
 
 Readiness is decided on the small metadata tables; only the chosen
 snapshots' lines are read back, filtered on the snapshot column. Only
-snapshot keys (a few per month and currency) are collected to the driver;
+snapshot keys (one per month and currency) are collected to the driver;
 records stay on the executors.
 """
 
 from __future__ import annotations
 
+import threading
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,13 @@ from billtide.sources import exports as ex
 from billtide.streaming.row_counts import EXPORT_LINE_SCHEMA, read_parquet_stream
 
 KEY = ex.SNAPSHOT_KEY
+PAIR = ["billing_month_text", "currency"]
+
+STAGED_FILES = "billing_month_text string, currency string, snapshot string, billing_month date, blob_name string, file_key string, batch_id bigint"
+LANDED_FILES = "file_key string, lines bigint, bad_lines bigint, records bigint, batch_id bigint"
+STAGED_LINES = "snapshot string, file_key string, blob_path string, line_no bigint, line string, batch_id bigint"
+# What a month and currency's partition holds; a null snapshot means that it was emptied.
+APPLIED = "billing_month_text string, currency string, billing_month date, snapshot string, files bigint, records bigint, applied_order bigint"
 
 
 class SnapshotLoader:
@@ -53,7 +64,8 @@ class SnapshotLoader:
     ``staged_lines`` (landed lines per batch, clustered by snapshot so the
     snapshot filter skips row groups),
     ``landed_files`` (one narrow row per landed file and batch: line and bad
-    line counts), ``quarantine`` (bad lines), ``applied`` (snapshots loaded)
+    line counts), ``quarantine`` (bad lines), ``applied`` (snapshots loaded,
+    with their files and records at that time)
     and ``usage`` (the table, partitioned by month and currency).
     """
 
@@ -68,9 +80,12 @@ class SnapshotLoader:
         self.table = UsageTable(
             spark, f"{self.root}/usage", partition_columns=("billing_month", "currency")
         ).create_if_absent()
+        self._applying = threading.Lock()  # both streams' batches end in apply_ready
 
-    def _read(self, path: str) -> DataFrame | None:
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+    def _read(self, path: str, schema: str) -> DataFrame:
+        if path_exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
 
     def stage_manifests(self, batch: DataFrame, batch_id: int) -> None:
         """Stage the files listed by newly landed manifests, then apply what is ready."""
@@ -107,65 +122,70 @@ class SnapshotLoader:
             keyed.unpersist()
         self.apply_ready()
 
-    def apply_ready(self) -> None:
-        """Apply the newest complete, clean snapshot per month and currency.
+    def _listed_files(self) -> DataFrame:
+        """Each listed file of each snapshot once."""
+        files = self._read(self.files_dir, STAGED_FILES).filter(F.col("blob_name").isNotNull())
+        return files.select(*KEY, "billing_month", "file_key").distinct()
+
+    def due(self) -> DataFrame:
+        """Months and currencies whose partition is not what the landed input calls for.
 
-        Readiness is decided on metadata only (listed files, landed-file
-        summaries, applied snapshots); lines are read just for the snapshots
-        chosen, through partition pruning on the snapshot.
+        One row each: the snapshot to hold with its files and records, or
+        nulls when a stored snapshot is no longer fit and no other one is.
         """
-        files = self._read(self.files_dir)
-        landed = self._read(self.landed_dir)
-        if files is None or landed is None:
-            return
-        snapshots = files.select(*KEY, "billing_month").distinct()
-        listed = files.filter(F.col("blob_name").isNotNull()).select(*KEY, "file_key").distinct()
-        per_file = landed.groupBy("file_key").agg(
-            F.max("bad_lines").alias("bad_lines"), F.max("records").alias("records")
-        )
-        file_state = listed.join(per_file, "file_key", "left")
-        per_snapshot = snapshots.join(file_state, KEY, "left").groupBy(*KEY).agg(
-            F.count("file_key").alias("files"),
-            F.count("bad_lines").alias("landed"),
-            F.coalesce(F.sum("bad_lines"), F.lit(0)).alias("bad_lines"),
-            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        )
-        candidates = per_snapshot.filter((F.col("files") == F.col("landed")) & (F.col("bad_lines") == 0))
-        applied = self._read(self.applied_dir)
-        if applied is not None:
-            loaded = applied.groupBy("billing_month_text", "currency").agg(F.max("snapshot").alias("loaded"))
-            candidates = candidates.join(loaded, ["billing_month_text", "currency"], "left").filter(
-                F.col("loaded").isNull() | (F.col("snapshot") > F.col("loaded"))
+        landed = self._read(self.landed_dir, LANDED_FILES)
+        per_file = landed.groupBy("file_key").agg(F.sum("bad_lines").alias("bad_lines"), F.sum("records").alias("records"))
+        fit = (
+            self._listed_files()
+            .join(per_file, "file_key", "left")
+            .groupBy(*KEY, "billing_month")
+            .agg(
+                F.count(F.lit(1)).alias("files"),
+                F.count("records").alias("landed"),
+                F.sum("bad_lines").alias("bad_lines"),
+                F.sum("records").alias("records"),
             )
-        newest = candidates.groupBy("billing_month_text", "currency").agg(
-            F.max_by(F.struct("snapshot", "records"), F.col("snapshot")).alias("s")
-        ).select("billing_month_text", "currency", "s.snapshot", "s.records")
-        chosen = newest.collect()
-        if not chosen:
-            return
-        chosen_df = self.spark.createDataFrame(chosen, newest.schema).drop("records")
-        snapshot_ids = sorted({row["snapshot"] for row in chosen})
-        lines = (
-            self.spark.read.parquet(self.lines_dir)
-            .filter(F.col("snapshot").isin(snapshot_ids))
-            .drop("snapshot", "batch_id")
-            .dropDuplicates(["blob_path", "line_no"])
+            .filter("files = landed AND bad_lines = 0 AND records > 0")
+        )
+        wanted = fit.groupBy(*PAIR, "billing_month").agg(
+            F.max_by(F.struct("snapshot", "files", "records"), "snapshot").alias("wanted")
         )
-        chosen_files = listed.join(chosen_df, KEY, "left_semi").join(
-            snapshots.select(*KEY, "billing_month"), KEY
+        held = (
+            self._read(self.applied_dir, APPLIED)
+            .groupBy(*PAIR, "billing_month")
+            .agg(F.max_by(F.struct("snapshot", "files", "records"), "applied_order").alias("held"))
         )
-        records = ex.usage_records(chosen_files.join(lines, "file_key"), keep=["billing_month", "currency"])
-        batch = records.withColumnRenamed("currency", "_export_currency").select(
-            *USAGE_TABLE_COLUMNS, F.col("_export_currency").alias("currency")
+        state = wanted.join(held, [*PAIR, "billing_month"], "full")
+        changed = ~F.col("wanted.snapshot").eqNullSafe(F.col("held.snapshot")) | (
+            F.col("wanted.snapshot").isNotNull() & (F.col("wanted") != F.col("held"))
         )
-        for row in chosen:
-            if not row["records"]:
-                month = f"{row['billing_month_text'][:4]}-{row['billing_month_text'][4:]}-01"
-                self.table.clear_partition({"billing_month": month, "currency": row["currency"]})
-        if any(row["records"] for row in chosen):
-            self.table.replace(batch)
-        stamp = chosen_df.withColumn("applied_at", F.current_timestamp())
-        write_parquet(stamp, self.applied_dir, mode="append")
+        return state.filter(changed).select(*PAIR, "billing_month", "wanted.*")
+
+    def apply_ready(self) -> None:
+        """Bring every partition that is due to the snapshot it should hold.
+
+        The record of what was applied is written last: a run that stops in
+        between replaces the same partitions again with the same rows.
+        """
+        with self._applying:
+            due = self.due()
+            rows = due.collect()
+            if not rows:
+                return
+            snapshots = sorted({row["snapshot"] for row in rows if row["snapshot"]})
+            if snapshots:
+                chosen = self.spark.createDataFrame(rows, due.schema).select(*KEY)
+                lines = self._read(self.lines_dir, STAGED_LINES).filter(F.col("snapshot").isin(snapshots))
+                files = self._listed_files().join(chosen, KEY, "left_semi")
+                records = ex.usage_records(
+                    files.join(lines.drop("snapshot", "batch_id"), "file_key"), keep=["billing_month", "currency"]
+                )
+                self.table.replace(records.select(*USAGE_TABLE_COLUMNS, "currency"))
+            for row in rows:
+                if not row["snapshot"]:
+                    self.table.clear_partition({"billing_month": str(row["billing_month"]), "currency": row["currency"]})
+            stamped = self.spark.createDataFrame(rows, due.schema).withColumn("applied_order", F.lit(time.time_ns()))
+            write_parquet(stamped, self.applied_dir, mode="append")
 
     def read(self) -> DataFrame:
         """The usage table: the applied snapshots' records, 53 columns."""
@@ -223,32 +243,22 @@ def stream_usage_snapshot_load(
 
 # DuckDB statement of the final table once every landed manifest and line is
 # consumed: per month and currency, the newest snapshot whose listed files all
-# landed and hold no corrupt line.
+# landed, with at least one record and no corrupt line.
 STREAMED_USAGE_TABLE_SQL = f"""WITH {EXPORT_CTE},
 landed AS (
     SELECT file_key,
+           count(*) FILTER (WHERE NOT regexp_matches(line, '^\\s*$')) AS filled,
            count(*) FILTER (WHERE NOT regexp_matches(line, '^\\s*$')
                AND NOT (CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)) AS bad
     FROM keyed_lines GROUP BY file_key
 ),
-snapshot_state AS (
-    SELECT s.month_text, s.currency, s.snapshot,
-           count(f.file_key) AS files, count(l.file_key) AS landed_files, coalesce(sum(l.bad), 0) AS bad
-    FROM (SELECT DISTINCT month_text, currency, snapshot FROM snaps WHERE snapshot IS NOT NULL) s
-    LEFT JOIN (SELECT DISTINCT month_text, currency, snapshot, file_key FROM keyed_files) f
-      USING (month_text, currency, snapshot)
-    LEFT JOIN landed l ON l.file_key = f.file_key
-    GROUP BY ALL
-),
 applied AS (
-    SELECT month_text, currency, max(snapshot) AS snapshot FROM snapshot_state
-    WHERE files = landed_files AND bad = 0 GROUP BY ALL
-),
-applied_lines AS (
-    SELECT DISTINCT l.blob_path, l.line_no, l.line, f.month_text
-    FROM keyed_lines l
-    JOIN keyed_files f ON f.file_key = l.file_key
-    JOIN applied a ON a.month_text = f.month_text AND a.currency = f.currency AND a.snapshot = f.snapshot
+    SELECT month_text, currency, snapshot
+    FROM (SELECT DISTINCT month_text, currency, snapshot, file_key FROM keyed_files) f
+    LEFT JOIN landed l USING (file_key)
+    GROUP BY month_text, currency, snapshot
+    HAVING count(*) = count(l.filled) AND sum(l.bad) = 0 AND sum(l.filled) > 0
+    QUALIFY snapshot = max(snapshot) OVER (PARTITION BY month_text, currency)
 )
 SELECT {USAGE_FIELDS_SQL}, CAST(strptime(month_text, '%Y%m') AS DATE) AS billing_month
-FROM applied_lines WHERE NOT regexp_matches(line, '^\\s*$')"""
+FROM snapshot_records JOIN applied USING (month_text, currency, snapshot)"""

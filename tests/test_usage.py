@@ -200,6 +200,37 @@ def test_stream_applies_complete_clean_snapshots_once(spark, scratch):
     assert [r.snapshot for r in applied] == ["202409200641"]
 
 
+def test_stream_counts_late_manifests_lines_and_corruption_as_if_in_time(spark, scratch):
+    old = export_folder("202409200641", "202409", "INR")
+    new = export_folder("202410030557", "202409", "INR")
+    first = {"id": "m1", "rootDirectory": old, "blobs": ["a.json.gz"]}
+    second = {"id": "m2", "rootDirectory": new, "blobs": ["b.json.gz"]}
+    late = {"id": "m3", "rootDirectory": new, "blobs": ["c.json.gz"]}
+    empty = {"id": "m4", "rootDirectory": export_folder("202410050000", "202409", "INR"), "blobs": []}
+    sources = {"manifests_source": f"{scratch}/manifests", "lines_source": f"{scratch}/lines", "output_dir": f"{scratch}/load"}
+
+    def arrive(step, manifests, lines):
+        write_exports(spark, f"{scratch}/{step}", manifests, lines)
+        for table, folder in (("export_manifests", "manifests"), ("export_lines", "lines")):
+            spark.read.parquet(f"{scratch}/{step}/{table}.parquet").write.mode("append").parquet(f"{scratch}/{folder}")
+        return sorted(r.CustomerId for r in stream_usage_snapshot_load(spark, scratch, **sources).collect())
+
+    assert arrive("s1", [first, second], [(f"{old}/a.json.gz", 1, record("old", 1.0)), (f"{new}/b.json.gz", 1, record("b1", 1.0))]) == ["b1"]
+    assert arrive("s2", [empty], [(f"{new}/b.json.gz", 2, record("b2", 1.0))]) == ["b1", "b2"]
+    assert arrive("s3", [late], [(f"{new}/c.json.gz", 1, record("c1", 1.0))]) == ["b1", "b2", "c1"]
+    assert arrive("s4", [], [(f"{new}/c.json.gz", 2, "{cut")]) == ["old"]
+    assert arrive("s5", [], [(f"{old}/a.json.gz", 2, "{cut")]) == []
+
+
+def test_history_passes_over_snapshots_without_data(spark, scratch):
+    folders = [export_folder(s, "202409", "INR") for s in ("202409200641", "202410030557", "202410050000")]
+    manifests = [{"id": f"m{i}", "rootDirectory": f, "blobs": ["a.json.gz"] if i < 2 else []} for i, f in enumerate(folders)]
+    lines = [(f"{folders[0]}/a.json.gz", 1, record("c1", 1.0)), (f"{folders[1]}/a.json.gz", 1, "  ")]
+    write_exports(spark, scratch, manifests, lines)
+    assert [r.CustomerId for r in usage.usage_history_load(spark, scratch).collect()] == ["c1"]
+    assert [r.customer_id for r in usage.usage_customer_month_totals(spark, scratch).collect()] == ["c1"]
+
+
 def test_files_match_across_url_spellings_of_one_folder(spark, scratch):
     https_root = export_folder("202410030557", "202409", "INR")
     http_root = export_folder("202410030557", "202409", "INR", host="http://acct.example:8443") + "/"
