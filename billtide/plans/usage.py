@@ -397,6 +397,72 @@ def export_snapshot_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+CHANGE_GROUP = {
+    "CustomerId": "customer_id",
+    "SubscriptionId": "subscription_id",
+    "ResourceURI": "resource_uri",
+    "MeterId": "meter_id",
+    "UsageDate": "usage_date",
+}
+
+
+def usage_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage that each snapshot added, removed or restated against the one before it.
+
+    Records are totalled once per snapshot and usage group. Each total then
+    counts as the later side of its own snapshot and as the earlier side of the
+    next one, so neighbours are compared in one aggregation without a join.
+    Corrupt lines are left out; snapshots without records are passed over.
+    """
+    files = ex.manifest_files(manifests_of(spark, tables_dir)).filter(F.col("snapshot").isNotNull())
+    lines = ex.snapshot_lines(export_lines_of(spark, tables_dir), files.dropDuplicates(ex.SNAPSHOT_KEY + ["file_key"]))
+    key = [*ex.SNAPSHOT_KEY, "billing_month"]
+    records = ex.usage_records(lines, key, [*CHANGE_GROUP, "Quantity", "BillingPreTaxTotal"], skip_corrupt=True)
+    group = list(CHANGE_GROUP.values())
+    totals = (
+        records.withColumnsRenamed(CHANGE_GROUP)
+        .groupBy(*key, *group)
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            exact_sum(F.col("Quantity")).alias("quantity"),
+            exact_sum(F.col("BillingPreTaxTotal")).alias("total"),
+        )
+    )
+    by_time = Window.partitionBy("billing_month_text", "currency").orderBy("snapshot")
+    neighbours = (
+        totals.select(*ex.SNAPSHOT_KEY)
+        .distinct()
+        .withColumn("before", F.lag("snapshot").over(by_time))
+        .withColumn("after", F.lead("snapshot").over(by_time))
+    )
+    own = F.struct(F.col("snapshot"), F.col("before").alias("prev_snapshot"), F.lit(True).alias("later"))
+    following = F.struct(F.col("after").alias("snapshot"), F.col("snapshot").alias("prev_snapshot"), F.lit(False).alias("later"))
+    sides = (
+        totals.join(neighbours, ex.SNAPSHOT_KEY)
+        .withColumn("pair", F.explode(F.array(own, following)))
+        .filter("pair.snapshot IS NOT NULL AND pair.prev_snapshot IS NOT NULL")
+    )
+    values = F.struct("records", "quantity", "total")
+    compared = sides.groupBy("billing_month", "currency", "pair.snapshot", "pair.prev_snapshot", *group).agg(
+        F.max(F.when(F.col("pair.later"), values)).alias("new"), F.max(F.when(~F.col("pair.later"), values)).alias("old")
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("restated")
+    return compared.filter(~F.col("new").eqNullSafe(F.col("old"))).select(
+        "billing_month",
+        "currency",
+        "snapshot",
+        "prev_snapshot",
+        *group,
+        change.alias("change"),
+        F.col("old.records").alias("prev_records"),
+        F.col("new.records").alias("records"),
+        F.col("old.quantity").cast("double").alias("prev_quantity"),
+        F.col("new.quantity").cast("double").alias("quantity"),
+        F.col("old.total").cast("double").alias("prev_total"),
+        F.col("new.total").cast("double").alias("total"),
+    )
+
+
 # DuckDB statements of what the jobs above return with default parameters.
 _URL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
 _FOLDER = (
@@ -569,6 +635,44 @@ SELECT CAST(strptime(s.month_text, '%Y%m') AS DATE) AS billing_month, s.currency
 FROM all_snaps s LEFT JOIN stats t USING (month_text, currency, snapshot)"""
 
 
+SNAPSHOT_CHANGES_SQL = f"""WITH {EXPORT_CTE},
+totals AS (
+    SELECT month_text, currency, snapshot, json_extract_string(line, '$.CustomerId') AS customer_id,
+           json_extract_string(line, '$.SubscriptionId') AS subscription_id,
+           json_extract_string(line, '$.ResourceURI') AS resource_uri, json_extract_string(line, '$.MeterId') AS meter_id,
+           CAST(try_strptime(left(json_extract_string(line, '$.UsageDate'), 10), '%Y-%m-%d') AS DATE) AS usage_date,
+           count(*) AS records,
+           sum(CAST(CAST(TRY_CAST(json_extract_string(line, '$.Quantity') AS DOUBLE) AS VARCHAR) AS DECIMAL(28, 10))) AS quantity,
+           sum(CAST(CAST(TRY_CAST(json_extract_string(line, '$.BillingPreTaxTotal') AS DOUBLE) AS VARCHAR) AS DECIMAL(28, 10))) AS total
+    FROM (SELECT * REPLACE (CASE WHEN json_valid(line) THEN line END AS line) FROM snapshot_records)
+    WHERE json_type(line) = 'OBJECT' GROUP BY ALL
+),
+pairs AS (
+    SELECT *, lag(snapshot) OVER (PARTITION BY month_text, currency ORDER BY snapshot) AS prev_snapshot
+    FROM (SELECT DISTINCT month_text, currency, snapshot FROM totals)
+),
+new AS (SELECT * FROM pairs JOIN totals USING (month_text, currency, snapshot) WHERE prev_snapshot IS NOT NULL),
+old AS (
+    SELECT p.snapshot AS next_snapshot, p.prev_snapshot, t.*
+    FROM pairs p JOIN totals t ON t.month_text = p.month_text AND t.currency = p.currency AND t.snapshot = p.prev_snapshot
+)
+SELECT CAST(strptime(coalesce(n.month_text, o.month_text), '%Y%m') AS DATE) AS billing_month,
+       coalesce(n.currency, o.currency) AS currency, coalesce(n.snapshot, o.next_snapshot) AS snapshot,
+       coalesce(n.prev_snapshot, o.prev_snapshot) AS prev_snapshot, coalesce(n.customer_id, o.customer_id) AS customer_id,
+       coalesce(n.subscription_id, o.subscription_id) AS subscription_id,
+       coalesce(n.resource_uri, o.resource_uri) AS resource_uri, coalesce(n.meter_id, o.meter_id) AS meter_id,
+       coalesce(n.usage_date, o.usage_date) AS usage_date,
+       CASE WHEN o.records IS NULL THEN 'added' WHEN n.records IS NULL THEN 'removed' ELSE 'restated' END AS change,
+       o.records AS prev_records, n.records AS records, CAST(o.quantity AS DOUBLE) AS prev_quantity,
+       CAST(n.quantity AS DOUBLE) AS quantity, CAST(o.total AS DOUBLE) AS prev_total, CAST(n.total AS DOUBLE) AS total
+FROM new n FULL JOIN old o
+  ON n.month_text = o.month_text AND n.currency = o.currency AND n.snapshot = o.next_snapshot
+ AND n.customer_id IS NOT DISTINCT FROM o.customer_id AND n.subscription_id IS NOT DISTINCT FROM o.subscription_id
+ AND n.resource_uri IS NOT DISTINCT FROM o.resource_uri AND n.meter_id IS NOT DISTINCT FROM o.meter_id
+ AND n.usage_date IS NOT DISTINCT FROM o.usage_date
+WHERE (n.records, n.quantity, n.total) IS DISTINCT FROM (o.records, o.quantity, o.total)"""
+
+
 def _usage_field_sql(text: str = "line") -> str:
     """DuckDB expressions typing the 52 usage fields of a JSON line, in table order."""
     columns = []

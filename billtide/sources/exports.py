@@ -165,7 +165,10 @@ def parse_json_fields(line: Column, fields: list[str]) -> Column:
 
 
 def usage_records(
-    lines: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None
+    lines: DataFrame,
+    keep: list[str] | None = None,
+    fields: list[str] | None = None,
+    skip_corrupt: bool = False,
 ) -> DataFrame:
     """Typed usage records from non-blank export lines; corrupt lines fail the job.
 
@@ -178,7 +181,8 @@ def usage_records(
     naming the snapshot, file and line. The check is a filter, so it runs
     whatever columns are read, counts included. It refers to the snapshot
     column, so it stays above the join that picked the snapshot's files and
-    never sees other snapshots' lines.
+    never sees other snapshots' lines. ``skip_corrupt`` leaves such lines out
+    instead, for reports that must not stop.
     """
     wanted = [(name, kind) for name, kind in USAGE_FIELDS if fields is None or name in fields]
     message = F.concat(
@@ -189,8 +193,11 @@ def usage_records(
         F.lit(" line "),
         F.col("line_no").cast("string"),
     )
-    clean = is_json_object(F.col("line")) | F.col("snapshot").isNull()
-    sound = F.when(clean, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    if skip_corrupt:
+        sound = is_json_object(F.col("line"))
+    else:
+        clean = is_json_object(F.col("line")) | F.col("snapshot").isNull()
+        sound = F.when(clean, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
     checked = lines.filter(~is_blank(F.col("line"))).filter(sound).withColumn(
         "_raw", parse_json_fields(F.col("line"), [name for name, _ in wanted])
     )

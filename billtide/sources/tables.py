@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billtide.session import path_exists
 
-BILLING_TABLES: tuple[str, ...] = ("invoice_pages", "line_pages", "export_manifests", "export_lines")
+BILLING_TABLES: tuple[str, ...] = ("invoice_pages", "line_pages", "usage_pages", "export_manifests", "export_lines")
 
 
 def read_billing_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

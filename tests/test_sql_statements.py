@@ -9,9 +9,10 @@ import os
 import duckdb
 import pytest
 
-from billtide.plans import audit, extracts, invoices, lines, reconciliation, usage
+from billtide.plans import audit, extracts, invoices, lines, reconciliation, usage, usage_pages
 from billtide.sources.tables import BILLING_TABLES
 from billtide.streaming import row_counts, usage_snapshots
+from billtide.streaming.usage_pages import stage_usage_pages
 
 PAIRS = {
     "filter_invoice_prefix": (invoices.filter_invoice_prefix, invoices.G_ITEMS_SQL),
@@ -78,6 +79,10 @@ PAIRS = {
         usage_snapshots.stream_usage_snapshot_load,
         usage_snapshots.STREAMED_USAGE_TABLE_SQL,
     ),
+    "usage_snapshot_changes": (usage.usage_snapshot_changes, usage.SNAPSHOT_CHANGES_SQL),
+    "usage_paged_scan": (usage_pages.usage_paged_scan, usage_pages.PAGED_USAGE_SQL),
+    "usage_billing_reconciliation": (usage_pages.usage_billing_reconciliation, usage_pages.USAGE_BILLING_SQL),
+    "stage_usage_pages": (stage_usage_pages, usage_pages.STAGED_USAGE_SQL),
     "usage_vs_invoiced": (reconciliation.usage_vs_invoiced, reconciliation.USAGE_VS_INVOICED_SQL),
     "scan_invoices": (invoices.scan_invoices, invoices.ALL_ITEMS_SQL),
     "invoice_preview": (invoices.invoice_preview, invoices.FIRST_ITEMS_SQL),
