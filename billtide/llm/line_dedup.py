@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from billtide.llm.common import ASCII_SPACE, extended, replaced, without
+from billtide.llm.common import ASCII_SPACE, extended, replaced, stage, without
 from billtide.session import path_exists
 
 MIN_KEY_LENGTH = 10
 KEYS_PER_SHARD = 250_000
+FILTER_COLUMNS = "shards long, shard long, filter binary"
 
 
 class CuckooFilter:
@@ -44,16 +45,16 @@ class CuckooFilter:
         if stored is None:
             buckets = 1 << max(4, int(np.ceil(np.log2(max(1, capacity) / (0.9 * self.SLOTS)))))
             self._slots = [0] * (buckets * self.SLOTS)
-            self._overflow: set[int] = set()
+            self._overflow: list[int] = []
         else:
             size, extra = np.frombuffer(stored, "<u4", 2)
             self._slots = np.frombuffer(stored, "<u2", int(size), 8).tolist()
-            self._overflow = set(np.frombuffer(stored, "<u8", int(extra), 8 + 2 * int(size)).tolist())
+            self._overflow = np.frombuffer(stored, "<u8", int(extra), 8 + 2 * int(size)).tolist()
         self._mask = len(self._slots) // self.SLOTS - 1
 
     def to_bytes(self) -> bytes:
         sizes = np.array([len(self._slots), len(self._overflow)], "<u4").tobytes()
-        return sizes + np.array(self._slots, "<u2").tobytes() + np.array(sorted(self._overflow), "<u8").tobytes()
+        return sizes + np.array(self._slots, "<u2").tobytes() + np.array(self._overflow, "<u8").tobytes()
 
     def _places(self, value: int) -> tuple[int, int, int]:
         mark = (value >> 48) or 1
@@ -73,7 +74,7 @@ class CuckooFilter:
             slot = at * size + move % size
             mark, slots[slot] = slots[slot], mark
             at ^= mark * 0x5BD1E995 & self._mask
-        self._overflow.add(mark << 48 | at)
+        self._overflow.append(mark << 48 | at)
 
     def _find(self, value: int) -> int | None:
         mark, first, second = self._places(value)
@@ -96,7 +97,7 @@ class CuckooFilter:
         if slot is not None:
             self._slots[slot] = 0
         else:
-            self._overflow.discard(self._spilled(value))
+            self._overflow.remove(self._spilled(value))
 
 
 def line_key(line: str) -> bytes | None:
@@ -124,23 +125,35 @@ def line_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 
 
 class LineIndex:
-    """Who holds which line, over batches of documents; lives in a shared folder."""
+    """Who holds which line, over batches of documents; lives in a shared folder.
+
+    A batch is one call of ``add`` or ``remove``. A write that fails leaves a batch
+    without rows or without filters, both of which read correctly.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._references, self._filters = f"{folder}/references", f"{folder}/filters"
-        self._batches = 0
-        if path_exists(spark, self._references):
-            self._batches = 1 + spark.read.parquet(self._references).agg(F.max("batch")).first()[0]
-
-    def _table(self, path: str) -> DataFrame:
-        return self._spark.read.parquet(path)
+        self._references, self._filters, self._forgotten = f"{folder}/references", f"{folder}/filters", f"{folder}/forgotten"
+        self._batches, self._removals = 0, []
+        while path_exists(spark, f"{self._references}/batch={self._batches}"):
+            if path_exists(spark, f"{self._references}/batch={self._batches}/change=-1"):
+                self._removals.append(self._batches)
+            self._batches += 1
+
+    def _rows(self) -> DataFrame:
+        return self._spark.read.schema("key binary, doc_id long, batch int, change int").parquet(self._references)
+
+    def _write(self, rows: DataFrame, change: int) -> int:
+        batch = self._batches
+        rows.write.parquet(f"{self._references}/batch={batch}/change={change}")
+        self._batches += 1
+        return batch
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         """Add a batch of documents; ids must not be in the index already."""
-        self._write(line_keys(docs, id_col, text_col).withColumn("change", F.lit(1)))
-        batch = self._table(f"{self._references}/batch={self._batches - 1}").select("key").distinct()
-        shards = max(1, -(-batch.count() // KEYS_PER_SHARD))
+        number = self._write(line_keys(docs, id_col, text_col), 1)
+        keys = self._rows().where(F.col("batch") == number).select("key").distinct()
+        shards = max(1, -(-keys.count() // KEYS_PER_SHARD))
 
         def build(table: pa.Table) -> pa.Table:
             hashes = _hashes(table.column("key"))
@@ -149,24 +162,42 @@ class LineIndex:
                 cuckoo.add(value)
             return pa.table({"shards": [shards], "shard": table.column("shard")[:1], "filter": [cuckoo.to_bytes()]})
 
-        filters = batch.withColumn("shard", _shard(shards)).groupBy("shard").applyInArrow(build, "shards long, shard long, filter binary")
-        filters.write.parquet(f"{self._filters}/batch={self._batches - 1}")
+        filters = keys.withColumn("shard", _shard(shards)).groupBy("shard").applyInArrow(build, FILTER_COLUMNS)
+        filters.write.parquet(f"{self._filters}/batch={number}/version={number}")
 
     def remove(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         """Take documents out again; pass them as they were added."""
-        gone = line_keys(docs, id_col, text_col)
-        self._write(gone.withColumn("change", F.lit(-1)))
-
-    def _write(self, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._references}/batch={self._batches}")
-        self._batches += 1
+        number = self._write(line_keys(docs, id_col, text_col), -1)
+        self._removals.append(number)
+        rows = self._rows()
+        touched = rows.join(rows.where(F.col("batch") == number).select("key").distinct(), "key", "left_semi")
+        held = touched.groupBy("key", "doc_id").agg(F.sum("change").alias("held"))
+        unheld = held.groupBy("key").agg(F.max("held").alias("most")).where("most <= 0").select("key")
+        unheld.write.parquet(f"{self._forgotten}/removal={number}")
+        forgotten = self._spark.read.schema("key binary, removal int").parquet(self._forgotten)
+        now = forgotten.where(F.col("removal") == number).select("key")
+        for batch in range(number):
+            filters = None if batch in self._removals else self._filters_of(batch)
+            if filters is not None:
+                # Only keys that the filter still has may be deleted, or others with the same fingerprint would go.
+                before = forgotten.where((F.col("removal") > batch) & (F.col("removal") < number)).select("key")
+                own = rows.where(F.col("batch") == batch).select("key").distinct()
+                gone = own.join(now, "key", "left_semi").join(before, "key", "left_anti")
+                _without_keys(filters, gone).write.parquet(f"{self._filters}/batch={batch}/version={number}")
+
+    def _filters_of(self, batch: int) -> DataFrame | None:
+        """The latest complete filters of an added batch."""
+        for version in [*reversed(self._removals), batch]:
+            path = f"{self._filters}/batch={batch}/version={version}"
+            if version >= batch and path_exists(self._spark, f"{path}/_SUCCESS"):
+                return self._spark.read.schema(FILTER_COLUMNS).parquet(path)
+        return None
 
-    def _maybe_known(self, keys: DataFrame, batch: int) -> DataFrame:
-        """Those of ``keys`` that the filters of an earlier batch may hold."""
-        path = f"{self._filters}/batch={batch}"
-        if not path_exists(self._spark, path):
+    def maybe_known(self, keys: DataFrame, batch: int) -> DataFrame:
+        """Those of ``keys`` (distinct) that documents added in a batch may still hold."""
+        filters = self._filters_of(batch)
+        if filters is None:
             return keys
-        filters = self._table(path)
         first = filters.select("shards").first()
         if first is None:
             return keys.limit(0)
@@ -182,21 +213,26 @@ class LineIndex:
         return sharded.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(probe, "key binary")
 
     def holders(self, batch: int | None = None) -> DataFrame:
-        """Exact references (key, doc_id) for the keys of one batch, the latest unless named."""
+        """Exact references (key, doc_id) for the keys of one batch, the latest unless named.
+
+        Keys that no other batch's filters know have references in this batch only,
+        less those that later removals took back.
+        """
         latest = self._batches - 1 if batch is None else batch
-        own = self._table(f"{self._references}/batch={latest}")
+        rows = self._rows()
+        own = rows.where(F.col("batch") == latest)
         if self._batches == 1:
             return own.select("key", "doc_id")
         keys = own.select("key").distinct()
-        parts = [own]
+        known = keys.limit(0)
         for other in range(self._batches):
-            if other != latest:
-                table = self._table(f"{self._references}/batch={other}")
-                parts.append(table.join(self._maybe_known(keys, other), "key", "left_semi"))
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        return rows.groupBy("key", "doc_id").agg(F.sum("change").alias("held")).where("held > 0").drop("held")
+            if other != latest and other not in self._removals:
+                known = known.unionByName(self.maybe_known(keys, other))
+        known = stage(known.distinct(), "known-lines")
+        others = rows.where(F.col("batch") != latest)
+        taken_back = others.where((F.col("batch") > latest) & (F.col("change") < 0)).join(known, "key", "left_anti").join(keys, "key", "left_semi")
+        related = own.unionByName(others.join(known, "key", "left_semi")).unionByName(taken_back)
+        return related.groupBy("key", "doc_id").agg(F.sum("change").alias("held")).where("held > 0").drop("held")
 
     def repeats(self, batch: int | None = None) -> DataFrame:
         """Lines to drop: (key, doc_id) of every holder but the one with the smallest id."""
@@ -250,5 +286,23 @@ def _shard(shards: int):
     return F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
 
 
+def _without_keys(filters: DataFrame, gone: DataFrame) -> DataFrame:
+    """Filters of a batch after deleting keys that they hold."""
+
+    def delete(stored: pa.Table, keys: pa.Table) -> pa.Table:
+        if not stored.num_rows or not keys.num_rows:
+            return stored
+        cuckoo = CuckooFilter(stored=stored.column("filter")[0].as_py())
+        for value in _hashes(keys.column("key")):
+            cuckoo.remove(value)
+        return pa.table({"shards": stored.column("shards"), "shard": stored.column("shard"), "filter": [cuckoo.to_bytes()]})
+
+    first = filters.select("shards").first()
+    if first is None:
+        return filters
+    sharded = gone.withColumn("shard", _shard(first["shards"]))
+    return filters.groupBy("shard").cogroup(sharded.groupBy("shard")).applyInArrow(delete, FILTER_COLUMNS)
+
+
 def _hashes(keys: pa.ChunkedArray) -> list[int]:
     return [int.from_bytes(key[:8], "little") for key in keys.to_pylist()]

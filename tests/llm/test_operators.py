@@ -85,6 +85,34 @@ def test_removing_a_batch_undoes_it(spark, scratch):
     assert [row["doc_id"] for row in line_dedup.LineIndex(spark, f"{scratch}/index").repeats(batch=1).collect()] == [3]
 
 
+def test_batches_added_removed_and_added_again(spark, scratch):
+    def docs(*ids):
+        return spark.createDataFrame([(i, texts[i]) for i in ids], "doc_id long, text string")
+
+    def repeats(batch=None):
+        return sorted(row["doc_id"] for row in line_dedup.LineIndex(spark, f"{scratch}/index").repeats(batch).collect())
+
+    texts = {1: "shared by one and two\nshared by one and four", 2: "shared by one and two", 3: "held by three alone", 4: "shared by one and four"}
+    line_dedup.LineIndex(spark, f"{scratch}/index").add(docs(1, 3))
+    line_dedup.LineIndex(spark, f"{scratch}/index").add(docs(2))
+    assert repeats() == [2]
+    line_dedup.LineIndex(spark, f"{scratch}/index").remove(docs(1))
+    index = line_dedup.LineIndex(spark, f"{scratch}/index")
+    keys = line_dedup.line_keys(docs(1, 3)).select("key")
+    assert index.maybe_known(keys, 0).count() == 2  # nobody holds the line of one and four any more
+    assert repeats(1) == []
+    index.add(docs(4))
+    assert repeats() == []
+    index.add(docs(1))
+    assert repeats() == [2, 4]
+    index.remove(docs(1))
+    assert repeats(3) == repeats(4) == []
+    index.add(spark.createDataFrame([], "doc_id long, text string"))
+    assert repeats() == []
+    index.add(docs(1))
+    assert repeats() == [2, 4]
+
+
 def test_cuckoo_filter_never_forgets():
     values = np.random.default_rng(1).integers(0, 1 << 63, 5_000).tolist()
     cuckoo = line_dedup.CuckooFilter(len(values))
