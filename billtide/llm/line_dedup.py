@@ -238,7 +238,9 @@ class LineIndex:
         """Lines to drop: (key, doc_id) of every holder but the one with the smallest id."""
         holders = self.holders(batch)
         firsts = holders.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        return holders.join(firsts.select("key", "first"), "key").where(F.col("doc_id") > F.col("first")).select("key", "doc_id")
+        # Stored, so that Spark can split the join where one line has very many holders; it can't below an aggregate.
+        firsts = stage(firsts.select("key", "first"), "repeated-lines")
+        return holders.join(firsts, "key").where(F.col("doc_id") > F.col("first")).select("key", "doc_id")
 
 
 def drop_lines(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
