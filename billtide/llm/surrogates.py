@@ -30,13 +30,42 @@ from billtide.llm.common import extended, replaced, stage, without
 MALE_TITLES = ("Mr", "Mister", "Sir", "Herr", "Herrn", "Señor", "Sr", "Monsieur", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Señora", "Señorita", "Sra", "Madame", "Mme", "Госпожа")
 
+# Digits after the country code, least and most, by country code. Others have 8 to 12, and a few short numbers less.
+NUMBER_LENGTHS = {
+    "45|47|65|852": (8, 8),
+    "27|31|33|34|40|41|48|56|61|93|94|351|380|420|421": (9, 9),
+    "1|7|30|52|58|90|91|98": (10, 10),
+    "44": (9, 10),
+    "55|86": (10, 11),
+    "49": (8, 11),
+    "[0-9]{1,3}": (8, 12),
+}
+
+_EMAIL = r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+_HEXKEY = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])"
+_BYTE = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_IP = rf"(?<![0-9.])(?:{_BYTE}\.){{3}}{_BYTE}(?![0-9]|\.[0-9])"
+_CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?!\w)"
+# What a phone or card number must not run on into, and what a number that may be complete must not either.
+_OTHER = rf"(?!{_IP}|{_HEXKEY}|{_EMAIL})"
+_NEXT = rf"(?!{_CARD}|(?:19|20)[0-9]{{2}}(?![0-9]))"
+_GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])"
+
+
+def _phone_digits(least: int, most: int) -> str:
+    """A pattern for so many digits with punctuation, up to where another entity or a year starts."""
+    return rf"(?:(?:{_GAP}{_OTHER})?[0-9]){{{least}}}(?:(?:{_GAP}{_OTHER}{_NEXT})?[0-9]){{0,{most - least}}}(?![0-9])"
+
+
+_PLANNED = "|".join(rf"(?:{codes})(?: ?\(0\))?{_phone_digits(*lengths)}" for codes, lengths in NUMBER_LENGTHS.items())
+_SHORT = rf"[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:(?:[ .-]{_OTHER})?[0-9]{{2,4}}){{2,4}}(?![0-9])"
 _NAME = r"[^\W\d_a-zа-яßàâäæçèéêëîïñóôöœùúûü][^\W\d_]+"
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "hexkey": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
-    "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
-    "phone": r"(?<![\w+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
-    "number": r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?!\w)",
+    "email": _EMAIL,
+    "hexkey": _HEXKEY,
+    "ip": _IP,
+    "phone": rf"(?<![\w+])\+(?:{_PLANNED}|{_SHORT})",
+    "number": rf"(?<![\w.])(?:{_CARD}(?![ -][0-9]{{1,3}}(?![\w-]|\.[0-9]))|[0-9](?:(?:[ -]{_OTHER})?[0-9]){{12,18}}(?!\w))",
     "male": rf"(?<=\b)(?:{'|'.join(MALE_TITLES)})\.? {_NAME}(?: {_NAME})?",
     "female": rf"(?<=\b)(?:{'|'.join(FEMALE_TITLES)})\.? {_NAME}(?: {_NAME})?",
 }
@@ -78,7 +107,7 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
 def identity(kind: str, value: str) -> str:
     """What makes two mentions the same entity: case and punctuation of numbers and addresses don't count."""
     if kind in ("phone", "number"):
-        return re.sub(r"\D", "", value)
+        return re.sub(r"\(0\)|\D", "", value)  # a trunk zero in brackets is not dialled
     return value if kind == "ip" else value.lower()
 
 
@@ -122,7 +151,7 @@ def in_form_of(surrogate: str, value: str, kind: str) -> str:
     """Write a surrogate with the punctuation and case of the mention it replaces."""
     if kind in ("phone", "number"):
         digits = iter(surrogate)
-        return re.sub(r"\d", lambda _: next(digits), value)
+        return re.sub(r"\(0\)|\d", lambda part: part[0] if len(part[0]) > 1 else next(digits), value)
     if value.isupper():
         return surrogate.upper()
     return surrogate.capitalize() if value[:1].isupper() and kind in ("male", "female", "family") else surrogate

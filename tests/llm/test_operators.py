@@ -316,6 +316,20 @@ def test_surrogates_are_distinct_consistent_and_in_form(spark, nothing):
     assert surrogates.replace_personal_data(nothing, b"key").count() == 0
 
 
+@pytest.mark.parametrize("phone", ["+1 (826) 555-4081", "+44 20 7946 0958", "+49 30 12345678", "+86 138 0013 2013", "+33 1 23 45 67 89"])
+@pytest.mark.parametrize("after", ["190.137.223.204", "4111 1111 1111 1111", "2024", "1234@corp.example.com", "0123456789abcdef0123456789abcdef"])
+def test_phone_numbers_end_where_the_next_entity_starts(phone, after):
+    """The numbers and addresses are made up for the test."""
+    found = [value for *_, value in surrogates.entities(f"Call {phone} {after} now")]
+    assert found == [phone, after][: 1 if after == "2024" else 2]
+
+
+def test_card_numbers_end_where_the_next_entity_starts():
+    """The numbers and addresses are made up for the test."""
+    for after in ("190.137.223.204", "+1 (826) 555-4081"):
+        assert [value for *_, value in surrogates.entities(f"4111 1111 1111 1111 {after}")] == ["4111 1111 1111 1111", after]
+
+
 def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ("ba", "be")})
     monkeypatch.setattr(surrogates, "ENDINGS", {"latin": {"family": ("n",)}})
