@@ -1,7 +1,8 @@
 """Replacing personal data by keyed surrogates of the same type and form.
 
 Found: e-mail addresses, phone numbers, payment-card and other long numbers, IP
-addresses, hexadecimal keys, and personal names after a form of address. An
+addresses, hexadecimal keys, and personal names after a form of address or an
+academic title, with every other mention of those names in the document. An
 entity gets the same surrogate in every document, different entities get
 different ones, and no surrogate is a real entity of the data: surrogates are
 drawn from a keyed hash, checked against each other and against all entities
@@ -29,6 +30,8 @@ from billtide.llm.common import extended, replaced, stage, without
 # Forms of address that state a gender.
 MALE_TITLES = ("Mr", "Mister", "Sir", "Herr", "Herrn", "Señor", "Sr", "Monsieur", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Señora", "Señorita", "Sra", "Madame", "Mme", "Госпожа")
+# Titles that state none; they may follow a form of address.
+TITLES = ("Dr", "Doctor", "Doktor", "Prof", "Professor", "Profesor", "Professeur", "Dra", "Profesora", "Доктор", "Профессор")
 
 # Digits after the country code, least and most, by country code. Others have 8 to 12, and a few short numbers less.
 NUMBER_LENGTHS = {
@@ -59,22 +62,28 @@ def _phone_digits(least: int, most: int) -> str:
 
 _PLANNED = "|".join(rf"(?:{codes})(?: ?\(0\))?{_phone_digits(*lengths)}" for codes, lengths in NUMBER_LENGTHS.items())
 _SHORT = rf"[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:(?:[ .-]{_OTHER})?[0-9]{{2,4}}){{2,4}}(?![0-9])"
-_NAME = r"[^\W\d_a-zа-яßàâäæçèéêëîïñóôöœùúûü][^\W\d_]+"
+_UPPER = r"[^\W\d_a-zа-яßàâäæçèéêëîïñóôöœùúûü]"
+_NAME = rf"(?!(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + TITLES)})\b)(?:{_UPPER}['’])?{_UPPER}[^\W\d_]+"
+_TITLED = rf"(?:(?:{'|'.join(TITLES)})\b\.?(?: (?:med|rer|nat|phil|jur|habil|h|c|Ing)\.)* )"
+_FULL_NAME = rf"(?:{_UPPER}\.? )*{_NAME}(?:-{_NAME})*(?:(?: {_UPPER}\.)* {_NAME}(?:-{_NAME})*)?"
 PATTERNS = {
     "email": _EMAIL,
     "hexkey": _HEXKEY,
     "ip": _IP,
     "phone": rf"(?<![\w+])\+(?:{_PLANNED}|{_SHORT})",
     "number": rf"(?<![\w.])(?:{_CARD}(?![ -][0-9]{{1,3}}(?![\w-]|\.[0-9]))|[0-9](?:(?:[ -]{_OTHER})?[0-9]){{12,18}}(?!\w))",
-    "male": rf"(?<=\b)(?:{'|'.join(MALE_TITLES)})\.? {_NAME}(?: {_NAME})?",
-    "female": rf"(?<=\b)(?:{'|'.join(FEMALE_TITLES)})\.? {_NAME}(?: {_NAME})?",
+    "male": rf"\b(?:{'|'.join(MALE_TITLES)})\.? {_TITLED}*+{_FULL_NAME}",
+    "female": rf"\b(?:{'|'.join(FEMALE_TITLES)})\.? {_TITLED}*+{_FULL_NAME}",
+    "given": rf"\b{_TITLED}++{_FULL_NAME}",
 }
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+NAMED = re.compile(rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? {_TITLED}*+|{_TITLED}++")
+NAME = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 
 
 def may_hold_entities(text: Column) -> Column:
     """True for every text with an entity: all hold a digit, an at sign or a form of address."""
-    titles = [text.contains(title) for title in MALE_TITLES + FEMALE_TITLES]
+    titles = [text.contains(title) for title in MALE_TITLES + FEMALE_TITLES + TITLES]
     return F.coalesce(reduce(or_, titles, text.rlike("[0-9@]")), F.lit(False))
 
 
@@ -84,24 +93,41 @@ SYLLABLES = {
     "cyrillic": ("ба", "бе", "до", "фе", "га", "ки", "ла", "ле", "ло", "ма", "ме", "ми", "на", "не", "но", "па", "ра", "ре", "ри", "ро", "са", "се", "та", "те", "ти", "то", "ва", "ве", "ви", "зо"),
 }
 ENDINGS = {
-    "latin": {"male": ("n", "r", "s", "l"), "female": ("na", "la", "ra", "sa"), "family": ("ck", "ndt", "rt", "lm")},
-    "cyrillic": {"male": ("н", "р", "с", "л"), "female": ("на", "ла", "ра", "са"), "family": ("нко", "рих", "лук", "чук")},
+    "latin": {"male": ("n", "r", "s", "l"), "female": ("na", "la", "ra", "sa"), "given": ("m", "k"), "family": ("ck", "ndt", "rt", "lm")},
+    "cyrillic": {"male": ("н", "р", "с", "л"), "female": ("на", "ла", "ра", "са"), "given": ("м", "к"), "family": ("нко", "рих", "лук", "чук")},
 }
 
 
+NAME_KINDS = ("male", "female", "given", "family")
+
+
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of each entity in a text; names are split into given and family names."""
-    found = []
+    """(start, end, kind, value) of each entity in a text, in order.
+
+    Names are split into given and family names. Once a name is found after a
+    title, its other mentions in the text count too, as the same kind of name.
+    """
+    found, kinds, free, at = [], {}, [], 0
     for match in FINDER.finditer(text or ""):
         kind = match.lastgroup
-        if kind not in ("male", "female"):
+        if kind not in NAME_KINDS:
             found.append((match.start(), match.end(), kind, match.group()))
+            free.append((at, match.start()))
+            at = match.end()
             continue
-        parts = [part.span() for part in re.finditer(r"[^ ]+", match.group())][1:]
-        for at, (start, end) in enumerate(parts):
-            start, end = match.start() + start, match.start() + end
-            found.append((start, end, kind if at < len(parts) - 1 else "family", text[start:end]))
-    return found
+        names = list(NAME.finditer(text, NAMED.match(text, match.start()).end(), match.end()))
+        family = text.rfind(" ", 0, names[-1].start())  # a double name has a hyphen
+        for name in names:
+            known = kinds.get(name.group().lower())
+            if known is None or (known == "given" and kind != "given" and name.start() < family):
+                kinds[name.group().lower()] = kind if name.start() < family else "family"
+    if not kinds:
+        return found
+    for start, end in [*free, (at, len(text))]:
+        for name in NAME.finditer(text, start, end):
+            if name.group().lower() in kinds:
+                found.append((*name.span(), kinds[name.group().lower()], name.group()))
+    return sorted(found)
 
 
 def identity(kind: str, value: str) -> str:
@@ -154,7 +180,7 @@ def in_form_of(surrogate: str, value: str, kind: str) -> str:
         return re.sub(r"\(0\)|\d", lambda part: part[0] if len(part[0]) > 1 else next(digits), value)
     if value.isupper():
         return surrogate.upper()
-    return surrogate.capitalize() if value[:1].isupper() and kind in ("male", "female", "family") else surrogate
+    return surrogate.capitalize() if value[:1].isupper() and kind in NAME_KINDS else surrogate
 
 
 def surrogate_table(found: DataFrame, key: bytes) -> DataFrame:
@@ -183,6 +209,13 @@ def surrogate_table(found: DataFrame, key: bytes) -> DataFrame:
         state = stage(checked.where("not clash").drop("clash").unionByName(again), "surrogates")
 
 
+def with_known_gender(table: DataFrame) -> DataFrame:
+    """Give a name found without a gender the surrogate that it has where the gender is stated."""
+    stated = table.where(F.col("kind").isin("male", "female")).groupBy("same").agg(F.min_by("surrogate", "kind").alias("stated"))
+    given = table.where("kind = 'given'").join(stated, "same", "left").select("kind", "same", F.coalesce("stated", "surrogate").alias("surrogate"))
+    return table.where("kind != 'given'").select("kind", "same", "surrogate").unionByName(given)
+
+
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents with their personal data replaced; adds n_replaced (mentions).
 
@@ -218,7 +251,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
 
     searched = docs.where(signed).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     found = stage(searched.mapInArrow(find, "doc long, kind string, same string"), "personal-data")
-    named = found.join(surrogate_table(found, key), ["kind", "same"])
+    named = found.join(with_known_gender(surrogate_table(found, key)), ["kind", "same"])
     by_doc = named.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set(F.struct("kind", "same", "surrogate")).alias("__entities"))
     joined = kept.where(signed).join(by_doc, F.col(id_col).eqNullSafe(F.col("__doc")), "left").drop("__doc")
     changed = joined.mapInArrow(write, extended(kept.schema, [StructField("n_replaced", LongType())]))

@@ -330,6 +330,29 @@ def test_card_numbers_end_where_the_next_entity_starts():
         assert [value for *_, value in surrogates.entities(f"4111 1111 1111 1111 {after}")] == ["4111 1111 1111 1111", after]
 
 
+def test_a_title_is_no_name():
+    """The people are made up for the test."""
+    found = [value for *_, value in surrogates.entities("Mr Miller Mrs Baker Dr J. Smith, Frau Doktor")]
+    assert found == ["Miller", "Baker", "Smith"]
+
+
+def test_other_mentions_of_a_name_get_its_surrogate(spark):
+    """The people are made up for the test."""
+    texts = [
+        "Miller is here. Mr John Miller came. Miller said John's MILLER-file is at miller@corp.example.com; the miller left Millerton.",
+        "Dr. Miller and Prof John Baker met Herr Prof. Dr. Schmidt-Baker and Dr Ann O'Brien. O'Brien left with Schmidt.",
+    ]
+    docs = spark.createDataFrame([(i, text, "s", 1.0, 1) for i, text in enumerate(texts)], SCHEMA)
+    first, second = (row["text"] for row in surrogates.replace_personal_data(docs, b"key").orderBy("doc_id").collect())
+    family, given, again, then, once_more, upper = re.match(r"(\w+) is here. Mr (\w+) (\w+) came. (\w+) said (\w+)'s (\w+)-file is at .*; the miller left Millerton.", first).groups()
+    assert family == again == then == upper.capitalize() != "Miller" and given == once_more != "John"
+    doctor, john, baker, smith, double, ann, brien, left, last = re.match(
+        r"Dr. (\w+) and Prof (\w+) (\w+) met Herr Prof. Dr. (\w+)-(\w+) and Dr (\w+) (\w+). (\w+) left with (\w+).", second
+    ).groups()
+    assert (doctor, john, baker, brien, smith) == (family, given, double, left, last)
+    assert not {"Baker", "Schmidt", "Ann", "Brien"} & {baker, smith, ann, brien}
+
+
 def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ("ba", "be")})
     monkeypatch.setattr(surrogates, "ENDINGS", {"latin": {"family": ("n",)}})
