@@ -1,15 +1,17 @@
 """Replacing personal data by keyed surrogates of the same type and form.
 
-Found: e-mail addresses, phone numbers, payment-card and other long numbers, IP
-addresses, hexadecimal keys, and personal names after a form of address or an
+Found: e-mail addresses, phone numbers in international and national forms,
+payment-card and other long numbers, IBANs, identity numbers (US social security,
+UK national insurance, Spanish DNI), IP addresses of both versions, hexadecimal
+keys, and personal names after a form of address or an
 academic title, with every other mention of those names in the document. An
 entity gets the same surrogate in every document, different entities get
 different ones, and no surrogate is a real entity of the data: surrogates are
 drawn from a keyed hash, checked against each other and against all entities
 found, and drawn again where they clash. Without the key they can't be traced.
 
-Surrogates keep the form: punctuation, upper and lower case, script, a card
-number's check digit, and the gender that a form of address states.
+Surrogates keep the form: punctuation, upper and lower case, script, a check
+digits of cards, IBANs and DNIs, and the gender that a form of address states.
 """
 
 from __future__ import annotations
@@ -48,11 +50,13 @@ _EMAIL = r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 _HEXKEY = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])"
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _IP = rf"(?<![0-9.])(?:{_BYTE}\.){{3}}{_BYTE}(?![0-9]|\.[0-9])"
+_HEX = r"[0-9A-Fa-f]{1,4}"
+_IPV6 = rf"(?<![\w:.])(?=[A-Fa-f:]*[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX}){{0,5}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\w:]|\.[0-9])"
 _CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?!\w)"
 # What a phone or card number must not run on into, and what a number that may be complete must not either.
-_OTHER = rf"(?!{_IP}|{_HEXKEY}|{_EMAIL})"
+_OTHER = rf"(?!{_IP}|{_IPV6}|{_HEXKEY}|{_EMAIL})"
 _NEXT = rf"(?!{_CARD}|(?:19|20)[0-9]{{2}}(?![0-9]))"
-_GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])"
+_GAP = r"(?:[ .-]?\(|\)[ .-]?|[ ./-])"
 
 
 def _phone_digits(least: int, most: int) -> str:
@@ -62,6 +66,24 @@ def _phone_digits(least: int, most: int) -> str:
 
 _PLANNED = "|".join(rf"(?:{codes})(?: ?\(0\))?{_phone_digits(*lengths)}" for codes, lengths in NUMBER_LENGTHS.items())
 _SHORT = rf"[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:(?:[ .-]{_OTHER})?[0-9]{{2,4}}){{2,4}}(?![0-9])"
+# Forms without a country code: North American, and those with a trunk zero; dates are none.
+NORTH_AMERICAN = r"(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w|[.-][0-9])"
+_DATE = r"[0-9]{2}[./-][0-9]{2}[./-](?:[0-9]{4}|[0-9]{2}(?![./-]?[0-9]))"
+_TRUNK = rf"(?!{_DATE}|{_CARD})(?:0[1-9](?:[ .-][0-9]{{2}}){{4}}(?![0-9])|\(?0(?=[1-9]){_phone_digits(8, 11)})"
+_NATIONAL = rf"(?<![\w.,+/-])(?:00(?=[1-9])(?![0-9]{{11}})(?:{_PLANNED})|{NORTH_AMERICAN}|{_TRUNK})"
+
+# Length of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items())
+_SOCIAL_SECURITY = r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?!-[0-9])"
+_INSURANCE = r"[A-CEGHJ-PR-TW-Z]{2} ?[0-9]{2} ?[0-9]{2} ?[0-9]{2} ?[A-D]"
+_DNI = r"[0-9]{8}-?[A-HJ-NP-TV-Z]"
+DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+
 _UPPER = r"[^\W\d_a-zа-яßàâäæçèéêëîïñóôöœùúûü]"
 _NAME = rf"(?!(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + TITLES)})\b)(?:{_UPPER}['’])?{_UPPER}[^\W\d_]+"
 _TITLED = rf"(?:(?:{'|'.join(TITLES)})\b\.?(?: (?:med|rer|nat|phil|jur|habil|h|c|Ing)\.)* )"
@@ -70,7 +92,10 @@ PATTERNS = {
     "email": _EMAIL,
     "hexkey": _HEXKEY,
     "ip": _IP,
-    "phone": rf"(?<![\w+])\+(?:{_PLANNED}|{_SHORT})",
+    "ipv6": _IPV6,
+    "phone": rf"(?<![\w+])\+(?:{_PLANNED}|{_SHORT})|{_NATIONAL}",
+    "iban": rf"(?<!\w)(?:{_IBAN})(?!\w)",
+    "id": rf"(?<![\w.-])(?:{_SOCIAL_SECURITY}|{_INSURANCE}|{_DNI})(?!\w)",
     "number": rf"(?<![\w.])(?:{_CARD}(?![ -][0-9]{{1,3}}(?![\w-]|\.[0-9]))|[0-9](?:(?:[ -]{_OTHER})?[0-9]){{12,18}}(?!\w))",
     "male": rf"\b(?:{'|'.join(MALE_TITLES)})\.? {_TITLED}*+{_FULL_NAME}",
     "female": rf"\b(?:{'|'.join(FEMALE_TITLES)})\.? {_TITLED}*+{_FULL_NAME}",
@@ -133,7 +158,15 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
 def identity(kind: str, value: str) -> str:
     """What makes two mentions the same entity: case and punctuation of numbers and addresses don't count."""
     if kind in ("phone", "number"):
-        return re.sub(r"\(0\)|\D", "", value)  # a trunk zero in brackets is not dialled
+        digits = re.sub(r"\(0\)|\D", "", value)  # a trunk zero in brackets is not dialled
+        if kind == "phone" and re.fullmatch(NORTH_AMERICAN, value):
+            return "1" + digits[-10:]
+        return digits[2:] if kind == "phone" and value.startswith("00") else digits
+    if kind in ("iban", "id"):
+        return re.sub("[ -]", "", value)
+    if kind == "ipv6":
+        head, _, tail = ([part for part in side.split(":") if part] for side in value.lower().partition("::"))
+        return ":".join(part.lstrip("0") or "0" for part in [*head, *["0"] * (8 - len(head) - len(tail)), *tail])
     return value if kind == "ip" else value.lower()
 
 
@@ -154,6 +187,17 @@ def draw(key: bytes, kind: str, same: str, attempt: int) -> str:
 
     if kind == "ip":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
+    if kind == "ipv6":  # groups of zeros stay, so that short and long forms agree
+        return ":".join("0" if part == "0" else f"{pick(range(0x1000, 0x10000)):x}" for part in same.split(":"))
+    if kind == "iban":
+        account = "".join(pick("0123456789") if c.isdigit() else pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ") for c in same[4:])
+        return f"{same[:2]}{98 - int(''.join(str(int(c, 36)) for c in f'{account}{same[:2]}00')) % 97:02}{account}"
+    if kind == "id":
+        if same.isdigit():
+            return f"{pick(range(1, 666)):03}{pick(range(1, 100)):02}{pick(range(1, 10_000)):04}"
+        if same[0].isdigit():
+            return f"{(person := pick(range(10**7, 10**8)))}{DNI_LETTERS[person % 23]}"
+        return f"{pick('ABCEGHJKLMNPRSTWXYZ')}{pick('ABCEGHJKLMNPRSTWXYZ')}{pick(range(10**6)):06}{pick('ABCD')}"
     if kind == "hexkey":
         stream, block = "", seed
         while len(stream) < len(same):
@@ -176,8 +220,18 @@ def draw(key: bytes, kind: str, same: str, attempt: int) -> str:
 def in_form_of(surrogate: str, value: str, kind: str) -> str:
     """Write a surrogate with the punctuation and case of the mention it replaces."""
     if kind in ("phone", "number"):
-        digits = iter(surrogate)
+        own = re.sub(r"\(0\)|\D", "", value)  # may lack the country code, or have zeros before it
+        digits = iter(own[: max(0, len(own) - len(surrogate))] + surrogate[-len(own) :])
         return re.sub(r"\(0\)|\d", lambda part: part[0] if len(part[0]) > 1 else next(digits), value)
+    if kind in ("iban", "id"):
+        signs = iter(surrogate)
+        return re.sub("[0-9A-Z]", lambda _: next(signs), value)
+    if kind == "ipv6":
+        groups, tail = surrogate.split(":"), re.findall("[^:]+", value.partition("::")[2])
+        head = len(re.findall("[^:]+", value)) - len(tail)
+        parts = iter(groups[:head] + groups[len(groups) - len(tail) :])
+        written = re.sub("[^:]+", lambda part: next(parts).zfill(len(part[0])), value)
+        return written.upper() if value.isupper() else written
     if value.isupper():
         return surrogate.upper()
     return surrogate.capitalize() if value[:1].isupper() and kind in NAME_KINDS else surrogate

@@ -330,6 +330,36 @@ def test_card_numbers_end_where_the_next_entity_starts():
         assert [value for *_, value in surrogates.entities(f"4111 1111 1111 1111 {after}")] == ["4111 1111 1111 1111", after]
 
 
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        *[("phone", v) for v in ("(212) 555-0101", "212-555-0101", "1-212-555-0101", "030 12345678", "0171/1234567", "(020) 7946 0958", "01 23 45 67 89", "0049 30 12345678")],
+        *[("id", v) for v in ("123-45-6789", "AB 12 34 56 C", "12345678Z")],
+        *[("iban", v) for v in ("GB29 NWBK 6016 1331 9268 19", "DE89370400440532013000", "ES91 2100 0418 4502 0005 1332")],
+        *[("ipv6", v) for v in ("2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "fe80::1")],
+    ],
+)
+def test_national_and_other_forms_keep_their_form(kind, value):
+    """The numbers and addresses are made up for the test."""
+    assert [(k, v) for *_, k, v in surrogates.entities(f"It is {value} NEXT 12.")] == [(kind, value)]
+    written = surrogates.in_form_of(surrogates.draw(b"key", kind, surrogates.identity(kind, value), 0), value, kind)
+    assert written != value and re.sub(r"\w+", "", written) == re.sub(r"\w+", "", value)
+    assert [(k, v) for *_, k, v in surrogates.entities(written)] == [(kind, written)]
+    if kind == "iban":
+        plain = written.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_forms_of_one_entity_agree():
+    """The numbers and addresses are made up for the test."""
+    same = [("phone", "+1 (212) 555-0101", "212-555-0101"), ("phone", "+49 30 12345678", "0049 30 12345678"), ("ipv6", "2001:db8::1", "2001:0DB8:0:0:0:0:0:1")]
+    for kind, one, other in same:
+        assert surrogates.identity(kind, one) == surrogates.identity(kind, other)
+    assert surrogates.entities("On 01.02.2024 12:30, 2024-01-15 and 05/06/2024 1234 std::dec") == []
+    for number in ("0054994038693466", "0123 4567 8901 2345"):
+        assert surrogates.entities(number) == [(0, len(number), "number", number)]
+
+
 def test_a_title_is_no_name():
     """The people are made up for the test."""
     found = [value for *_, value in surrogates.entities("Mr Miller Mrs Baker Dr J. Smith, Frau Doktor")]
