@@ -29,12 +29,19 @@ EXACT = float(1 << 53)
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations by segment, scaled so that the product of two rows bounds the vectors' inner product."""
+    vectors = vectors.astype(np.float64, copy=False)
     edges = np.linspace(0, vectors.shape[1], min(segments, vectors.shape[1]) + 1).astype(int)
     parts = [vectors[:, a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
     columns = [np.sqrt(part.shape[1]) * summary(part, axis=1) for part in parts for summary in (np.mean, np.std)]
     return np.stack(columns, 1) if columns else np.zeros((len(vectors), 1))
 
 
+def _at_most(scores: np.ndarray) -> np.ndarray:
+    """Scores as floats that are not above them."""
+    rounded = scores.astype(np.float64)
+    return np.where(np.abs(rounded) >= EXACT, np.nextafter(rounded, -np.inf), rounded)
+
+
 def best_first(query: np.ndarray, score: np.ndarray, vec_id: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's k best rows, highest score first, ties by smaller id."""
     order = np.lexsort((vec_id, -score, query))
@@ -48,20 +55,22 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, to_beat: np.ndarray
     """The k best vectors for each query among those that can reach ``to_beat``: (query position, score, id)."""
     to_beat = to_beat.copy()
     levels = [(segment_statistics(queries, n), segment_statistics(vectors, n)) for n in SEGMENTS]
-    best = (np.zeros(0, np.int64), np.zeros(0, vectors.dtype), np.zeros(0, np.int64))
+    size_q, size_v = (np.sqrt((coarse**2).sum(1)) for coarse in levels[0])
+    whole = np.int64 if vectors.dtype == object else vectors.dtype
+    best = (np.zeros(0, np.int64), np.zeros(0, whole), np.zeros(0, np.int64))
     for at in range(0, len(vectors), ROWS_AT_ONCE):
         part = slice(at, at + ROWS_AT_ONCE)
         for first in range(0, len(queries), ROWS_AT_ONCE):
             some = slice(first, first + ROWS_AT_ONCE)
             (coarse_q, coarse_v), (fine_q, fine_v) = levels
             bounds = coarse_q[some] @ coarse_v[part].T
-            slack = 1 + 1e-9 * np.abs(bounds)  # for rounding in the bounds
+            slack = 1 + 1e-9 * np.outer(size_q[some], size_v[part])  # for rounding in the bounds
             q, v = np.nonzero((bounds + slack >= to_beat[some, None]) & (query_ids[some, None] != ids[None, part]))
             q, v = q + first, v + at
             bounds = np.einsum("ij,ij->i", fine_q[q], fine_v[v])
-            near = bounds + 1 + 1e-9 * np.abs(bounds) >= to_beat[q]
+            near = bounds + 1 + 1e-9 * size_q[q] * size_v[v] >= to_beat[q]
             q, v = q[near], v[near]
-            scores = (queries[q] * vectors[v]).sum(1)
+            scores = (queries[q] * vectors[v]).sum(1).astype(whole)
             enough = scores >= to_beat[q]
             best = tuple(np.concatenate(pair) for pair in zip(best, (q[enough], scores[enough], ids[v[enough]]), strict=True))
         keep = best_first(*best, k)
@@ -69,7 +78,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, to_beat: np.ndarray
         full = np.bincount(best[0], minlength=len(queries)) == k
         last = np.r_[best[0][1:] != best[0][:-1], True] if len(keep) else np.zeros(0, bool)
         reached = last & full[best[0]]
-        to_beat[best[0][reached]] = np.maximum(to_beat[best[0][reached]], best[1][reached].astype(float))
+        to_beat[best[0][reached]] = np.maximum(to_beat[best[0][reached]], _at_most(best[1][reached]))
     return best
 
 
@@ -106,7 +115,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
             if np.abs(wanted).max(initial=0) * np.abs(known).max(initial=0) * max(1, wanted.shape[1]) >= EXACT:
                 wanted, known = (np.vectorize(int, otypes=[object])(x) for x in (wanted, known))
             query_ids, ids = (t.column("vec_id").to_numpy() for t in (asked_for, stored))
-            to_beat = asked_for.column("to_beat").to_numpy().astype(float)
+            to_beat = _at_most(asked_for.column("to_beat").to_numpy())
             q, scores, found = search_block(wanted, query_ids, np.nan_to_num(to_beat, nan=-np.inf), known, ids, k)
             return pa.table({"query_id": query_ids[q], "vec_id": found, "score": pa.array([int(s) for s in scores], pa.int64())})
         return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})

@@ -279,6 +279,16 @@ def test_search_matches_all_products(spark):
     assert vector_search.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_search_is_exact_for_large_components(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-1_000_000, 1_000_000, (40, 64)).astype(float)
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = [[256 * int(x) for x in row] for row in vectors]
+    scores = [(-sum(a * b for a, b in zip(whole[0], other, strict=True)), i) for i, other in enumerate(whole) if i]
+    found = vector_search.top_k(frame, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [(-row["score"], row["vec_id"]) for row in found] == sorted(scores)[:5]
+
+
 def test_quality_is_learned_from_labels(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     scored = jobs.document_quality(spark, folder)
