@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.llm import host_rules, line_dedup, mixing, near_duplicates, packing, passage_dedup, quality_classifier, surrogates, token_files, vector_search
+from billtide.llm import clustering, decontamination, host_rules, line_dedup, mixing, near_duplicates, packing, passage_dedup, prefix_trie, quality_classifier, surrogates, token_files, vector_search
 from billtide.llm.common import stage
 from billtide.session import run_dir
 
@@ -115,3 +115,22 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Group all documents that share four fifths of their four-word shingles."""
     return near_duplicates.near_duplicates(documents(spark, tables), threshold=0.8, shingle_words=4)
+
+
+def documents_with_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document repeats windows of ten words from benchmark items, and which items."""
+    found = decontamination.find_benchmark_passages(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    items = F.sha2(F.array_join("item_ids", ",").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"), "contaminated")
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding of 64 components in one of eight clusters, with the clusters' spread."""
+    return clustering.cluster_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"), clusters=8, iterations=10)
+
+
+def conversation_prefixes(spark: SparkSession, tables: str) -> DataFrame:
+    """The trie of all conversations, each opened with up to three turns of the first in its block of twenty."""
+    conv = F.col("conv_id")
+    head = F.crc32(conv.cast("string").cast("binary")) % 4
+    return prefix_trie.prefix_trie(spark.read.parquet(f"{tables}/conversations.parquet"), base=conv - F.pmod(conv, F.lit(20)), head=head)
