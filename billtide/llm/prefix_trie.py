@@ -61,6 +61,7 @@ def stored_turns(turns: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2(F.concat(F.length(role).cast("string"), F.lit(":"), role, text).cast("binary"), 256))
     narrow = turns.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id"), "turn", role.alias("role"), digest.alias("digest"), word_count(text).alias("words"))
     order = [F.col("conv_id"), F.col("turn").asc_nulls_first(), F.col("role"), F.col("digest")]
+    narrow = stage(narrow, "turn-digests")  # sampling the ranges reads it once more
     ranged = narrow.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
