@@ -15,7 +15,6 @@ own and renames the finished file, so a repeated task leaves the same shard.
 
 from __future__ import annotations
 
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,9 +31,29 @@ ENCODE_ROWS = 512
 SHARD_COLUMNS = "shard int, documents long, tokens long"
 
 
-def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder (a URI or an absolute path) and the folder's path in it."""
-    return fs.FileSystem.from_uri(folder if ":/" in folder else f"file://{os.path.abspath(folder)}")
+#: What pyarrow calls the file systems that Spark knows under other names.
+_OTHER_NAMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def located(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI that every executor reads alike.
+
+    A path without a scheme lies on the file system that Spark takes for its
+    default, not on each machine's own disk.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    scheme, _, rest = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().partition(":")
+    uri = f"{_OTHER_NAMES.get(scheme, scheme)}:{rest if rest.startswith('//') else '//' + rest}"
+    try:
+        file_system(uri)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+        raise ValueError(f"token files can't be written to {folder!r}: no file system for {scheme!r} outside Spark") from error
+    return uri
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it."""
+    return fs.FileSystem.from_uri(uri)
 
 
 def write_token_files(
@@ -85,6 +104,7 @@ def write_token_files(
             names=["shard", "documents", "tokens"],
         )
 
+    folder = located(spark, folder)
     store, path = file_system(folder)
     store.create_dir(path, recursive=True)
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -99,6 +119,7 @@ def read_token_files(spark: SparkSession, folder: str, shards: list[tuple[int, i
     Returns doc_id, start (ids of all documents before it), n_tokens and
     ids_crc32 (of its ids as little-endian unsigned 32-bit integers).
     """
+    folder = located(spark, folder)
     bases, total = [], 0
     for shard, tokens in sorted(shards):
         bases.append((shard, total, tokens))

@@ -161,6 +161,12 @@ def test_packs_of_members_are_compared_with_each_other(docs, monkeypatch):
     assert near_duplicates.near_duplicates(docs).orderBy("doc_id").collect() == whole
 
 
+def test_token_files_lie_where_spark_looks_for_them(spark):
+    assert token_files.located(spark, "/data/tokens") == token_files.located(spark, "file:/data/tokens") == "file:///data/tokens"
+    with pytest.raises(ValueError, match="no file system for 'http'"):
+        token_files.located(spark, "http://store/tokens")
+
+
 def test_token_files_round_trip(spark, docs, rows, nothing, scratch):
     file = jobs.default_tokenizer()
     tokenizer = Tokenizer.from_file(file)
