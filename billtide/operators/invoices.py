@@ -207,7 +207,7 @@ def invoice_load_counts(items: DataFrame, page_counts: DataFrame, prefix: str =
         F.count("id").alias("distinct_ids"),
         F.count_if(is_g).alias("g_invoices"),
         F.coalesce(F.sum(F.when(is_g, F.col("line_count"))), F.lit(0)).cast("bigint").alias("g_lines"),
-        F.count_if(is_g & F.col("line_count").isNull()).alias("g_without_lines"),
+        F.count_if(is_g & (F.coalesce("line_count", F.lit(0)) == 0)).alias("g_without_lines"),
         F.count_if(F.col("invoice_id").isNotNull() & F.col("listings").isNull()).alias(
             "unlisted_line_invoices"
         ),

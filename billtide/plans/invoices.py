@@ -170,7 +170,7 @@ SELECT
     (SELECT coalesce(sum(n), 0) FROM per_invoice WHERE starts_with(invoice_id, 'G')
         AND invoice_id IN (SELECT id FROM ids)) AS g_lines,
     (SELECT count(*) FROM ids WHERE starts_with(id, 'G')
-        AND id NOT IN (SELECT invoice_id FROM per_invoice)) AS g_without_lines,
+        AND id NOT IN (SELECT invoice_id FROM per_invoice WHERE n > 0)) AS g_without_lines,
     (SELECT count(*) FROM per_invoice WHERE invoice_id NOT IN (SELECT id FROM ids)) AS unlisted_line_invoices"""
 
 PERIOD_DATES_SQL = f"""WITH {ITEMS_CTE}

@@ -10,8 +10,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billtide.functions.jsontext import json_keys
-from billtide.functions.money import exact_sum, money
+from billtide.functions.jsontext import is_json_object, json_keys
+from billtide.functions.money import exact_sum, money, unrounded, unrounded_sum
 from billtide.functions.text import is_blank
 from billtide.functions.urls import account_url, blob_currency, blob_month_text, blob_snapshot, container_path
 from billtide.operators import reconcile as rc
@@ -370,7 +370,7 @@ def snapshot_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = ex.snapshot_lines(export_lines_of(spark, tables_dir), files)
     line = F.col("line")
     parsed = lines.withColumn("_raw", ex.parse_json_fields(line, ["BillingPreTaxTotal"]))
-    is_record = ~is_blank(line) & F.col("_raw").isNotNull() & F.col("_raw")[ex.CORRUPT_FIELD].isNull()
+    is_record = ~is_blank(line) & is_json_object(line)
     amount = F.col("_raw")["BillingPreTaxTotal"].try_cast("double")
     stats = parsed.groupBy(*ex.SNAPSHOT_KEY).agg(
         F.count_if(is_record).alias("records"),
@@ -424,8 +424,8 @@ def usage_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(*key, *group)
         .agg(
             F.count(F.lit(1)).alias("records"),
-            exact_sum(F.col("Quantity")).alias("quantity"),
-            exact_sum(F.col("BillingPreTaxTotal")).alias("total"),
+            unrounded_sum(F.col("Quantity")).alias("quantity"),
+            unrounded_sum(F.col("BillingPreTaxTotal")).alias("total"),
         )
     )
     by_time = Window.partitionBy("billing_month_text", "currency").orderBy("snapshot")
@@ -456,10 +456,10 @@ def usage_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         change.alias("change"),
         F.col("old.records").alias("prev_records"),
         F.col("new.records").alias("records"),
-        F.col("old.quantity").cast("double").alias("prev_quantity"),
-        F.col("new.quantity").cast("double").alias("quantity"),
-        F.col("old.total").cast("double").alias("prev_total"),
-        F.col("new.total").cast("double").alias("total"),
+        unrounded(F.col("old.quantity")).alias("prev_quantity"),
+        unrounded(F.col("new.quantity")).alias("quantity"),
+        unrounded(F.col("old.total")).alias("prev_total"),
+        unrounded(F.col("new.total")).alias("total"),
     )
 
 

@@ -27,6 +27,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     # Small inputs still split across cores; large files keep 128 MB splits.
     "spark.sql.files.openCostInBytes": str(1 << 20),
@@ -55,9 +56,10 @@ def build_session(
 
 
 def apply_sql_defaults(spark: SparkSession) -> None:
-    """Pin the runtime SQL settings the jobs depend on (UTC, ANSI)."""
+    """Pin the runtime SQL settings the jobs depend on (UTC, ANSI, the last of a JSON object's repeated keys counts)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -308,6 +308,8 @@ def test_load_counts_cover_unlisted_and_lineless_invoices(spark, scratch):
             {"invoice_id": "G1", "items": [line("A", 1.0), line("B", 2.0)]},
             {"invoice_id": "g3", "items": [line("C", 3.0)]},
             {"invoice_id": "G9", "items": [line("D", 4.0)]},
+            {"invoice_id": "G2", "page_no": 1, "items": []},
+            {"invoice_id": "G2", "page_no": 2, "items": None},
         ],
     )
     row = invoices.invoice_load_counts(spark, scratch).collect()[0]

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from billtide.plans import audit, extracts, invoices, lines, reconciliation, usage, usage_pages
+from billtide.plans import audit, charges, customers, extracts, invoices, lines, reconciliation, records, usage, usage_costs, usage_pages
 from billtide.sources.tables import BILLING_TABLES
 from billtide.streaming import row_counts, usage_snapshots
 from billtide.streaming.usage_pages import stage_usage_pages
@@ -86,6 +86,14 @@ PAIRS = {
     "usage_vs_invoiced": (reconciliation.usage_vs_invoiced, reconciliation.USAGE_VS_INVOICED_SQL),
     "scan_invoices": (invoices.scan_invoices, invoices.ALL_ITEMS_SQL),
     "invoice_preview": (invoices.invoice_preview, invoices.FIRST_ITEMS_SQL),
+    "daily_charge_allocation": (charges.daily_charge_allocation, charges.DAILY_ALLOCATION_SQL),
+    "double_billed_periods": (charges.double_billed_periods, charges.DOUBLE_BILLED_SQL),
+    "cost_by_tag": (usage_costs.cost_by_tag, usage_costs.COST_BY_TAG_SQL),
+    "usage_cost_spikes": (usage_costs.usage_cost_spikes, usage_costs.COST_SPIKES_SQL),
+    "open_month_forecast": (usage_costs.open_month_forecast, usage_costs.FORECAST_SQL),
+    "scan_records": (records.scan_records, records.FIELD_PROFILE_SQL),
+    "customer_name_history": (customers.customer_name_history, customers.NAME_HISTORY_SQL),
+    "spend_change_breakdown": (customers.spend_change_breakdown, customers.SPEND_CHANGE_SQL),
     "filter_invoices_previous_month": (
         invoices.filter_invoices_previous_month,
         invoices.G_ITEMS_OF_PREVIOUS_MONTH_SQL,
