@@ -2,7 +2,8 @@
 
 Each extract selects invoices (prefix ``G`` and a period rule), joins their
 lines, cleans them and writes one output. The join on the invoice id replaces
-a per-invoice request loop: all chosen invoices are extracted in one job.
+a per-invoice request loop: all chosen invoices are extracted in one job. What an
+extract returns is its output read back, so the lines are joined and cleaned once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from billtide.operators import lines as ln
 from billtide.plans.common import ITEMS_CTE, LINES_CTE, lines_of, output_dir_for, periods_of
 from billtide.plans.lines import CHARGE_START_EXPR
 from billtide.schemas import LINE_FIELDS, NESTED_LINE_FIELDS, NOISE_FIELDS, line_fields_without
-from billtide.sinks.files import write_csv, write_parquet
+from billtide.sinks.files import write_csv, write_parquet, written_csv
 
 EXTRACT_FIELDS = line_fields_without(*NOISE_FIELDS)
 SPLIT_FIELDS = line_fields_without(*NESTED_LINE_FIELDS)
@@ -49,9 +50,9 @@ def charge_month_split(
         "invoice_id", *SPLIT_FIELDS, "billing_month"
     )
     rejects = ln.charge_date_rejects(classified)
-    write_csv(accepted, f"{out}/by_charge_month", partition_by=["billing_month", "invoice_id"])
     write_csv(rejects, f"{out}/rejects")
-    return accepted
+    written = written_csv(accepted, f"{out}/by_charge_month", partition_by=["billing_month", "invoice_id"])
+    return ln.lines_of_invoices(written, targets).select(accepted.columns)
 
 
 def period_invoice_lines(spark: SparkSession, tables_dir: str, month: str, targets: DataFrame) -> DataFrame:
@@ -68,8 +69,8 @@ def period_invoice_extract(
     out = output_dir_for(spark, "period_invoice_extract", output_dir)
     targets = inv.target_invoices(periods_of(spark, tables_dir), [month])
     rows = period_invoice_lines(spark, tables_dir, month, targets)
-    write_csv(rows, f"{out}/by_invoice", partition_by=["invoice_id"])
-    return rows
+    written = written_csv(rows, f"{out}/by_invoice", partition_by=["invoice_id"])
+    return ln.lines_of_invoices(written, targets).select(rows.columns)
 
 
 def latest_period_invoice_extract(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-15") -> DataFrame:
@@ -109,8 +110,7 @@ def monthly_invoice_extract(
     pending = targets.join(inv.done_ids(spark, done), "id", "left_anti")
     if pending.isEmpty():
         return rows.limit(0)
-    write_csv(rows, f"{out}/snapshot")
-    return rows
+    return written_csv(rows, f"{out}/snapshot")
 
 
 def backfill_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,16 +129,14 @@ def invoice_backfill_by_month(spark: SparkSession, tables_dir: str, output_dir:
     """
     out = output_dir_for(spark, "invoice_backfill_by_month", output_dir)
     rows = backfill_rows(spark, tables_dir)
-    write_csv(rows, f"{out}/by_invoice_month", partition_by=["invoice_month"])
-    return rows
+    return written_csv(rows, f"{out}/by_invoice_month", partition_by=["invoice_month"])
 
 
 def invoice_full_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every G invoice's cleaned lines as one combined CSV output, overwritten."""
     out = output_dir_for(spark, "invoice_full_load", output_dir)
     rows = backfill_rows(spark, tables_dir)
-    write_csv(rows, f"{out}/full_load")
-    return rows
+    return written_csv(rows, f"{out}/full_load")
 
 
 def write_parquet_by_invoice(
@@ -157,7 +155,8 @@ def write_parquet_by_invoice(
     lines = ln.lines_of_invoices(lines_of(spark, tables_dir), targets, ["billing_month"])
     rows = lines.select("invoice_id", "billing_month", *LINE_FIELDS)
     write_parquet(rows, f"{out}/by_invoice", partition_by=["billing_month", "invoice_id"])
-    return rows
+    written = spark.read.schema(rows.schema).parquet(f"{out}/by_invoice")
+    return ln.lines_of_invoices(written, targets).select(rows.columns)
 
 
 # DuckDB statements of what the jobs above return with default parameters.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from functools import reduce
@@ -18,6 +19,7 @@ from billtide.operators import reconcile as rc
 from billtide.plans.common import output_dir_for
 from billtide.schemas import USAGE_FIELD_NAMES, USAGE_FIELDS, USAGE_TABLE_COLUMNS
 from billtide.session import apply_sql_defaults
+from billtide.sinks.files import write_parquet
 from billtide.sinks.usage_table import UsageTable
 from billtide.sources import exports as ex
 from billtide.sources.tables import read_billing_table
@@ -240,15 +242,17 @@ def append_usage(
 ) -> DataFrame:
     """Append one snapshot's records, stamped with ``billing_month``; no dedup.
 
-    Returns the appended batch.
+    The parsed batch is kept under ``<out>/appended`` and returned from there.
     """
-    table = _table(spark, "append_usage", output_dir)
+    out = output_dir_for(spark, "append_usage", output_dir)
+    table = UsageTable(spark, f"{out}/usage").create_if_absent()
     records = scan_usage_export(spark, tables_dir, export_month, currency, snapshot)
     batch = records.withColumn("billing_month", F.lit(str(billing_month)[:10]).cast("date")).select(
         *USAGE_TABLE_COLUMNS
     )
-    table.append(batch)
-    return batch
+    kept = spark.read.schema(batch.schema).parquet(write_parquet(batch, f"{out}/appended/{uuid.uuid4().hex}"))
+    table.append(kept)
+    return kept
 
 
 def reload_billing_month(
@@ -262,7 +266,9 @@ def reload_billing_month(
     """Replace one month in a usage table with its latest snapshot per currency.
 
     Without a ``table`` the job builds the history table first and reloads the
-    month on top of it. Running it again yields the same table.
+    month on top of it. Running it again yields the same table. The new month is
+    written beside the old one and published when complete, so queries that run
+    meanwhile see one or the other.
     """
     if table is None:
         table = _table(spark, "reload_billing_month", output_dir)
@@ -271,7 +277,7 @@ def reload_billing_month(
     batch = current_usage_records(
         spark, tables_dir, keep=["billing_month"], months=[month], currencies=currencies
     )
-    table.replace(batch.select(*USAGE_TABLE_COLUMNS))
+    table.publish(batch.select(*USAGE_TABLE_COLUMNS))
     return table.read().filter(F.col("billing_month") == F.lit(f"{month[:4]}-{month[4:6]}-01").cast("date"))
 
 

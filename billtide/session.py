@@ -93,6 +93,26 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/billtide/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _located(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, if they are missing."""
+    fs, hadoop_path = _located(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    fs, from_path = _located(spark, source)
+    _, to_path = _located(spark, target)
+    fs.mkdirs(to_path.getParent())
+    if fs.exists(to_path) or not fs.rename(from_path, to_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (read-only check)."""
     jvm = spark.sparkContext._jvm

@@ -8,8 +8,9 @@ huge invoice or month) across several tasks instead of one.
 
 The CSV dialect keeps text intact: quotes are escaped by doubling, leading and
 trailing spaces are kept, and values with commas, quotes or newlines are
-quoted. Empty text and null are both written as an empty field. Doubles are
-written as plain decimal text (``41606828.14``, not ``4.160682814E7``).
+quoted. A null is an empty field and empty text a pair of quotes, so both can be
+read back. Doubles are written as plain decimal text (``41606828.14``, not
+``4.160682814E7``) where 18 places hold them.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
     "nullValue": "",
 }
 
+# What an empty pair of quotes is read as at first: a private character, as Spark takes empty text for null.
+_QUOTED_NOTHING = "\ue000"
+
 
 def _prepare(df: DataFrame, partition_by: Sequence[str], single_file: bool, rebalance: bool) -> DataFrame:
     if single_file:
@@ -49,9 +52,10 @@ def _writer(df: DataFrame, mode: str, partition_by: Sequence[str], single_file:
 def plain_number(value: Column) -> Column:
     """A double as plain decimal text: its shortest digits, no exponent.
 
-    Values beyond 20 integer digits, NaN and infinities keep Spark's own text.
+    Values beyond 20 integer digits or 18 places, NaN and infinities keep Spark's own text.
     """
-    text = value.try_cast(T.DecimalType(38, 18)).cast("string")
+    plain = value.try_cast(T.DecimalType(38, 18))
+    text = F.when(plain.cast("double") == value, plain.cast("string"))
     trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     return F.when(value.isNull(), F.lit(None)).otherwise(F.coalesce(trimmed, value.cast("string")))
 
@@ -84,10 +88,17 @@ def write_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV output written by :func:`write_csv` (multi-line values allowed)."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", _QUOTED_NOTHING)
+    df = (reader if schema is None else reader.schema(schema)).csv(path)
+    return df.select(
+        *[F.when(F.col(f"`{f.name}`") == _QUOTED_NOTHING, "").otherwise(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema]
+    )
+
+
+def written_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as CSV and return it as read back from there, with its own columns and types."""
+    write_csv(df, path, partition_by)
+    return read_csv(df.sparkSession, path, df.schema).select(df.columns)
 
 
 def write_parquet(

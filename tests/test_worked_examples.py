@@ -131,3 +131,14 @@ def test_usage_jobs(spark, tables):
         (JULY, "INR", SECOND, 3, 0, 3.01, FIRST, 2),
         (AUGUST, "USD", "202408200000", 1, 0, 4.0, None, None),
     ]
+
+
+def test_extracts_return_their_output(spark, tables, scratch, monkeypatch):
+    from billtide.sinks import files
+
+    texts = ['a "b", c', "", None, " x ", "two\r\nlines", "back\\", "-0.1"]
+    df = spark.createDataFrame([(i, t, 1 / 2400, "m" if i % 2 else "n") for i, t in enumerate(texts)], "i int, t string, d double, part string")
+    assert rows(files.written_csv(df, f"{scratch}/texts", ["part"])) == rows(df)
+    whole = extracts.invoice_full_load(spark, tables, output_dir=f"{scratch}/whole").count()
+    monkeypatch.setattr(files, "_plain_doubles", lambda written: written.limit(1))  # a sink that loses rows
+    assert (whole, extracts.invoice_full_load(spark, tables, output_dir=f"{scratch}/broken").count()) == (5, 1)
