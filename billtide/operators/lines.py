@@ -32,18 +32,6 @@ def default_subscription_dates(lines: DataFrame) -> DataFrame:
     return out
 
 
-def stringify_nested(lines: DataFrame) -> DataFrame:
-    """Write struct, array and map columns as compact JSON text (for CSV)."""
-    nested = {
-        field.name
-        for field in lines.schema.fields
-        if field.dataType.typeName() in ("struct", "array", "map")
-    }
-    return lines.select(
-        *[nested_to_json(F.col(c)).alias(c) if c in nested else F.col(c) for c in lines.columns]
-    )
-
-
 def clean_invoice_lines(lines: DataFrame) -> DataFrame:
     """Noise fields removed and subscription dates defaulted; no line removed."""
     return default_subscription_dates(drop_noise_columns(lines))
@@ -106,21 +94,6 @@ def sort_by_sku_subscription(lines: DataFrame) -> DataFrame:
     return lines.orderBy(F.col("skuName").asc_nulls_last(), F.col("subscriptionId").asc_nulls_last())
 
 
-def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column missing from one side is null there."""
-    frames = list(frames)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
-def extract_columns(lines: DataFrame, drop: Iterable[str] = NOISE_FIELDS) -> list[str]:
-    """Line fields kept by an extract, in API order."""
-    dropped = set(drop)
-    return [name for name in LINE_FIELDS if name in lines.columns and name not in dropped]
-
-
 def stringify_line_fields(lines: DataFrame) -> DataFrame:
     """The nested line fields (attributes, qualifiers) as compact JSON text."""
     out = lines

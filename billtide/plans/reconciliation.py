@@ -18,38 +18,44 @@ from billtide.plans.lines import CHARGE_START_EXPR
 from billtide.plans.usage import EXPORT_CTE, current_usage_records
 from billtide.sinks.files import write_csv
 
-AMOUNT_FIELDS = ["customerName", "totalForCustomer"]
+#: Line field that customers are matched on; ``customerId`` keeps renamed customers together.
+DEFAULT_KEY = "customerName"
 
 
-def lines_with_period(spark: SparkSession, tables_dir: str, months: list[str] | None = None) -> DataFrame:
-    """Lines (name and amount) tagged with their invoice's period month, any prefix."""
+def lines_with_period(spark: SparkSession, tables_dir: str, months: list[str] | None = None, key: str = DEFAULT_KEY) -> DataFrame:
+    """Lines (``key`` and amount) tagged with their invoice's period month, any prefix."""
     periods = periods_of(spark, tables_dir)
     if months is not None:
         periods = periods.filter(F.col("period_month").isin(months))
     side = periods.select(F.col("id").alias("invoice_id"), "period_month")
-    return lines_of(spark, tables_dir, AMOUNT_FIELDS).join(side, "invoice_id")
+    return lines_of(spark, tables_dir, [key, "totalForCustomer"]).join(side, "invoice_id")
 
 
-def monthly_customer_totals(spark: SparkSession, tables_dir: str, months: list[str] | None = None) -> DataFrame:
-    """Exact totals per (period_month, customer_name), one aggregation for all months."""
-    lines = lines_with_period(spark, tables_dir, months)
-    return lines.groupBy("period_month", F.col("customerName").alias("customer_name")).agg(
+def monthly_customer_totals(
+    spark: SparkSession, tables_dir: str, months: list[str] | None = None, key: str = DEFAULT_KEY
+) -> DataFrame:
+    """Exact totals per month and customer, one aggregation for all months.
+
+    ``customer_name`` holds the values of ``key``.
+    """
+    lines = lines_with_period(spark, tables_dir, months, key)
+    return lines.groupBy("period_month", F.col(key).alias("customer_name")).agg(
         F.count(F.lit(1)).alias("line_count"),
         exact_sum(F.col("totalForCustomer")).alias("total"),
     )
 
 
 def reconciliation_detail(
-    spark: SparkSession, tables_dir: str, month_a: str = "2024-07", month_b: str = "2024-08"
+    spark: SparkSession, tables_dir: str, month_a: str = "2024-07", month_b: str = "2024-08", key: str = DEFAULT_KEY
 ) -> DataFrame:
     """Detail rows: ``customer_name``, ``total_a``, ``total_b``, ``diff``, sorted."""
-    totals = monthly_customer_totals(spark, tables_dir, [month_a, month_b])
+    totals = monthly_customer_totals(spark, tables_dir, [month_a, month_b], key)
     return rc.sort_by_diff(rc.period_diff(totals, "period_month", month_a, month_b))
 
 
-def customer_totals(spark: SparkSession, tables_dir: str, month: str = "2024-07") -> DataFrame:
-    """Line count and total per customer name for one billing month."""
-    exact = monthly_customer_totals(spark, tables_dir, [month])
+def customer_totals(spark: SparkSession, tables_dir: str, month: str = "2024-07", key: str = DEFAULT_KEY) -> DataFrame:
+    """Line count and total per customer (by ``key``) for one billing month."""
+    exact = monthly_customer_totals(spark, tables_dir, [month], key)
     return exact.select(
         "customer_name", "line_count", F.round(F.col("total"), 2).cast("double").alias("total")
     )
@@ -61,16 +67,19 @@ def period_reconciliation(
     month_a: str = "2024-07",
     month_b: str = "2024-08",
     output_dir: str | None = None,
+    key: str = DEFAULT_KEY,
 ) -> DataFrame:
     """Reconcile two months and write the detail and header CSV reports.
 
+    Customers match on the line field ``key``, whose values ``customer_name`` holds.
+
     The detail is persisted once and feeds both reports and the returned
     rows. Reports land in ``<output_dir>/recon_detail`` (part files in diff
     order, written in parallel) and ``<output_dir>/recon_header`` (one row,
     one file).
     """
     out = output_dir_for(spark, "period_reconciliation", output_dir)
-    detail = reconciliation_detail(spark, tables_dir, month_a, month_b).persist()
+    detail = reconciliation_detail(spark, tables_dir, month_a, month_b, key).persist()
     write_csv(detail, f"{out}/recon_detail")
     write_csv(rc.recon_header(detail), f"{out}/recon_header", single_file=True)
     return detail

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billtide.functions.money import proportion
-from billtide.plans import charges, customers, usage, usage_costs
+from billtide.plans import charges, currencies, customers, reconciliation, usage, usage_costs
 from tests.builders import export_folder, invoice_item, line, write_exports, write_invoice_pages, write_line_pages
 from tests.test_usage import record, snapshot
 
@@ -195,3 +195,41 @@ def test_snapshots_keep_every_digit_and_count_only_whole_objects(spark, scratch)
     write_usage(spark, scratch, lines)
     assert rows(usage.usage_snapshot_changes(spark, scratch), "prev_quantity", "quantity") == [(1.0, small)]
     assert rows(usage.export_snapshot_growth(spark, scratch), "records", "bad_lines") == [(1, 0), (1, 1)]
+
+
+def test_customers_can_be_matched_by_id(spark, two_months):
+    assert rows(reconciliation.reconciliation_detail(spark, two_months, key="customerId")) == [("c1", 18.01, 9.5, 8.51), ("c2", 10.0, 10.0, 0.0), (None, None, None, None)]
+    assert rows(reconciliation.customer_totals(spark, two_months, key="customerId")) == [("c1", 3, 18.01), ("c2", 1, 10.0)]
+
+
+def test_amounts_are_converted_at_the_last_known_rate(spark, scratch):
+    def rated(day_, rate, **extra):
+        return record("c", 1.0, **{"PricingCurrency": "USD", "PCToBCExchangeRate": rate, "PCToBCExchangeRateDate": day_ and f"{day_}T00:00:00Z", **extra})
+
+    rates = [rated("2024-07-01", 80.0), rated("2024-07-01", 80.0), rated("2024-07-10", 100.0), rated("2024-07-12", 0), rated(None, 5.0), rated("2024-07-05", 1.0, PricingCurrency="INR")]
+    write_usage(spark, scratch, {("202408030000", "202407"): rates})
+    lines = [
+        charge(160.0, "2024-07-01", None),
+        charge(160.0, "2024-07-09", None),
+        charge(100.5, "2024-07-10", None),
+        charge(100.0, "2030-01-01", None),
+        charge(100.0, "2024-06-30", None),
+        charge(7.0, "2020-01-01", None, currency="USD"),
+        charge(7.0, "2024-07-10", None, currency="EUR"),
+        charge(7.0, None, None),
+        charge(None, "2024-07-10", None),
+    ]
+    write_line_pages(spark, scratch, [{"invoice_id": "G1", "items": lines}])
+    found = rows(currencies.lines_in_one_currency(spark, scratch), "position", "rate_date", "converted", "problem")
+    first, second = day("2024-07-01"), day("2024-07-10")
+    assert found == [
+        (0, first, 2.0, None),
+        (1, first, 2.0, None),
+        (2, second, 1.01, None),
+        (3, second, 1.0, None),
+        (4, None, None, "no rate"),
+        (5, None, 7.0, None),
+        (6, None, None, "no rate"),
+        (7, None, None, "no charge date"),
+        (8, second, None, "no amount"),
+    ]

@@ -9,9 +9,9 @@ import os
 import duckdb
 import pytest
 
-from billtide.plans import audit, charges, customers, extracts, invoices, lines, reconciliation, records, usage, usage_costs, usage_pages
+from billtide.plans import audit, charges, currencies, customers, extracts, invoices, lines, reconciliation, records, usage, usage_costs, usage_pages
 from billtide.sources.tables import BILLING_TABLES
-from billtide.streaming import row_counts, usage_snapshots
+from billtide.streaming import file_gaps, row_counts, usage_snapshots
 from billtide.streaming.usage_pages import stage_usage_pages
 
 PAIRS = {
@@ -91,6 +91,8 @@ PAIRS = {
     "cost_by_tag": (usage_costs.cost_by_tag, usage_costs.COST_BY_TAG_SQL),
     "usage_cost_spikes": (usage_costs.usage_cost_spikes, usage_costs.COST_SPIKES_SQL),
     "open_month_forecast": (usage_costs.open_month_forecast, usage_costs.FORECAST_SQL),
+    "stream_export_file_gaps": (file_gaps.stream_export_file_gaps, file_gaps.FILE_GAPS_SQL),
+    "lines_in_one_currency": (currencies.lines_in_one_currency, currencies.LINES_IN_DOLLARS_SQL),
     "scan_records": (records.scan_records, records.FIELD_PROFILE_SQL),
     "customer_name_history": (customers.customer_name_history, customers.NAME_HISTORY_SQL),
     "spend_change_breakdown": (customers.spend_change_breakdown, customers.SPEND_CHANGE_SQL),
