@@ -2,7 +2,11 @@
 
 Each stage takes ``(spark, docs, tables)`` and returns a DataFrame, which is
 stored and read again as the next stage's ``docs``. All but the last keep the
-columns of ``documents``.
+columns of ``documents``, whatever else they hold and are called.
+
+Rows are documents of their own even if they share an id or have none. Null and
+empty texts go through every stage: they are scored like any text, lose no lines,
+are near duplicates of nothing and take no room in the mix.
 """
 
 from __future__ import annotations
@@ -15,28 +19,51 @@ from billtide.llm.common import stage
 from billtide.session import run_dir
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """doc_id, text, source and ``given``, a struct of all columns but the text.
+
+    Here doc_id tells every row from all others. The documents' own ids serve
+    where they do that; otherwise rows are numbered, and stored so that they keep
+    their numbers.
+    """
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("given")
+    clashing = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 or doc_id is null")
+    if clashing.isEmpty():
+        return docs.select("doc_id", "text", "source", given)
+    return stage(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", "source", given), "numbered-documents")
+
+
+def as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows with the columns of ``docs`` again."""
+    return rows.select(*[F.col(c) if c == "text" else F.col("given")[c].alias(c) for c in docs.columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that the quality classifier does not reject."""
     model = jobs.quality_model(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return quality_classifier.score(docs, model).where(F.col("score") >= jobs.LEAST_QUALITY).select(docs.columns)
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("given")
+    scored = quality_classifier.score(docs.select("text", given), model)
+    return as_given(scored.where(F.col("score") >= jobs.LEAST_QUALITY), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop lines that an earlier document has; the stated length follows the text."""
-    cleaned = line_dedup.deduplicate_lines(docs, run_dir(spark, "line-index"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = as_given(line_dedup.deduplicate_lines(with_own_ids(docs), run_dir(spark, "line-index")), docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_own_ids(docs)
+    dropped = near_duplicates.near_duplicates(rows).where("not kept").select("doc_id")
+    return as_given(rows.join(dropped, "doc_id", "left_anti"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Mix the sources by their weights; documents come in the order of the mix, some more than once."""
-    sizes = jobs.sized(docs)
-    return mixing.mixed_documents(docs, mixing.mix(sizes, mixing.source_targets(mixing.weights_in_turn(sizes))))
+    rows = with_own_ids(docs)
+    sizes = jobs.sized(rows)
+    return as_given(mixing.mixed_documents(rows, mixing.mix(sizes, mixing.source_targets(mixing.weights_in_turn(sizes)))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
