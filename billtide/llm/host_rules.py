@@ -141,4 +141,5 @@ def apply_host_rules(ruled: DataFrame, limit: float = 0.5) -> DataFrame:
     verdicts = host_verdicts(ruled, limit).select(F.col("host").alias("__host"), "shrunk_rate", "host_kept")
     joined = ruled.join(verdicts, F.col("host") == F.col("__host"), "left")
     kept = ~F.col("base_failed") & F.coalesce(F.col("host_kept"), F.lit(True))
-    return joined.withColumn("kept", kept).drop("__host", "host_kept")
+    last = ("host", "shrunk_rate")
+    return joined.select(*[c for c in ruled.columns if c not in last], kept.alias("kept"), *last)

@@ -109,7 +109,7 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     docs = sized(documents(spark, tables))
     mixed = mixing.mix(docs, mixing.source_targets(mixing.weights_in_turn(docs)))
     taken = F.col("size") * F.size("finish_times")
-    return mixed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source")
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
