@@ -19,12 +19,13 @@ from tokenizers import Tokenizer
 
 #: Ends every document.
 END_ID = 0
-MAX_CACHED = 900_000
+MAX_CACHED = 1_500_000
 MAX_CACHED_LENGTH = 48
 
 _BREAK = re.compile(r"(?<!\s)(?= )")
 _WIDE_SPACE = re.compile(r"\s ")
 _WORD_END = re.compile(r"(?<=[^\W_])(?=[^\w\s]|\n)")
+_SENTENCE_ENDS = ".,;:!?"
 
 
 class TextEncoder:
@@ -35,7 +36,6 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._runs: dict[str | tuple[str], bytes] = {}
-        self._parts: dict[str, bytes] = {}
 
     @property
     def vocabulary_size(self) -> int:
@@ -43,35 +43,45 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text; a null or empty text has none."""
-        cut = [[] if not text else [(text,)] if self._has_special(text) else _runs(text) for text in texts]
         if len(self._runs) > MAX_CACHED:
             self._runs.clear()
-        new = list(set().union(*cut).difference(self._runs))
-        codes = dict(zip(new, self._encode_runs(new), strict=True))
-        long = [run for run in codes if len(run[0] if isinstance(run, tuple) else run) > MAX_CACHED_LENGTH]
-        self._runs.update(codes)
-        joined = [b"".join(map(self._runs.__getitem__, runs)) for runs in cut]
-        for run in long:
-            del self._runs[run]
-        return joined
+        cut = [[] if not text else [(text,)] if self._has_special(text) else _runs(text) for text in texts]
+        coded = [list(map(self._runs.get, runs)) for runs in cut]
+        missing = [[at for at, code in enumerate(codes) if code is None] if None in codes else [] for codes in coded]
+        codes = self._encode_runs({runs[at] for runs, places in zip(cut, missing, strict=True) for at in places})
+        for runs, known, places in zip(cut, coded, missing, strict=True):
+            for at in places:
+                known[at] = codes[runs[at]]
+        return [b"".join(known) for known in coded]
 
     def _has_special(self, text: str) -> bool:
         return any(token in text for token in self._special)
 
-    def _encode_runs(self, runs: list[str | tuple[str]]) -> list[bytes]:
-        whole = [run[0] if isinstance(run, tuple) else " " + run for run in runs]
-        cut = [[run] if self._has_special(run) else _WORD_END.split(run) for run in whole]
-        if len(self._parts) > MAX_CACHED:
-            self._parts.clear()
-        new = list(set().union(*cut).difference(self._parts))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+    def _encode_runs(self, runs: set[str | tuple[str]]) -> dict[str | tuple[str], bytes]:
+        """Ids of new runs, each put together from its parts; a part that is known or occurs twice is encoded once."""
+        parts = {run: [run] if isinstance(run, str) and run.isalnum() else self._parts(run) for run in runs}
+        new = [part for part in set().union(*parts.values()) if part not in self._runs]
+        encoded = self._tokenizer.encode_batch_fast([_spelled(part) for part in new], add_special_tokens=False)
         codes = {part: array("I", ids.ids).tobytes() for part, ids in zip(new, encoded, strict=True)}
-        self._parts.update(codes)
-        joined = [b"".join(map(self._parts.__getitem__, parts)) for parts in cut]
-        for part in new:
-            if len(part) > MAX_CACHED_LENGTH:
-                del self._parts[part]
-        return joined
+        for run, some in parts.items():
+            if run not in codes:
+                codes[run] = b"".join([codes[part] if part in codes else self._runs[part] for part in some])
+        self._runs.update((run, code) for run, code in codes.items() if len(_spelled(run)) <= MAX_CACHED_LENGTH)
+        return codes
+
+    def _parts(self, run: str | tuple[str]) -> list[str | tuple[str]]:
+        if isinstance(run, str):
+            word = run.rstrip(_SENTENCE_ENDS)
+            if word.isalnum():
+                return [word, (run[len(word) :],)]
+        elif self._has_special(run[0]):
+            return [run]
+        first, *rest = _WORD_END.split(_spelled(run))
+        return [first[1:] if first[:1] == " " else (first,), *((part,) for part in rest)]
+
+
+def _spelled(run: str | tuple[str]) -> str:
+    return run[0] if isinstance(run, tuple) else " " + run
 
 
 def _runs(text: str) -> list[str | tuple[str]]:
