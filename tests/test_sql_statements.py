@@ -9,12 +9,13 @@ import os
 import duckdb
 import pytest
 
-from billtide.plans import audit, charges, currencies, customers, extracts, invoices, lines, reconciliation, records, usage, usage_costs, usage_pages
+from billtide.plans import activity, audit, charges, currencies, customers, extracts, invoices, lines, reconciliation, records, usage, usage_costs, usage_pages
 from billtide.sources.tables import BILLING_TABLES
 from billtide.streaming import file_gaps, row_counts, usage_snapshots
 from billtide.streaming.usage_pages import stage_usage_pages
 
 PAIRS = {
+    "usage_runs": (activity.usage_runs, activity.USAGE_RUNS_SQL),
     "filter_invoice_prefix": (invoices.filter_invoice_prefix, invoices.G_ITEMS_SQL),
     "filter_invoices_month": (invoices.filter_invoices_month, invoices.G_ITEMS_OF_MONTH_SQL),
     "filter_invoices_months": (invoices.filter_invoices_months, invoices.G_ITEMS_OF_TWO_MONTHS_SQL),
