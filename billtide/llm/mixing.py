@@ -2,13 +2,16 @@
 
 Every source is a queue of its documents in a random but repeatable order, run
 through again if its target exceeds its size. A copy of a document gets a virtual
-finish time: the words its source has sent up to and including it, divided by
-the source's target. Sources then advance at speeds in the ratio of their
-weights, and at virtual time 1 the words sent are the total budget. Sorting by
-finish time and stopping there gives the mix, interleaved evenly all the way.
+finish time: the words its source has sent up to the middle of the copy, divided
+by the source's target. Sources then advance at speeds in the ratio of their
+weights. All copies of all sources, in the order of their finish times, are cut
+where their words reach the total budget, at a time of about 1. Counting to the
+middle of a copy lets each source end within half a document of its share.
 
 Running totals are taken within random slices of a source and over the slices'
-sums, so no task holds a whole source, however large.
+sums, so no task holds a whole source, however large. The cut is found the same
+way: from the sums of narrow ranges of time, and in order only within the range
+that holds it.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billtide.llm.common import without
+from billtide.llm.common import stage, without
 
 MAX_EPOCHS = 3
 SLICES = 4096
@@ -60,13 +63,14 @@ def mix(docs: DataFrame, targets: DataFrame, seed: int = 7, max_epochs: int = MA
     """Finish times of the copies that the mix takes.
 
     ``docs``: doc_id, source, size (one row per document). ``targets``: source,
-    source_size, target. Returns the columns of ``docs`` with source_size, target
-    and ``finish_times``, an array with one entry for each copy taken (up to
-    ``max_epochs``; empty if none). A null source is a source of its own. The
-    copy that crosses its source's target is taken if more than half of it fits,
-    so each source ends within half a document of its target. Documents without
-    words take no budget and are taken once if their turn comes.
+    source_size, target; the targets add up to the budget. Returns the columns of
+    ``docs`` with source_size, target and ``finish_times``, an array with one entry
+    for each copy taken (up to ``max_epochs``; empty if none). Older columns called
+    source_size, target or finish_times give way. A null source is a source of its
+    own; one without a target sends nothing. Documents without words take no budget
+    and are taken once if their turn comes.
     """
+    docs = without(docs, ["source_size", "target", "finish_times"])
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     keyed = docs.withColumn("__order", order).withColumn("__slice", F.pmod("__order", F.lit(SLICES)))
     slices = keyed.groupBy("source", "__slice").agg(F.sum("size").alias("__sum"))
@@ -76,16 +80,30 @@ def mix(docs: DataFrame, targets: DataFrame, seed: int = 7, max_epochs: int = MA
     placed = keyed.withColumn("__within", F.sum("size").over(within))
     placed = placed.join(slices, placed["source"].eqNullSafe(slices["__of"]) & (placed["__slice"] == slices["__at"]), "left")
     aims = targets.select(F.col("source").alias("__for"), "source_size", "target")
-    placed = placed.join(aims, placed["source"].eqNullSafe(aims["__for"]), "left")
-    sent = F.col("__before") + F.col("__within")
-    epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
-    times = F.filter(
-        F.transform(epochs, lambda epoch: (epoch * F.col("source_size") + sent).cast("double")),
-        lambda total: total - F.col("size") / 2.0 <= F.col("target"),
-    )
-    times = F.when(F.col("size") > 0, times).otherwise(F.slice(times, 1, 1))
-    finish = F.transform(times, lambda total: total / F.greatest(F.col("target"), F.lit(1e-9)))
-    return placed.select(*docs.columns, "source_size", "target", finish.alias("finish_times"))
+    placed = placed.join(aims, placed["source"].eqNullSafe(aims["__for"]))
+    sent = F.col("__before") + F.col("__within") - F.col("size") / 2.0
+    epochs = F.sequence(F.lit(0), F.when(F.col("size") > 0, max_epochs - 1).otherwise(0))
+    finish = F.transform(epochs, lambda epoch: (epoch * F.col("source_size") + sent) / F.greatest(F.col("target"), F.lit(1e-9)))
+    queued = stage(placed.select(*docs.columns, "source_size", "target", finish.alias("finish_times")), "finish-times")
+    return _cut_at_budget(queued, targets.agg(F.round(F.sum("target"), 6)).first()[0] or 0.0)
+
+
+def _cut_at_budget(queued: DataFrame, budget: float) -> DataFrame:
+    """Keep the first copies by finish time whose words make up the budget; the one across it stays if half of it fits."""
+    copies = queued.select("size", "doc_id", F.explode("finish_times").alias("time"))
+    copies = copies.withColumn("range", F.floor(F.least("time", F.lit(2.0)) * SLICES))
+    ranges = copies.groupBy("range").agg(F.sum("size").alias("sum"))  # two for each slice at most
+    upto = ranges.withColumn("upto", F.sum("sum").over(Window.orderBy("range")))
+    crossing = upto.where(F.col("upto") > budget).orderBy("range").first()
+    if crossing is None:
+        return queued
+    running = F.lit(crossing["upto"] - crossing["sum"]) + F.sum("size").over(Window.orderBy("time", "doc_id"))
+    inside = copies.where(F.col("range") == crossing["range"]).withColumn("running", running)
+    last = inside.where(F.col("running") - F.col("size") / 2.0 <= budget).agg(F.max(F.struct("time", "doc_id")).alias("last")).first()["last"]
+    if last is None:
+        return queued.withColumn("finish_times", F.filter("finish_times", lambda at: at < crossing["range"] / SLICES))
+    end = F.struct(F.lit(last["time"]).alias("time"), F.lit(last["doc_id"]).cast(queued.schema["doc_id"].dataType).alias("doc_id"))
+    return queued.withColumn("finish_times", F.filter("finish_times", lambda at: F.struct(at.alias("time"), F.col("doc_id").alias("doc_id")) <= end))
 
 
 def weights_in_turn(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:

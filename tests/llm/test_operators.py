@@ -215,26 +215,50 @@ def test_tightest_open_sequence_is_found():
             rooms.append(room - size)
 
 
-def test_mix_meets_targets_and_repeats_no_document_too_often(docs, nothing):
+def test_mix_is_the_queue_of_all_copies_cut_at_the_budget(docs, rows, nothing):
     sizes = jobs.sized(docs)
     targets = mixing.source_targets(mixing.weights_in_turn(sizes))
     mixed = mixing.mix(sizes, targets).collect()
-    taken, largest = Counter(), Counter()
+    words = {doc: len(WORD.findall(text or "")) for doc, text, *_ in rows}
+    assert {row["doc_id"]: row["size"] for row in mixed} == words
+
+    order = {row["doc_id"]: row["hash"] for row in sizes.select("doc_id", F.xxhash64(F.lit(7), "doc_id", "size").alias("hash")).collect()}
+    aims = {row["source"]: row for row in targets.collect()}
+    queue = []
+    for source, aim in aims.items():
+        own = sorted((doc for doc, _, of, *_ in rows if of == source), key=lambda doc: (order[doc] % mixing.SLICES, order[doc]))
+        sent = 0
+        for epoch in range(3):
+            for doc in own:
+                if words[doc] or not epoch:
+                    queue.append(((sent + words[doc] / 2) / aim["target"], doc))
+                sent += words[doc]
+    budget, total, expected = sum(words.values()), 0, defaultdict(list)
+    for time, doc in sorted(queue):
+        if total + words[doc] / 2 <= budget:
+            expected[doc].append(pytest.approx(time))
+        total += words[doc]
+    assert {row["doc_id"]: row["finish_times"] for row in mixed} == {doc: expected[doc] for doc in words}
+
+    taken, largest = Counter(), max(words.values())
     for row in mixed:
-        assert row["size"] == len(WORD.findall(dict((r["doc_id"], r["text"]) for r in docs.collect())[row["doc_id"]] or "")) or row["size"] > 0
-        assert len(row["finish_times"]) <= 3
         taken[row["source"]] += row["size"] * len(row["finish_times"])
-        largest[row["source"]] = max(largest[row["source"]], row["size"])
-    aims = {row["source"]: row for row in targets.collect()}
-    assert sum(row["target"] for row in aims.values()) == pytest.approx(sum(row["source_size"] for row in aims.values()))
+    assert sum(row["target"] for row in aims.values()) == pytest.approx(budget)
     assert all(row["target"] <= 3 * row["source_size"] + 1e-6 for row in aims.values())
-    assert all(abs(taken[source] - row["target"]) <= largest[source] / 2 + 1e-6 for source, row in aims.items())
+    assert abs(sum(taken.values()) - budget) <= largest / 2
+    assert all(abs(taken[source] - row["target"]) <= largest for source, row in aims.items())
     again = mixing.mixed_documents(docs, mixing.mix(sizes, targets))
     assert again.columns == docs.columns and again.count() == sum(len(row["finish_times"]) for row in mixed)
     empty = jobs.sized(nothing)
     assert mixing.mix(empty, mixing.source_targets(mixing.weights_in_turn(empty))).count() == 0
 
 
+def test_mix_with_older_columns_ties_and_missing_ids(spark):
+    docs = spark.createDataFrame([(None, "a", 5, "old"), (None, "a", 5, "old"), (1, "a", 0, "old"), (2, "b", 9, "old")], "doc_id long, source string, size long, target string")
+    targets = spark.createDataFrame([("a", 10, 10.0)], "source string, source_size long, target double")
+    assert sorted((row["size"], len(row["finish_times"]), row["target"]) for row in mixing.mix(docs, targets).collect()) == [(0, 1, 10.0), (5, 1, 10.0), (5, 1, 10.0)]
+
+
 def test_excess_of_capped_sources_is_shared_again(spark):
     sizes = spark.createDataFrame([("a", 10, 8.0), ("b", 100, 1.0), ("c", 190, 1.0)], "source string, source_size long, weight double")
     found = {row["source"]: row["target"] for row in mixing.source_targets(sizes).collect()}
