@@ -3,7 +3,7 @@
 Found: e-mail addresses, phone numbers in international and national forms,
 payment-card and other long numbers, IBANs, identity numbers (US social security,
 UK national insurance, Spanish DNI), IP addresses of both versions, hexadecimal
-keys, and personal names after a form of address or an
+keys, access tokens of common forms, and personal names after a form of address or an
 academic title, with every other mention of those names in the document. An
 entity gets the same surrogate in every document, different entities get
 different ones, and no surrogate is a real entity of the data: surrogates are
@@ -16,6 +16,7 @@ digits of cards, IBANs and DNIs, and the gender that a form of address states.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -46,8 +47,16 @@ NUMBER_LENGTHS = {
     "[0-9]{1,3}": (8, 12),
 }
 
+# Country calling codes: of one or two digits; all others have three.
+SHORT_COUNTRY_CODES = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 _HEXKEY = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])"
+# Access keys of common services by their fixed beginnings, and signed web tokens.
+_TOKEN = (
+    r"(?<![\w-])(?=[\w.-]*[0-9])(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36,}|[prs]k[-_][\w-]{20,}|xox[abprs]-[0-9A-Za-z-]{10,}"
+    r"|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)(?![\w-])"
+)
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _IP = rf"(?<![0-9.])(?:{_BYTE}\.){{3}}{_BYTE}(?![0-9]|\.[0-9])"
 _HEX = r"[0-9A-Fa-f]{1,4}"
@@ -91,6 +100,7 @@ _FULL_NAME = rf"(?:{_UPPER}\.? )*{_NAME}(?:-{_NAME})*(?:(?: {_UPPER}\.)* {_NAME}
 PATTERNS = {
     "email": _EMAIL,
     "hexkey": _HEXKEY,
+    "token": _TOKEN,
     "ip": _IP,
     "ipv6": _IPV6,
     "phone": rf"(?<![\w+])\+(?:{_PLANNED}|{_SHORT})|{_NATIONAL}",
@@ -115,14 +125,23 @@ def may_hold_entities(text: Column) -> Column:
 # Syllables that surrogate names are built from, and endings by gender.
 SYLLABLES = {
     "latin": ("ba", "be", "do", "fe", "ga", "ki", "la", "le", "lo", "ma", "me", "mi", "na", "ne", "no", "pa", "ra", "re", "ri", "ro", "sa", "se", "ta", "te", "ti", "to", "va", "ve", "vi", "zo"),
+    "greek": ("βα", "βε", "γα", "γο", "δη", "δο", "ζα", "θε", "κα", "κο", "λα", "λε", "λι", "μα", "με", "μι", "να", "νε", "νι", "πα", "πε", "ρα", "ρι", "σα", "σε", "τα", "τε", "τι", "φα", "φι"),
+    "arabic": ("با", "بو", "تا", "جا", "جو", "حا", "دا", "دو", "را", "رو", "زا", "سا", "سو", "شا", "صا", "طا", "عا", "فا", "في", "قا", "كا", "كو", "لا", "لي", "ما", "مي", "نا", "نو", "ها", "وا"),
+    "han": ("安", "白", "成", "德", "方", "高", "光", "国", "海", "和", "华", "江", "金", "君", "兰", "林", "龙", "明", "南", "宁", "平", "青", "山", "石", "天", "文", "小", "新", "云", "志"),
     "cyrillic": ("ба", "бе", "до", "фе", "га", "ки", "ла", "ле", "ло", "ма", "ме", "ми", "на", "не", "но", "па", "ра", "ре", "ри", "ро", "са", "се", "та", "те", "ти", "то", "ва", "ве", "ви", "зо"),
 }
 ENDINGS = {
     "latin": {"male": ("n", "r", "s", "l"), "female": ("na", "la", "ra", "sa"), "given": ("m", "k"), "family": ("ck", "ndt", "rt", "lm")},
+    "greek": {"male": ("νος", "ρος", "λης"), "female": ("να", "ρα", "λη"), "given": ("ξ", "ψ"), "family": ("ίδης", "άκης", "όπουλος")},
+    "arabic": {"male": ("د", "ر", "م"), "female": ("ة", "اء"), "given": ("ن", "ل"), "family": ("ري", "دي", "ني")},
+    "han": {"male": ("伟", "强", "军"), "female": ("娜", "芳", "丽"), "given": ("子", "一"), "family": ("氏", "家")},
     "cyrillic": {"male": ("н", "р", "с", "л"), "female": ("на", "ла", "ра", "са"), "given": ("м", "к"), "family": ("нко", "рих", "лук", "чук")},
 }
 
 
+# Letters that tell a script, in lower case; other names count as Latin.
+SCRIPTS = {"cyrillic": "[а-яё]", "greek": "[ά-ώ]", "arabic": "[\u0621-\u064a]", "han": "[\u4e00-\u9fff]"}
+
 NAME_KINDS = ("male", "female", "given", "family")
 
 
@@ -167,7 +186,7 @@ def identity(kind: str, value: str) -> str:
     if kind == "ipv6":
         head, _, tail = ([part for part in side.split(":") if part] for side in value.lower().partition("::"))
         return ":".join(part.lstrip("0") or "0" for part in [*head, *["0"] * (8 - len(head) - len(tail)), *tail])
-    return value if kind == "ip" else value.lower()
+    return value if kind in ("ip", "token") else value.lower()
 
 
 def _luhn(digits: list[int]) -> int:
@@ -203,8 +222,13 @@ def draw(key: bytes, kind: str, same: str, attempt: int) -> str:
         while len(stream) < len(same):
             stream, block = stream + block.hex(), blake2b(block, key=key).digest()
         return stream[: len(same)]
-    if kind == "phone":  # the country code, up to three digits, stays
-        stays = max(1, min(3, len(same) - 10))
+    if kind == "token":  # fixed beginnings and punctuation stay, other characters stay of their kind
+        signs = random.Random(seed)
+        kinds = ("0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+        redrawn = lambda part: part[0] if part.lastindex == 1 else signs.choice(kinds[part.lastindex - 2])
+        return re.sub(r"(^A[KS]IA|^[a-z]+[-_]|(?:^|\.)eyJ)|([0-9])|([A-Z])|([a-z])", redrawn, same)
+    if kind == "phone":  # the country code stays, or the zero of a national number
+        stays = re.match(rf"0|{SHORT_COUNTRY_CODES}|...", same).end()
         return same[:stays] + "".join(pick("123456789") if at == 0 else pick("0123456789") for at in range(len(same) - stays))
     if kind == "number":
         digits = [pick(range(1, 10)), *(pick(range(10)) for _ in same[1:])]
@@ -213,7 +237,7 @@ def draw(key: bytes, kind: str, same: str, attempt: int) -> str:
         return "".join(map(str, digits))
     if kind == "email":
         return "".join(pick(SYLLABLES["latin"]) for _ in range(4)) + f".{pick(range(10_000))}@mail{pick(range(100))}.example.net"
-    script = "cyrillic" if re.search("[а-яё]", same) else "latin"
+    script = next((name for name, letters in SCRIPTS.items() if re.search(letters, same)), "latin")
     return "".join(pick(SYLLABLES[script]) for _ in range(2 + attempt)) + pick(ENDINGS[script][kind])
 
 
@@ -241,7 +265,8 @@ def surrogate_table(found: DataFrame, key: bytes) -> DataFrame:
     """One surrogate per distinct entity (kind, same), checked for clashes: adds ``surrogate``.
 
     Where two entities draw the same surrogate, the one that drew earlier keeps
-    it; one that drew a real entity draws again. Rounds end without clashes.
+    it; one that drew a real entity draws again. Names of all kinds count together:
+    no first name becomes a family name of the data. Rounds end without clashes.
     """
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,10 +276,11 @@ def surrogate_table(found: DataFrame, key: bytes) -> DataFrame:
 
     schema = "kind string, same string, attempt int, surrogate string"
     state = stage(found.select("kind", "same").distinct().withColumn("attempt", F.lit(0)).mapInArrow(drawn, schema), "surrogates")
-    turn = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("attempt", "same"))
+    group = F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind"))
+    turn = F.row_number().over(Window.partitionBy(group, "surrogate").orderBy("attempt", "same", "kind"))
     while True:
-        real = state.select(F.col("kind").alias("real_kind"), F.col("same").alias("real"))
-        checked = state.withColumn("turn", turn).join(real, (F.col("kind") == F.col("real_kind")) & (F.col("surrogate") == F.col("real")), "left")
+        real = state.select(group.alias("real_group"), F.col("same").alias("real")).distinct()
+        checked = state.withColumn("turn", turn).join(real, (group == F.col("real_group")) & (F.col("surrogate") == F.col("real")), "left")
         clash = (F.col("turn") > 1) | F.col("real").isNotNull()
         checked = stage(checked.select("kind", "same", "attempt", "surrogate", clash.alias("clash")), "surrogate-clashes")
         if not checked.where("clash").limit(1).count():

@@ -430,3 +430,31 @@ def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     found = surrogates.surrogate_table(names, b"key").collect()
     drawn = [row["surrogate"] for row in found]
     assert len(set(drawn)) == 13 and "baban" not in drawn
+
+
+def test_surrogates_keep_country_codes_and_scripts():
+    """The numbers and names are made up for the test."""
+    for number in ("+34 612 345 678", "+45 32 12 34 56", "+47 22 12 34 56", "+61 2 5550 1234", "+351 212 345 678", "+1 212 555 0101"):
+        written = surrogates.in_form_of(surrogates.draw(b"key", "phone", surrogates.identity("phone", number), 0), number, "phone")
+        assert written != number and written.split()[0] == number.split()[0]
+    for name, letters in (("Παπαδόπουλος", "[Α-Ωά-ώ]+"), ("王小明", "[一-鿿]+"), ("محمد", "[ء-ي]+"), ("Иванов", "[А-Яа-я]+"), ("Miller", "[A-Za-z]+")):
+        for kind in surrogates.NAME_KINDS:
+            assert re.fullmatch(letters, surrogates.in_form_of(surrogates.draw(b"key", kind, name.lower(), 0), name, kind))
+
+
+def test_access_tokens_keep_their_form():
+    """The tokens are made up for the test."""
+    for start, token in (("AKIA", "AKIA" + "Q7" * 8), ("ghp_", "ghp_" + "aB3" * 12), ("sk-", "sk-" + "x9Y_" * 6), ("eyJ", "eyJ" + "hb1." + "eyJ" + "zd2." + "Ab-3_" * 70)):
+        assert [(kind, value) for *_, kind, value in surrogates.entities(f"key={token}, next")] == [("token", token)]
+        drawn = surrogates.draw(b"key", "token", token, 0)
+        assert drawn != token and drawn.startswith(start) and surrogates.entities(drawn) == [(0, len(token), "token", drawn)]
+    assert surrogates.entities("a risk-averse-and-very-long-compound sk-word") == []
+
+
+def test_no_surrogate_is_a_real_name_of_another_kind(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ("ba", "be")})
+    monkeypatch.setattr(surrogates, "ENDINGS", {"latin": {"female": ("n",), "family": ("n",)}})
+    real = ["baban", "baben", "beban", "beben"]  # all that a first draw can give
+    names = spark.createDataFrame([("female", f"name{i}") for i in range(5)] + [("family", name) for name in real] + [("female", "baban")], "kind string, same string")
+    drawn = [row["surrogate"] for row in surrogates.surrogate_table(names, b"key").collect()]
+    assert len(set(drawn)) == len(drawn) == 10 and not set(drawn) & set(real)
