@@ -61,7 +61,7 @@ class SnapshotLoader:
     """Staging folders, the usage table and the applied-snapshot record under ``root``.
 
     Folders: ``staged_files`` (listed files per manifest batch),
-    ``staged_lines`` (landed lines per batch, clustered by snapshot so the
+    ``staged_lines`` (landed lines per batch, each file sorted by snapshot so the
     snapshot filter skips row groups),
     ``landed_files`` (one narrow row per landed file and batch: line and bad
     line counts), ``quarantine`` (bad lines), ``applied`` (snapshots loaded,
@@ -108,7 +108,8 @@ class SnapshotLoader:
             (~is_blank(F.col("line")) & json_keys(F.col("line")).isNull()).alias("bad"),
         ).persist()
         try:
-            staged = keyed.drop("bad").hint("rebalance", "snapshot").sortWithinPartitions("snapshot", "file_key", "line_no")
+            # Each task stages the lines it reads, in order of snapshot: the raw text is never shuffled.
+            staged = keyed.drop("bad").sortWithinPartitions("snapshot", "file_key", "line_no")
             write_parquet(staged, self.lines_dir, partition_by=["batch_id"], rebalance=False)
             summary = keyed.groupBy("batch_id", "file_key").agg(
                 F.count(F.lit(1)).alias("lines"),

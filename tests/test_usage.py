@@ -15,12 +15,13 @@ import pyarrow.parquet as pq
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from billtide.plans import audit, usage
 from billtide.sinks.usage_table import EmptyBatchError
 from billtide.streaming.row_counts import stream_export_row_counts
-from billtide.streaming.usage_snapshots import stream_usage_snapshot_load
+from billtide.streaming.usage_snapshots import SnapshotLoader, stream_usage_snapshot_load
 from tests.builders import export_folder, write_exports
 
 FAILURES = (PySparkException, Py4JJavaError)
@@ -263,3 +264,16 @@ def test_stream_counts_raw_gzip_files_across_restarts(spark, scratch):
     land("202409200641", "part-00000.json.gz", [record("c1", 1.0), record("c2", 2.0)])
     final = stream_export_row_counts(spark, scratch, source=f"{scratch}/landing", output_dir=out, source_format="text")
     assert {r.snapshot: r.row_count for r in final.collect()} == {"202409100612": 3, "202409200641": 2}
+
+
+def test_streamed_lines_are_staged_where_they_are_read(spark, scratch):
+    folder = export_folder("202408010000", "202407", "EUR")
+    rows = [(f"{folder}/part-{at % 2}.json.gz", at, '{"CustomerId": "made up"}') for at in range(8)]
+    batch = spark.createDataFrame(rows, "blob_path string, line_no long, line string").repartition(4, "line_no").cache()
+    filled = batch.select(F.spark_partition_id()).distinct().count()
+    loader = SnapshotLoader(spark, f"{scratch}/loader")
+    loader.stage_lines(batch, 0)
+    staged = spark.read.parquet(loader.lines_dir)
+    assert sorted(tuple(row) for row in staged.select("blob_path", "line_no", "line").collect()) == sorted(rows)
+    # One file a reading task: nothing gathers a snapshot's text in one place first.
+    assert filled > 1 and len(staged.inputFiles()) == filled
