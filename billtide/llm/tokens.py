@@ -19,8 +19,10 @@ from tokenizers import Tokenizer
 
 #: Ends every document.
 END_ID = 0
-MAX_CACHED = 1_500_000
+MAX_CACHED = 750_000
 MAX_CACHED_LENGTH = 48
+#: The tokenizer's results take hundreds of bytes a part, and a process keeps the most it ever took.
+PARTS_PER_CALL = 512
 
 _BREAK = re.compile(r"(?<!\s)(?= )")
 _WIDE_SPACE = re.compile(r"\s ")
@@ -61,8 +63,11 @@ class TextEncoder:
         """Ids of new runs, each put together from its parts; a part that is known or occurs twice is encoded once."""
         parts = {run: [run] if isinstance(run, str) and run.isalnum() else self._parts(run) for run in runs}
         new = [part for part in set().union(*parts.values()) if part not in self._runs]
-        encoded = self._tokenizer.encode_batch_fast([_spelled(part) for part in new], add_special_tokens=False)
-        codes = {part: array("I", ids.ids).tobytes() for part, ids in zip(new, encoded, strict=True)}
+        codes: dict[str | tuple[str], bytes] = {}
+        for at in range(0, len(new), PARTS_PER_CALL):
+            some = new[at : at + PARTS_PER_CALL]
+            encoded = self._tokenizer.encode_batch_fast([_spelled(part) for part in some], add_special_tokens=False)
+            codes.update((part, array("I", ids.ids).tobytes()) for part, ids in zip(some, encoded, strict=True))
         for run, some in parts.items():
             if run not in codes:
                 codes[run] = b"".join([codes[part] if part in codes else self._runs[part] for part in some])
