@@ -1,11 +1,13 @@
 """Token ids of whole texts from a byte-level BPE tokenizer file, with a word cache.
 
 Byte-level BPE first cuts a text into pieces and then merges inside each piece.
-No piece continues across a space that follows a visible character, nor from a
-letter or digit into punctuation or a line break. So a text can be cut at those
-places, each distinct part encoded once, and the ids joined: the result is what
-the tokenizer gives for the whole text, and the caches only save work. A text
-that spells out one of the tokenizer's special tokens is encoded uncut.
+No piece continues across a space that follows a visible character, from a
+letter or digit into punctuation or a line break, nor from a single line break
+into what follows. So a text can be cut at those places, each distinct part
+encoded once, and the ids joined: the result is what the tokenizer gives for the
+whole text, and the cache only saves work. A part that is all letters is one
+piece, so it goes straight to the tokenizer's merges. A text that spells out one
+of the tokenizer's special tokens is encoded uncut.
 """
 
 from __future__ import annotations
@@ -13,22 +15,37 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Ends every document.
 END_ID = 0
 MAX_CACHED = 750_000
 MAX_CACHED_LENGTH = 48
-#: The tokenizer's results take hundreds of bytes a part, and a process keeps the most it ever took.
-PARTS_PER_CALL = 512
 
 _BREAK = re.compile(r"(?<!\s)(?= )")
 _WIDE_SPACE = re.compile(r"\s ")
-_WORD_END = re.compile(r"(?<=[^\W_])(?=[^\w\s]|\n)")
+_PART_END = re.compile(r"(?<=[^\W_])(?=[^\w\s]|\n)|(?<=\S\n)(?=\S)")
 _SENTENCE_ENDS = ".,;:!?"
 
+#: How byte-level vocabularies spell each byte: visible Latin-1 characters as they are, the others from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_LETTERS = {byte: 0x100 + at for at, byte in enumerate(sorted(set(range(0x100)) - set(_VISIBLE)))}
+_SPACE_LETTER = chr(_BYTE_LETTERS[0x20])
+
+
+class _Codes(dict):
+    """Ids by run of text; a run that is not there yet is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str | tuple[str]], bytes]) -> None:
+        self._encode = encode
+
+    def __missing__(self, run: str | tuple[str]) -> bytes:
+        return self._encode(run)
+
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids (as bytes)."""
@@ -37,7 +54,9 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._runs: dict[str | tuple[str], bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
+        self._letters_are_pieces = self._tokenizer.normalizer is None and isinstance(self._tokenizer.pre_tokenizer, ByteLevel)
+        self._codes = _Codes(self._encode_run)
 
     @property
     def vocabulary_size(self) -> int:
@@ -45,44 +64,45 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text; a null or empty text has none."""
-        if len(self._runs) > MAX_CACHED:
-            self._runs.clear()
-        cut = [[] if not text else [(text,)] if self._has_special(text) else _runs(text) for text in texts]
-        coded = [list(map(self._runs.get, runs)) for runs in cut]
-        missing = [[at for at, code in enumerate(codes) if code is None] if None in codes else [] for codes in coded]
-        codes = self._encode_runs({runs[at] for runs, places in zip(cut, missing, strict=True) for at in places})
-        for runs, known, places in zip(cut, coded, missing, strict=True):
-            for at in places:
-                known[at] = codes[runs[at]]
-        return [b"".join(known) for known in coded]
+        if len(self._codes) > MAX_CACHED:
+            self._codes.clear()
+        code = self._codes.__getitem__
+        return [
+            b"" if not text else self._encode_whole(text) if self._has_special(text) else b"".join(map(code, _runs(text)))
+            for text in texts
+        ]
 
     def _has_special(self, text: str) -> bool:
         return any(token in text for token in self._special)
 
-    def _encode_runs(self, runs: set[str | tuple[str]]) -> dict[str | tuple[str], bytes]:
-        """Ids of new runs, each put together from its parts; a part that is known or occurs twice is encoded once."""
-        parts = {run: [run] if isinstance(run, str) and run.isalnum() else self._parts(run) for run in runs}
-        new = [part for part in set().union(*parts.values()) if part not in self._runs]
-        codes: dict[str | tuple[str], bytes] = {}
-        for at in range(0, len(new), PARTS_PER_CALL):
-            some = new[at : at + PARTS_PER_CALL]
-            encoded = self._tokenizer.encode_batch_fast([_spelled(part) for part in some], add_special_tokens=False)
-            codes.update((part, array("I", ids.ids).tobytes()) for part, ids in zip(some, encoded, strict=True))
-        for run, some in parts.items():
-            if run not in codes:
-                codes[run] = b"".join([codes[part] if part in codes else self._runs[part] for part in some])
-        self._runs.update((run, code) for run, code in codes.items() if len(_spelled(run)) <= MAX_CACHED_LENGTH)
-        return codes
-
-    def _parts(self, run: str | tuple[str]) -> list[str | tuple[str]]:
+    def _encode_run(self, run: str | tuple[str]) -> bytes:
+        """Ids of a new run, put together from its parts."""
         if isinstance(run, str):
             word = run.rstrip(_SENTENCE_ENDS)
             if word.isalnum():
-                return [word, (run[len(word) :],)]
-        elif self._has_special(run[0]):
-            return [run]
-        first, *rest = _WORD_END.split(_spelled(run))
-        return [first[1:] if first[:1] == " " else (first,), *((part,) for part in rest)]
+                return self._encode_part(run) if word == run else self._codes[word] + self._codes[(run[len(word) :],)]
+        first, *rest = _PART_END.split(_spelled(run))
+        if not rest:
+            return self._encode_part(run)
+        return b"".join([self._codes[first[1:] if first[:1] == " " else (first,)], *(self._codes[(part,)] for part in rest)])
+
+    def _encode_part(self, part: str | tuple[str]) -> bytes:
+        """Ids of a part that is not cut any further, which are kept if it is short."""
+        text = _spelled(part)
+        word = part if isinstance(part, str) else text
+        if self._letters_are_pieces and word.isalpha():
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            merged = self._merge(letters if word is text else _SPACE_LETTER + letters)
+            code = array("I", [token.id for token in merged]).tobytes()
+        else:
+            code = self._encode_whole(text)
+        if len(text) <= MAX_CACHED_LENGTH:
+            self._codes[part] = code
+        return code
+
+    def _encode_whole(self, text: str) -> bytes:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoded.ids).tobytes()
 
 
 def _spelled(run: str | tuple[str]) -> str:

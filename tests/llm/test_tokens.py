@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from array import array
 
 from tokenizers import Tokenizer
@@ -28,3 +29,22 @@ def test_many_new_words_are_encoded_in_portions():
     whole = Tokenizer.from_file(jobs.default_tokenizer())
     assert encoder.encode(texts) == [array("I", whole.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
     assert sum(counted.sizes) > 1_500 and max(counted.sizes) <= 512
+
+
+def test_new_words_of_letters_are_only_merged():
+    encoder = tokens.TextEncoder(jobs.default_tokenizer())
+    encoder._tokenizer = counted = Counted(jobs.default_tokenizer())
+    whole = Tokenizer.from_file(jobs.default_tokenizer())
+    words = [f"{a}{b}ut{c}é{a}" for a in "klmßñ" for b in "aeiouè" for c in "rstжλ語"]
+    texts = [" ".join(words), ", ".join(word.title() for word in words), ".\n".join(word.upper() for word in words)]
+    assert encoder.encode(texts) == [array("I", whole.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+    assert sum(counted.sizes) <= 5
+
+
+def test_cut_texts_have_the_ids_of_whole_texts():
+    encoder = tokens.TextEncoder(jobs.default_tokenizer())
+    whole = Tokenizer.from_file(jobs.default_tokenizer())
+    draw = random.Random(5)
+    signs = [*"aZé語7½_.,'!|#-", "'s", "'re", " ", " ", "  ", "\n", "\n", "\n\n", "\r\n", "\t", " ", " ", "\x1c", "the", "é", "🙂", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, [8] * (len(signs) - 1) + [1], k=draw.randint(1, 30))) for _ in range(4_000)]
+    assert encoder.encode(texts) == [array("I", whole.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
