@@ -56,6 +56,7 @@ class TextEncoder:
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._merge = self._tokenizer.model.tokenize
         self._letters_are_pieces = self._tokenizer.normalizer is None and isinstance(self._tokenizer.pre_tokenizer, ByteLevel)
+        self._marks = {mark: self._encode_whole(mark) for mark in _SENTENCE_ENDS}
         self._codes = _Codes(self._encode_run)
 
     @property
@@ -76,28 +77,34 @@ class TextEncoder:
         return any(token in text for token in self._special)
 
     def _encode_run(self, run: str | tuple[str]) -> bytes:
-        """Ids of a new run, put together from its parts."""
+        """Ids of a new run, put together from its parts; a word and its mark join so fast that only the word is kept."""
         if isinstance(run, str):
-            word = run.rstrip(_SENTENCE_ENDS)
-            if word.isalnum():
-                return self._encode_part(run) if word == run else self._codes[word] + self._codes[(run[len(word) :],)]
-        first, *rest = _PART_END.split(_spelled(run))
+            if run.isalnum():
+                return self._encode_part(run)
+            mark = self._marks.get(run[-1:])
+            if mark and run[:-1].isalnum():
+                return self._codes[run[:-1]] + mark
+        text = _spelled(run)
+        first, *rest = _PART_END.split(text)
         if not rest:
             return self._encode_part(run)
-        return b"".join([self._codes[first[1:] if first[:1] == " " else (first,)], *(self._codes[(part,)] for part in rest)])
+        parts = [first[1:] if first[:1] == " " else (first,), *((part,) for part in rest)]
+        return self._kept(run, text, b"".join([self._codes[part] for part in parts]))
 
     def _encode_part(self, part: str | tuple[str]) -> bytes:
-        """Ids of a part that is not cut any further, which are kept if it is short."""
+        """Ids of a part that is not cut any further."""
         text = _spelled(part)
         word = part if isinstance(part, str) else text
-        if self._letters_are_pieces and word.isalpha():
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            merged = self._merge(letters if word is text else _SPACE_LETTER + letters)
-            code = array("I", [token.id for token in merged]).tobytes()
-        else:
-            code = self._encode_whole(text)
+        if not (self._letters_are_pieces and word.isalpha()):
+            return self._kept(part, text, self._encode_whole(text))
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        merged = self._merge(letters if word is text else _SPACE_LETTER + letters)
+        return self._kept(part, text, array("I", [token.id for token in merged]).tobytes())
+
+    def _kept(self, run: str | tuple[str], text: str, code: bytes) -> bytes:
+        """The ids, remembered if the run is short."""
         if len(text) <= MAX_CACHED_LENGTH:
-            self._codes[part] = code
+            self._codes[run] = code
         return code
 
     def _encode_whole(self, text: str) -> bytes:
