@@ -5,10 +5,13 @@ Every id, customer and amount below is made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import json
+import random
 
 from billtide.plans import audit, reconciliation
 from billtide.plans.sql import sql_over_views
+from billtide.session import sql_conf
 from tests.builders import export_folder, invoice_item, line, write_exports, write_invoice_pages, write_line_pages
 
 
@@ -37,6 +40,18 @@ def test_row_audit_logs_archives_and_reports_failures(spark, scratch):
     assert spark.read.text(f"{out}/archive").count() == 3
 
 
+def test_row_audit_archives_in_pieces_that_fit_in_memory(spark, scratch):
+    folder = export_folder("202410030557", "202409", "INR")
+    noise = random.Random(1)
+    lines = [(f"{folder}/{n}.json.gz", 1, noise.randbytes(3 << 20).hex()) for n in range(8)]
+    write_exports(spark, scratch, [{"id": "m1", "rootDirectory": folder, "blobs": [f"{n}.json.gz" for n in range(8)]}], lines)
+    with sql_conf(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        rows = audit.export_row_audit(spark, scratch, output_dir=f"{scratch}/audit").collect()
+    assert [r.row_count for r in rows] == [8]
+    assert len(glob.glob(f"{scratch}/audit/archive/*/part-*")) > 1
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/audit/archive").collect()) == sorted(text for _, _, text in lines)
+
+
 def test_sql_over_views_runs_caller_sql_with_parameters(spark, scratch):
     write_invoice_pages(spark, scratch, [[invoice_item("G1", "2024-07-01T00:00:00Z"), invoice_item("G2", "2024-08-01T00:00:00Z")]])
     write_line_pages(
